@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.revisions import revision_number as parse_revision
 from corpusflow.operators import catalog, changes, keys
+from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
 from corpusflow.sinks import versioned
@@ -160,3 +161,110 @@ def index_delete_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     change = changes.change_set(snapshot(spark, tables_dir, "survey"), ledger(spark, tables_dir, "survey"), "survey")
     indexed = read_table(spark, tables_dir, "index_view").select("id")
     return change.filter(F.col("action") == "delete").join(indexed, "id", "left_semi").select("id")
+
+
+# --- DuckDB restatements of the results, used by the tests ----------------
+
+DETECT_CREATES_SQL = """
+SELECT s.id FROM document_snapshot s
+WHERE NOT EXISTS (SELECT 1 FROM document_ledger l WHERE l.id = s.id)
+"""
+
+DETECT_UPDATES_SQL = f"""
+SELECT s.id, s.rev, l.rev AS ledger_rev
+FROM (SELECT id, {_d.rev_dash('rev')} AS rev FROM document_snapshot) s
+JOIN document_ledger l ON l.id = s.id
+WHERE s.rev > l.rev
+"""
+
+DETECT_DELETES_SQL = """
+SELECT l.id, l.rev FROM document_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM document_snapshot s WHERE s.id = l.id)
+"""
+
+CHANGED_IDS_SQL = f"""
+SELECT DISTINCT id FROM (
+  {DETECT_CREATES_SQL}
+  UNION ALL
+  SELECT id FROM ({DETECT_UPDATES_SQL}))
+"""
+
+FILTER_ACTIVE_SQL = f"""
+SELECT id, rev, doc, state FROM (SELECT *, {_d.field('doc', 'state')} AS state FROM survey_snapshot)
+WHERE state = 'active'
+"""
+
+DETECT_ACTIVE_CHANGES_SQL = f"""
+SELECT a.id, CASE WHEN l.id IS NULL THEN 'create' ELSE 'update' END AS action, a.rev
+FROM (SELECT id, {_d.rev_cast('rev')} AS rev FROM ({FILTER_ACTIVE_SQL})) a
+LEFT JOIN survey_ledger l ON l.id = a.id
+WHERE l.id IS NULL OR a.rev > l.rev
+"""
+
+DETECT_SOFT_DELETES_SQL = f"""
+SELECT l.id FROM survey_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM survey_snapshot s WHERE s.id = l.id)
+   OR EXISTS (SELECT 1 FROM survey_snapshot s WHERE s.id = l.id AND {_d.field('s.doc', 'state')} = 'deleted')
+"""
+
+_OBJ = _d.is_obj("doc")
+
+NORMALIZE_KEYS_SQL = f"""
+SELECT id, rev_raw, {_d.rev_digits('rev_raw')} AS rev_num FROM (
+  SELECT COALESCE(id, CASE WHEN {_OBJ} THEN json_extract_string(doc, '$.id') END) AS id,
+         COALESCE(rev, CASE WHEN {_OBJ} THEN json_extract_string(doc, '$.rev') END, _rev,
+                  CASE WHEN {_OBJ} THEN json_extract_string(doc, '$._rev') END) AS rev_raw
+  FROM console_snapshot)
+"""
+
+LEDGER_SNAPSHOT_SQL = f"""
+SELECT {_d.strip("COALESCE(id, CASE WHEN " + _OBJ + " THEN json_extract_string(doc, '$._id') END, "
+                 "CASE WHEN " + _OBJ + " THEN json_extract_string(doc, '$.id') END)")} AS id,
+       {_d.rev_cast("COALESCE(rev, CASE WHEN " + _OBJ + " THEN json_extract_string(doc, '$._rev') END, "
+                    "CASE WHEN " + _OBJ + " THEN json_extract_string(doc, '$.rev') END)")} AS rev
+FROM survey_snapshot
+"""
+
+REVISION_NUMBER_SQL = f"""
+SELECT id, rev, {_d.rev_dash('rev')} AS dash, {_d.rev_digits('rev')} AS digits, {_d.rev_cast('rev')} AS "cast"
+FROM document_snapshot
+"""
+
+SURVEY_CHANGES_SQL = f"SELECT * FROM {_d.change_set('survey')}"
+DASHBOARD_CHANGES_SQL = f"SELECT * FROM {_d.change_set('console')}"
+DOCUMENT_CHANGES_SQL = f"SELECT * FROM {_d.change_set('document')}"
+
+STALE_REVISION_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS collection, r.id, r.rev AS remote_rev, l.rev AS ledger_rev "
+    f"FROM {_d.resolved(c)} r JOIN {_d.LEDGER_TABLES[c]} l ON l.id = r.id WHERE r.rev < l.rev"
+    for c in ("survey", "console", "document"))
+
+REJECT_INVALID_PAYLOADS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{c}' AS collection, id, "
+    f"CASE WHEN {_d.strip('COALESCE(id, ' + chr(39) + chr(39) + ')')} = '' THEN 'blank_id' "
+    f"WHEN doc IS NULL THEN 'null_doc' WHEN NOT {_OBJ} THEN 'not_json_object' "
+    f"WHEN {_d.remote_rev(c)} IS NULL THEN 'bad_revision' END AS reason "
+    f"FROM {_d.SNAPSHOT_TABLES[c]}) WHERE reason IS NOT NULL"
+    for c in ("survey", "console", "document"))
+
+COMMIT_LEDGERS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS collection, id, max(rev) AS rev FROM "
+    f"(SELECT {_d.strip('id')} AS id, {_d.remote_rev(c)} AS rev FROM {_d.SNAPSHOT_TABLES[c]}) "
+    f"WHERE id <> '' GROUP BY id"
+    for c in ("survey", "console", "document"))
+
+SELECT_CHANGED_PAYLOADS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS collection, r.id, r.doc FROM {_d.resolved(c, ', arg_max(doc, COALESCE(rev_n, ' + _d.NULL_REV_KEY + ')) AS doc')} r "
+    f"JOIN {_d.change_set(c)} ch ON ch.id = r.id WHERE ch.action IN ('create', 'update')"
+    for c in ("survey", "console"))
+
+BUILD_DOWNLOAD_MANIFEST_SQL = f"""
+SELECT r.id, {_d.field('r.doc', 'name')} AS nom, {_d.field('r.doc', 'extension')} AS extension
+FROM {_d.resolved('document', ', arg_max(doc, COALESCE(rev_n, ' + _d.NULL_REV_KEY + ')) AS doc')} r
+JOIN {_d.change_set('document')} ch ON ch.id = r.id WHERE ch.action IN ('create', 'update')
+"""
+
+INDEX_DELETE_FEED_SQL = f"""
+SELECT ch.id FROM {_d.change_set('survey')} ch
+WHERE ch.action = 'delete' AND EXISTS (SELECT 1 FROM index_view v WHERE v.id = ch.id)
+"""
