@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.revisions import order_key
 from corpusflow.operators import changes, corpus, dashboards, extract, fetch, keys, surveys
-from corpusflow.operators.index import post_records, FileDropTransport
+from corpusflow.operators.index import FileDropTransport, post_records
+from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
 from corpusflow.sinks import versioned
@@ -136,3 +137,35 @@ def full_rebuild_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_per_key(safe.withColumn("path", F.concat("collection", F.lit("/"), "id", F.lit(".txt"))),
                         os.path.join(run, "files"), "path", "content").write.parquet(os.path.join(run, "receipts"))
     return current
+
+
+# --- DuckDB restatements of the results, used by the tests ----------------
+
+PARSE_JSON_LIST_SQL = f"""
+SELECT id, {_d.json_list('emplacement')} AS emplacement, {_d.json_list('accessright')} AS accessright FROM index_view
+"""
+
+EXPORT_CATALOG_JSON_SQL = f"""
+SELECT id, {_d.field('doc', 'name')} AS nom, {_d.field('doc', 'extension')} AS extension FROM document_snapshot
+"""
+
+EXPORT_CORPUS_FILES_SQL = """
+SELECT collection, id, id || '.txt' AS name, content FROM corpus_texts
+WHERE id <> '' AND NOT contains(id, '/') AND NOT contains(id, chr(92)) AND NOT contains(id, '..')
+"""
+
+REMOVE_DELETED_TEXTS_SQL = "SELECT c.id, c.collection, c.content FROM corpus_texts c WHERE NOT EXISTS (" + \
+    " UNION ALL ".join(f"SELECT 1 FROM {_d.change_set(k)} ch WHERE ch.action = 'delete' AND ch.id = c.id "
+                       f"AND c.collection = '{k}'" for k in ("survey", "console", "document")) + ")"
+
+_SURVEYS = _d.resolved("survey", ", arg_max(doc, COALESCE(rev_n, " + _d.NULL_REV_KEY + ")) AS doc")
+
+ATTACH_CONTENT_SQL = f"""
+SELECT s.id, s.rev, s.langue,
+       CASE WHEN {_d.is_obj('s.doc')} THEN
+         CASE WHEN json_type(json_extract(s.doc, '$.design.name'), '$."' || s.langue || '"') = 'VARCHAR'
+              THEN json_extract_string(json_extract(s.doc, '$.design.name'), '$."' || s.langue || '"') END END AS nom,
+       c.content
+FROM (SELECT id, rev, doc, {_d.base_language('doc')} AS langue FROM {_SURVEYS}) s
+JOIN corpus_texts c ON c.id = s.id AND c.collection = 'survey'
+"""

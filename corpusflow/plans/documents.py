@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.paths import split_file_name as split_name
 from corpusflow.operators import catalog, changes, extract, fetch, keys
+from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
 from corpusflow.sources import files as sources
@@ -145,3 +146,54 @@ def download_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetch.count_fetch_outcomes(written).write.parquet(os.path.join(run, "counts"))
     return written.select("id", "extension", "status", "attempts", "last_status",
                           F.when(F.col("status") == "ok", F.length("content").cast("long")).alias("length"))
+
+
+# --- DuckDB restatements of the results, used by the tests ----------------
+
+_NAME = "regexp_extract(path, '([^/]*)$', 1)"
+
+SPLIT_FILE_NAME_SQL = f"""
+SELECT path, split_part({_NAME}, '.', 1) AS id,
+       CASE WHEN contains({_NAME}, '.') THEN lower(regexp_extract({_NAME}, '\\.([^.]*)$', 1)) ELSE '' END AS ext
+FROM document_files
+"""
+
+SCAN_BINARY_FILES_SQL = """
+SELECT path, modificationTime, length, content FROM document_files WHERE length <= 26214400
+"""
+
+PROJECT_CATALOG_SQL = f"""
+SELECT id, {_d.field('doc', 'name')} AS nom, {_d.field('doc', 'extension')} AS extension FROM document_snapshot
+"""
+
+FILTER_DOWNLOADABLE_SQL = f"""
+SELECT id, extension FROM (SELECT id, lower({_d.strip('extension')}) AS extension FROM ({PROJECT_CATALOG_SQL}))
+WHERE id IS NOT NULL AND extension IS NOT NULL AND extension <> ''
+  AND extension NOT IN ('zip', 'qgz', 'gsheet', 'gslides', 'xls', 'xlsx', 'xlsm', 'jpg', 'jpeg', 'png', 'rar')
+"""
+
+FETCH_DOCUMENTS_SQL = f"""
+WITH ids AS (SELECT id, min(extension) AS extension FROM ({FILTER_DOWNLOADABLE_SQL}) GROUP BY id),
+answers AS (SELECT DISTINCT file_id, attempt, status FROM fetch_responses),
+tried AS (
+  SELECT ids.id, a.attempt, r.status,
+         NOT (r.status IS NULL OR r.status IN (408, 429) OR r.status BETWEEN 500 AND 599) AS stops
+  FROM ids CROSS JOIN range(6) a(attempt)
+  LEFT JOIN answers r ON r.file_id = ids.id AND r.attempt = a.attempt),
+outcome AS (
+  SELECT id, min(attempt) FILTER (WHERE stops) AS stop_at,
+         arg_min(status, attempt) FILTER (WHERE stops) AS stop_status,
+         max(status) FILTER (WHERE attempt = 5) AS final_status
+  FROM tried GROUP BY id),
+files AS (
+  SELECT split_part({_NAME}, '.', 1) AS id, arg_max(content, modificationTime) AS content
+  FROM document_files GROUP BY 1)
+SELECT ids.id, ids.extension,
+       CASE WHEN o.stop_at IS NOT NULL AND o.stop_status = 200 THEN 'ok' ELSE 'failed' END AS status,
+       CAST(COALESCE(o.stop_at + 1, 6) AS INTEGER) AS attempts,
+       CASE WHEN o.stop_at IS NOT NULL THEN o.stop_status ELSE o.final_status END AS last_status,
+       CASE WHEN o.stop_at IS NOT NULL AND o.stop_status = 200 THEN COALESCE(f.content, ''::BLOB) END AS content
+FROM ids JOIN outcome o ON o.id = ids.id LEFT JOIN files f ON f.id = ids.id
+"""
+
+COUNT_FETCH_OUTCOMES_SQL = f"SELECT status, count(*) AS n FROM ({FETCH_DOCUMENTS_SQL}) GROUP BY status"

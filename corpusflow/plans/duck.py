@@ -78,3 +78,68 @@ def change_set(collection: str) -> str:
                   "WHEN r.rev > l.rev THEN 'update' END")
     return (f"(SELECT * FROM (SELECT COALESCE(r.id, l.id) AS id, {action} AS action, r.rev AS rev "
             f"FROM {resolved(collection)} r FULL OUTER JOIN {ledger} l ON r.id = l.id) WHERE action IS NOT NULL)")
+
+
+SUMMARY_PREFIXES = ("Legendes :", "Légendes :", "Type de visuels :")
+SENTENCE_ENDINGS = (":", ".", "!", "?", "…")
+
+
+def punctuate(e: str) -> str:
+    s = strip(e)
+    keep = [f"{s} = ''"] + [f"starts_with({s}, '{p}')" for p in SUMMARY_PREFIXES]
+    keep += [f"suffix({s}, '{x}')" for x in SENTENCE_ENDINGS]
+    return f"(CASE WHEN {' OR '.join(keep)} THEN {s} ELSE {s} || '.' END)"
+
+
+def is_int_field(e: str) -> str:
+    return f"COALESCE(regexp_matches({e}, '^{WS}*[+-]?[0-9]+{WS}*$'), false)"
+
+
+def int_field(e: str) -> str:
+    return f"(CASE WHEN {is_int_field(e)} THEN TRY_CAST({strip(e)} AS INTEGER) END)"
+
+
+def normalize(e: str) -> str:
+    return strip(f"regexp_replace(regexp_replace(COALESCE({e}, ''), '{NON_PRINTABLE}', '', 'g'), '{WS}+', ' ', 'g')")
+
+
+def json_list(e: str) -> str:
+    element = ("CASE json_type(x) WHEN 'VARCHAR' THEN json_extract_string(x, '$') "
+               "WHEN 'NULL' THEN NULL ELSE x::VARCHAR END")
+    return (f"COALESCE(CASE WHEN json_valid({e}) THEN CASE WHEN json_type({e}) = 'ARRAY' THEN "
+            f"list_transform(json_extract({e}, '$[*]'), lambda x: {element}) END END, []::VARCHAR[])")
+
+
+def base_language(doc: str) -> str:
+    path = "'$.design.name._base'"
+    return (f"COALESCE(CASE WHEN {is_obj(doc)} THEN CASE WHEN json_type({doc}, {path}) = 'VARCHAR' "
+            f"THEN json_extract_string({doc}, {path}) END END, 'fr')")
+
+
+def fragment_lines(where: str = "true") -> str:
+    """Fragment lines parsed under their dialect, as the parse job does."""
+    tab = "chr(9)"
+    raw = "regexp_replace(value, '\\n$', '')"
+    n_tabs = f"(length({raw}) - length(replace({raw}, {tab}, '')))"
+    f1 = f"split_part({raw}, {tab}, 1)"
+    f2 = f"split_part({raw}, {tab}, 2)"
+    f3 = f"regexp_extract({raw}, '(?s)^[^\\t]*\\t[^\\t]*\\t(.*)$', 1)"
+    s = strip("value")
+    sp = f"string_split({s}, {tab})"
+    dialect = ("CASE WHEN starts_with(file, 'survey_map/') THEN 'survey' "
+               "WHEN starts_with(file, 'console_map/') THEN 'console' "
+               "WHEN starts_with(file, 'survey_reduce/') THEN 'merged' END")
+    survey_ok = f"(len({sp}) = 3 AND {is_int_field(sp + '[2]')})"
+    console_ok = f"({n_tabs} >= 2 AND {is_int_field(f2)})"
+    merged_ok = f"({raw} <> '' AND {n_tabs} >= 1)"
+    merged_text = (f"CASE WHEN {n_tabs} = 1 THEN {f2} WHEN {is_int_field(f2)} THEN {f3} "
+                   f"ELSE {f2} || {tab} || {f3} END")
+    return f"""(SELECT file, line_no, dialect, valid,
+  CASE WHEN valid THEN CASE dialect WHEN 'survey' THEN {sp}[1] ELSE {f1} END END AS id,
+  CASE WHEN valid THEN CASE dialect WHEN 'survey' THEN {int_field(sp + '[2]')} WHEN 'console' THEN {int_field(f2)}
+       ELSE CASE WHEN {n_tabs} >= 2 THEN {int_field(f2)} END END END AS idx,
+  CASE WHEN valid THEN CASE dialect WHEN 'survey' THEN {sp}[3] WHEN 'console' THEN {f3} ELSE {merged_text} END END AS text
+FROM (SELECT *, {dialect} AS dialect,
+  COALESCE(CASE {dialect} WHEN 'survey' THEN {survey_ok} WHEN 'console' THEN {console_ok}
+           WHEN 'merged' THEN {merged_ok} END, false) AS valid
+  FROM fragment_lines WHERE {where}))"""

@@ -6,7 +6,7 @@ against brute-force Python, round trips or laws.
 
 from __future__ import annotations
 
-from corpusflow.plans import changes
+from corpusflow.plans import changes, corpus, documents, texts
 
 # name -> (job of (spark, tables_dir), DuckDB SQL over the tables as views)
 ORACLES = {
@@ -29,6 +29,24 @@ ORACLES = {
     "select_changed_payloads": (changes.select_changed_payloads, changes.SELECT_CHANGED_PAYLOADS_SQL),
     "build_download_manifest": (changes.build_download_manifest, changes.BUILD_DOWNLOAD_MANIFEST_SQL),
     "index_delete_feed": (changes.index_delete_feed, changes.INDEX_DELETE_FEED_SQL),
+    "base_language": (texts.base_language, texts.BASE_LANGUAGE_SQL),
+    "punctuate": (texts.punctuate, texts.PUNCTUATE_SQL),
+    "normalize_text": (texts.normalize_text, texts.NORMALIZE_TEXT_SQL),
+    "gate_text": (texts.gate_text, texts.GATE_TEXT_SQL),
+    "parse_fragment_lines": (texts.parse_fragment_lines, texts.PARSE_FRAGMENT_LINES_SQL),
+    "reduce_fragment_dumps": (texts.reduce_fragment_dumps, texts.REDUCE_FRAGMENT_DUMPS_SQL),
+    "assemble_fragment_texts": (texts.assemble_fragment_texts, texts.ASSEMBLE_FRAGMENT_TEXTS_SQL),
+    "split_file_name": (documents.split_file_name, documents.SPLIT_FILE_NAME_SQL),
+    "scan_binary_files": (documents.scan_binary_files, documents.SCAN_BINARY_FILES_SQL),
+    "project_catalog": (documents.project_catalog, documents.PROJECT_CATALOG_SQL),
+    "filter_downloadable": (documents.filter_downloadable, documents.FILTER_DOWNLOADABLE_SQL),
+    "fetch_documents": (documents.fetch_documents, documents.FETCH_DOCUMENTS_SQL),
+    "count_fetch_outcomes": (documents.count_fetch_outcomes, documents.COUNT_FETCH_OUTCOMES_SQL),
+    "parse_json_list": (corpus.parse_json_list, corpus.PARSE_JSON_LIST_SQL),
+    "export_catalog_json": (corpus.export_catalog_json, corpus.EXPORT_CATALOG_JSON_SQL),
+    "export_corpus_files": (corpus.export_corpus_files, corpus.EXPORT_CORPUS_FILES_SQL),
+    "remove_deleted_texts": (corpus.remove_deleted_texts, corpus.REMOVE_DELETED_TEXTS_SQL),
+    "attach_content": (corpus.attach_content, corpus.ATTACH_CONTENT_SQL),
 }
 
 ORACLE_SQL = {name: sql for name, (_, sql) in ORACLES.items()}

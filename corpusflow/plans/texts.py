@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import text as textfn
 from corpusflow.operators import changes, dashboards, fragments, keys, surveys
+from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
 from corpusflow.sources.tables import ledger, read_table, snapshot
@@ -148,3 +149,33 @@ def assemble_fragment_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    os.path.join(run, "files"), "name", "content")
     receipts.write.parquet(os.path.join(run, "receipts"))
     return written
+
+
+# --- DuckDB restatements of the results, used by the tests ----------------
+
+BASE_LANGUAGE_SQL = f"SELECT id, {_d.base_language('doc')} AS base FROM survey_snapshot"
+
+PUNCTUATE_SQL = f"""
+SELECT file, line_no, fragment, {_d.punctuate('fragment')} AS result FROM (
+  SELECT file, line_no, regexp_extract(value, '(?s)^[^\\t]*\\t[^\\t]*\\t(.*)$', 1) AS fragment
+  FROM fragment_lines WHERE regexp_matches(value, '^[^\\t]*\\t[^\\t]*\\t'))
+"""
+
+NORMALIZE_TEXT_SQL = f"SELECT id, {_d.normalize('content')} AS text FROM corpus_texts"
+
+GATE_TEXT_SQL = f"""
+SELECT id, content FROM (SELECT id, {_d.strip('substring(content, 1, 200000)')} AS content FROM corpus_texts)
+WHERE length(content) >= 200
+"""
+
+PARSE_FRAGMENT_LINES_SQL = f"SELECT * FROM {_d.fragment_lines()}"
+
+REDUCE_FRAGMENT_DUMPS_SQL = f"""
+SELECT dialect, id, idx, text FROM {_d.fragment_lines("starts_with(file, 'survey_map/') OR starts_with(file, 'console_map/')")}
+WHERE valid
+"""
+
+ASSEMBLE_FRAGMENT_TEXTS_SQL = f"""
+SELECT id, replace(string_agg({_d.punctuate('text')}, ' ' ORDER BY file, line_no), chr(10), ' ') AS content
+FROM {_d.fragment_lines("starts_with(file, 'survey_reduce/')")} WHERE valid GROUP BY id
+"""
