@@ -16,6 +16,12 @@ WHITESPACE_CLASS = (
     r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
+# The same set as characters, for Spark's set-based ``btrim`` (no regex).
+WHITESPACE_CHARS = "".join(
+    chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+# ``WHITESPACE_CHARS`` as a Spark SQL string literal.
+WHITESPACE_SQL = "'" + "".join(f"\\u{ord(c):04X}" for c in WHITESPACE_CHARS) + "'"
 # Everything outside U+0020-007E and U+00A0-FFFF: controls, C1 controls and
 # characters above the basic plane such as emoji.
 NON_PRINTABLE_CLASS = r"[^\x{20}-\x{7E}\x{A0}-\x{FFFF}]"
@@ -35,7 +41,12 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+
+
+def strip_sql(e: str) -> str:
+    """``strip_ws`` as SQL text."""
+    return f"btrim({e}, {WHITESPACE_SQL})"
 
 
 def normalize_text(c, keep_word_breaks: bool = False) -> Column:
@@ -63,20 +74,20 @@ def punctuate(c) -> Column:
     return F.when(s.isNull(), s).when(keep, s).otherwise(F.concat(s, F.lit(".")))
 
 
-def punctuate_sql(var: str) -> str:
-    """``punctuate`` as a SQL lambda body over ``var``, for higher-order functions."""
-    ws = WHITESPACE_CLASS.replace("\\", "\\\\")
-    s = f"regexp_replace({var}, '^{ws}+|{ws}+$', '')"
-    conds = [f"{s} = ''"]
-    conds += [f"startswith({s}, '{p}')" for p in SUMMARY_PREFIXES]
-    conds += [f"endswith({s}, '{e}')" for e in SENTENCE_ENDINGS]
-    return f"CASE WHEN {' OR '.join(conds)} THEN {s} ELSE concat({s}, '.') END"
+def punctuate_array_sql(array_expr: str) -> str:
+    """SQL applying ``punctuate`` to every element of an array: each element is
+    stripped once, then tested."""
+    conds = ["s = ''"]
+    conds += [f"startswith(s, '{p}')" for p in SUMMARY_PREFIXES]
+    conds += [f"endswith(s, '{e}')" for e in SENTENCE_ENDINGS]
+    return (f"transform(transform({array_expr}, x -> {strip_sql('x')}), "
+            f"s -> CASE WHEN {' OR '.join(conds)} THEN s ELSE concat(s, '.') END)")
 
 
 def assemble_sql(array_expr: str) -> str:
     """SQL joining an ordered fragment array: punctuate each, join by one space,
     line feeds to spaces.  Empty fragments keep their place."""
-    return f"replace(array_join(transform({array_expr}, x -> {punctuate_sql('x')}), ' '), '\\n', ' ')"
+    return f"replace(array_join({punctuate_array_sql(array_expr)}, ' '), '\\n', ' ')"
 
 
 def gate_text(c, min_chars: int = MIN_CHARS, max_chars: int = MAX_CHARS) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusflow.functions import walk
-from corpusflow.functions.text import WHITESPACE_CLASS, assemble_sql
+from corpusflow.functions.text import assemble_sql, strip_sql
 
 LEGENDS_LABEL = "Legendes : "
 VISUALS_LABEL = "Type de visuels : "
@@ -107,8 +107,7 @@ def widget_visual_types(walks: DataFrame) -> DataFrame:
 
 
 def _legends_distinct():
-    ws = WHITESPACE_CLASS.replace("\\", "\\\\")
-    trimmed = f"transform(w.legends, x -> regexp_replace(x, '^{ws}+|{ws}+$', ''))"
+    trimmed = f"transform(w.legends, x -> {strip_sql('x')})"
     return f"array_distinct(filter({trimmed}, x -> x <> ''))"
 
 

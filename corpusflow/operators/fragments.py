@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import WHITESPACE_CLASS, punctuate, strip_ws
+from corpusflow.functions.text import punctuate, strip_ws
 
 DIALECT_PREFIXES = {"survey_map/": "survey", "console_map/": "console", "survey_reduce/": "merged"}
-_INT = rf"^{WHITESPACE_CLASS}*[+-]?[0-9]+{WHITESPACE_CLASS}*$"
+_INT = r"^[+-]?[0-9]+$"
 
 
 def dialect_of(file_col: Column) -> Column:
@@ -26,7 +26,8 @@ def dialect_of(file_col: Column) -> Column:
 
 
 def _index(field: Column) -> Column:
-    return F.when(field.rlike(_INT), strip_ws(field).try_cast("int"))
+    stripped = strip_ws(field)
+    return F.when(stripped.rlike(_INT), stripped.try_cast("int"))
 
 
 def _drop_final_lf(value: Column) -> Column:

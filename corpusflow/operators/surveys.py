@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from corpusflow.functions import walk
 from corpusflow.functions.jsontext import is_json_object
-from corpusflow.functions.text import punctuate_sql
+from corpusflow.functions.text import punctuate_array_sql
 
 WALK_TYPE = T.StructType([
     T.StructField("walkable", T.BooleanType()),
@@ -84,9 +84,9 @@ def survey_fragments(surveys: DataFrame) -> DataFrame:
 def text_column(walk_col: str = "walk"):
     """Survey text from a walk struct: punctuated, blanks dropped, joined.
     NULL when the survey cannot be walked or yields no fragment."""
-    kept = f"filter(transform({walk_col}.fragments, x -> {punctuate_sql('x')}), x -> x <> '')"
-    return F.when(F.expr(f"{walk_col}.walkable AND size({kept}) > 0"),
-                  F.expr(f"replace(array_join({kept}, ' '), '\\n', ' ')"))
+    kept = f"filter({punctuate_array_sql(walk_col + '.fragments')}, x -> x <> '')"
+    joined = F.expr(f"nullif(replace(array_join({kept}, ' '), '\\n', ' '), '')")
+    return F.when(F.col(f"{walk_col}.walkable"), joined)
 
 
 def survey_texts(surveys: DataFrame) -> DataFrame:
