@@ -44,11 +44,11 @@ def test_punctuate_is_idempotent(spark):
     assert one_col(spark, once, text.punctuate("v")) == once
 
 
-def test_punctuate_sql_matches_column(spark):
-    values = [" Eau ", "Nom :", "", "x ", "Legendes : a", "b!"]
+def test_punctuate_array_sql_matches_column(spark):
+    values = [" Eau ", "Nom :", "", "x ", "Legendes : a", "b!", "\u3000y "]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = df.select(text.punctuate("v").alias("a"), F.expr(text.punctuate_sql("v")).alias("b")).collect()
-    assert all(r.a == r.b for r in got)
+    got = df.select(text.punctuate("v").alias("a"), F.expr(text.punctuate_array_sql("array(v)"))[0].alias("b"))
+    assert all(r.a == r.b for r in got.collect())
 
 
 def test_gate_text_boundaries(spark):
