@@ -41,7 +41,9 @@ def top_k(spark: SparkSession, docs: DataFrame, query: str, k: int = 10) -> Data
     # The query side is as large as the query text, so broadcasting it is bounded.
     q_small = F.broadcast(q_terms)
     doc_terms = docs.select("id", F.explode(tokens("content")).alias("term")).join(q_small, "term", "left_semi")
-    df = doc_terms.groupBy("term").agg(F.countDistinct("id").alias("df"))
+    # Distinct (term, id) pairs first, spread over all tasks, then a count per
+    # term that is combined map-side: a term found in every text stays cheap.
+    df = doc_terms.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weights = (q_terms.join(df, "term")
                .select("term", (F.col("qtf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + F.lit(0.0))
                        .alias("w")))
