@@ -71,17 +71,27 @@ def detect_soft_deletes(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def change_set(snapshot: DataFrame, ledger: DataFrame, collection: str,
-               resolved: DataFrame | None = None) -> DataFrame:
-    """``id, action, rev`` for one collection, one row per changed id.
+               resolved: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``id, action, rev`` (plus the ``carry`` columns of the chosen remote row)
+    for one collection, one row per changed id.
 
     Surveys are state-aware: only ``active`` surveys are created or updated, and
     a remote state ``deleted`` deletes.  Dashboards and documents compare
-    revisions only.  An id only in the ledger is always a delete.
+    revisions only.  An id only in the ledger is always a delete.  The remote
+    side is resolved once and stays partitioned by id into the full outer join,
+    so carried payloads are shuffled once.
     """
-    remote = resolved if resolved is not None else resolve_remote(snapshot, collection)
-    cols = [F.col("id"), F.col("rev"), F.lit(True).alias("remote")]
+    derived = {"state": survey_state("doc")} if collection == "survey" else {}
+    if resolved is None:
+        remote = resolve_remote(snapshot, collection, carry=list(carry), derived=derived)
+    else:
+        remote = resolved
+        for name, expr in derived.items():
+            if name not in remote.columns:
+                remote = remote.withColumn(name, expr)
+    cols = [F.col("id"), F.col("rev"), F.lit(True).alias("remote"), *[F.col(c) for c in carry]]
     if collection == "survey":
-        cols.append(survey_state("doc").alias("state"))
+        cols.append(F.col("state"))
     joined = remote.select(*cols).join(
         _ledger(ledger).withColumn("known", F.lit(True)), "id", "full_outer")
     newer = F.col("rev") > F.col("ledger_rev")
@@ -95,7 +105,7 @@ def change_set(snapshot: DataFrame, ledger: DataFrame, collection: str,
         action = (F.when(F.col("remote").isNull(), "delete")
                   .when(F.col("known").isNull(), "create")
                   .when(newer, "update"))
-    return (joined.select("id", action.alias("action"), "rev")
+    return (joined.select("id", action.alias("action"), "rev", *carry)
             .filter(F.col("action").isNotNull()))
 
 

@@ -29,20 +29,30 @@ def remote_revision(df: DataFrame, collection: str) -> Column:
     return revision_number(raw, COLLECTION_STYLE[collection])
 
 
-def resolve_remote(snapshot: DataFrame, collection: str) -> DataFrame:
-    """One row per trimmed id: ``id, rev, n_rows`` and the other raw columns
-    (``doc``, ...) of the row with the highest revision (NULL lowest; ties
-    broken arbitrarily).  ``rev`` is the parsed revision number."""
-    raw_cols = [c for c in snapshot.columns if c not in ("id", "rev")]
+def resolve_remote(snapshot: DataFrame, collection: str, carry: list[str] | None = None,
+                   derived: dict[str, Column] | None = None) -> DataFrame:
+    """One row per trimmed id: ``id, rev, n_rows`` and the ``carry`` columns
+    (default: every raw column but ``id`` and ``rev``) plus ``derived`` per-row
+    expressions, taken from the row with the highest revision (NULL lowest;
+    ties broken arbitrarily).  ``rev`` is the parsed revision number.
+
+    Only the carried columns travel through the shuffle, so callers that need
+    no payload pass ``carry=[]`` and move ids and revisions only."""
+    if carry is None:
+        carry = [c for c in snapshot.columns if c not in ("id", "rev")]
+    derived = derived or {}
     rows = snapshot.select(
         strip_ws("id").alias("id"),
         remote_revision(snapshot, collection).alias("rev"),
-        *[F.col(c) for c in raw_cols],
+        *[F.col(c) for c in carry],
+        *[expr.alias(name) for name, expr in derived.items()],
     )
-    best = F.max_by(F.struct("rev", *raw_cols), order_key(F.col("rev")))
-    return (rows.groupBy("id")
-            .agg(best.alias("best"), F.count(F.lit(1)).alias("n_rows"))
-            .select("id", "best.*", "n_rows"))
+    fields = list(carry) + list(derived)
+    aggs = [F.max("rev").alias("rev"), F.count(F.lit(1)).alias("n_rows")]
+    if fields:
+        aggs.append(F.max_by(F.struct(*fields), order_key(F.col("rev"))).alias("best"))
+    grouped = rows.groupBy("id").agg(*aggs)
+    return grouped.select("id", "rev", *([F.col("best." + f).alias(f) for f in fields]), "n_rows")
 
 
 def survey_state(doc) -> Column:

@@ -99,7 +99,8 @@ def stale_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items whose remote revision is behind the ledger, per collection."""
     parts = []
     for collection, remote in all_snapshots(spark, tables_dir).items():
-        stale = changes.stale_revisions(keys.resolve_remote(remote, collection), ledger(spark, tables_dir, collection))
+        stale = changes.stale_revisions(keys.resolve_remote(remote, collection, carry=[]),
+                                        ledger(spark, tables_dir, collection))
         parts.append(stale.select(F.lit(collection).alias("collection"), "id", "remote_rev", "ledger_rev"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -129,12 +130,10 @@ def select_changed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw payloads of created or updated surveys and dashboards, written verbatim."""
     parts = []
     for collection in ("survey", "console"):
-        remote = snapshot(spark, tables_dir, collection)
-        resolved = keys.resolve_remote(remote, collection)
-        changed = (changes.change_set(remote, ledger(spark, tables_dir, collection), collection, resolved)
-                   .filter(F.col("action").isin("create", "update")).select("id"))
-        parts.append(resolved.join(changed, "id", "left_semi")
-                     .select(F.lit(collection).alias("collection"), "id", "doc"))
+        changed = (changes.change_set(snapshot(spark, tables_dir, collection), ledger(spark, tables_dir, collection),
+                                      collection, carry=("doc",))
+                   .filter(F.col("action").isin("create", "update")))
+        parts.append(changed.select(F.lit(collection).alias("collection"), "id", "doc"))
     payloads = parts[0].unionByName(parts[1])
     run = new_run_dir(spark, "payloads")
     payloads.write.parquet(os.path.join(run, "payloads"))
@@ -147,10 +146,9 @@ def select_changed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_download_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Created or updated documents with display name and extension, written as JSON lines."""
-    remote = snapshot(spark, tables_dir, "document")
-    resolved = keys.resolve_remote(remote, "document")
-    change = changes.change_set(remote, ledger(spark, tables_dir, "document"), "document", resolved)
-    manifest = catalog.download_manifest(change, resolved)
+    change = changes.change_set(snapshot(spark, tables_dir, "document"), ledger(spark, tables_dir, "document"),
+                                "document", carry=("doc",))
+    manifest = catalog.download_manifest(change)
     run = new_run_dir(spark, "manifest")
     sinks.write_jsonl(manifest, os.path.join(run, "manifest"))
     return spark.read.schema("id string, nom string, extension string").json(os.path.join(run, "manifest"))

@@ -131,10 +131,9 @@ def count_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def download_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download changed documents, store ok files as ``<id>.<extension>`` and
     save the outcome counts."""
-    remote = snapshot(spark, tables_dir, "document")
-    resolved = keys.resolve_remote(remote, "document")
-    change = changes.change_set(remote, ledger(spark, tables_dir, "document"), "document", resolved)
-    manifest = catalog.filter_downloadable(catalog.download_manifest(change, resolved))
+    change = changes.change_set(snapshot(spark, tables_dir, "document"), ledger(spark, tables_dir, "document"),
+                                "document", carry=("doc",))
+    manifest = catalog.filter_downloadable(catalog.download_manifest(change))
     fetched = _fetch(manifest, spark, tables_dir)
     run = new_run_dir(spark, "downloads")
     fetched.write.parquet(os.path.join(run, "fetched"))

@@ -45,13 +45,10 @@ def base_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def survey_changes_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surveys created or updated since the last sync, with the text to index now."""
-    remote = snapshot(spark, tables_dir, "survey")
-    resolved = keys.resolve_remote(remote, "survey")
-    change = (changes.change_set(remote, ledger(spark, tables_dir, "survey"), "survey", resolved)
+    change = (changes.change_set(snapshot(spark, tables_dir, "survey"), ledger(spark, tables_dir, "survey"),
+                                 "survey", carry=("doc",))
               .filter(F.col("action").isin("create", "update")))
-    docs = resolved.join(change.select("id"), "id", "left_semi")
-    texts = surveys.walked(docs).select("id", surveys.text_column().alias("content"))
-    return change.join(texts, "id", "left").select("id", "action", "rev", "content")
+    return surveys.walked(change).select("id", "action", "rev", surveys.text_column().alias("content"))
 
 
 def _dashboard_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
