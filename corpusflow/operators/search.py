@@ -25,36 +25,31 @@ def tokens(text_col) -> "F.Column":
     return F.filter(words, lambda w: w != "")
 
 
-def term_vectors(docs: DataFrame) -> DataFrame:
-    """``id, term, tf, norm``: term counts per text with the vector's L2 norm."""
-    exploded = docs.select("id", F.explode(tokens("content")).alias("term"))
-    counts = exploded.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    norms = counts.groupBy("id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"))
-    return counts.join(norms, "id")
-
-
 def top_k(spark: SparkSession, docs: DataFrame, query: str, k: int = 10) -> DataFrame:
     """``rank, id, collection, score`` of the ``k`` texts most similar to ``query``."""
-    q = spark.createDataFrame([(query,)], "content string").select(F.explode(tokens("content")).alias("term"))
-    q_terms = q.groupBy("term").agg(F.count(F.lit(1)).alias("qtf"))
+    q_terms = (spark.createDataFrame([(query,)], "content string")
+               .select(F.explode(tokens("content")).alias("term"))
+               .groupBy("term").agg(F.count(F.lit(1)).alias("qtf")))
     n_docs = docs.count()
+    counts = (docs.select("id", F.explode(tokens("content")).alias("term"))
+              .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
+    norms = counts.groupBy("id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"))
     # The query side is as large as the query text, so broadcasting it is bounded.
-    q_small = F.broadcast(q_terms)
-    doc_terms = docs.select("id", F.explode(tokens("content")).alias("term")).join(q_small, "term", "left_semi")
-    # Distinct (term, id) pairs first, spread over all tasks, then a count per
-    # term that is combined map-side: a term found in every text stays cheap.
-    df = doc_terms.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weights = (q_terms.join(df, "term")
-               .select("term", (F.col("qtf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + F.lit(0.0))
-                       .alias("w")))
+    # (id, term) pairs are unique in ``counts``, so document frequency is a
+    # plain count per term, combined map-side: a term found in every text
+    # stays cheap.
+    hits = counts.join(F.broadcast(q_terms), "term")
+    df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    weights = q_terms.join(df, "term").select(
+        "term", (F.col("qtf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))).alias("w"))
     # One scalar over the query's terms.
     q_norm = weights.agg(F.sqrt(F.sum(F.col("w") * F.col("w")))).first()[0] or 1.0
-    vectors = term_vectors(docs)
-    scored = (vectors.join(F.broadcast(weights), "term")
-              .groupBy("id").agg(F.sum(F.col("tf") * F.col("w") / (F.col("norm") * F.lit(q_norm))).alias("score")))
+    scored = (hits.join(F.broadcast(weights), "term")
+              .groupBy("id").agg(F.sum(F.col("tf") * F.col("w")).alias("dot"))
+              .join(norms, "id")
+              .select("id", (F.col("dot") / (F.col("norm") * F.lit(q_norm))).alias("score")))
     best = (scored.join(docs.select("id", "collection"), "id")
             .orderBy(F.col("score").desc(), F.col("id")).limit(k))
     # At most k rows remain, so one ordered window over them is cheap.
-    return best.select(F.row_number().over(
-        Window.orderBy(F.col("score").desc(), "id")).alias("rank"),
-        "id", "collection", "score")
+    return best.select(F.row_number().over(Window.orderBy(F.col("score").desc(), "id")).alias("rank"),
+                       "id", "collection", "score")
