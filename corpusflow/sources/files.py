@@ -42,3 +42,38 @@ def with_file_keys(files: DataFrame) -> DataFrame:
     """Add ``id`` and ``ext`` derived from ``path``."""
     name_id, ext = split_file_name("path")
     return files.withColumn("id", name_id).withColumn("ext", ext)
+
+
+DOCUMENT_LAYOUTS = ("lines", "array", "object", "auto")
+
+
+def scan_json_documents(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
+    """JSON documents as ``id, doc``: ``id`` is the document's ``_id`` (text),
+    'unknown' when absent; ``doc`` is the object's JSON text.
+
+    ``lines``: one object per line; blank and invalid lines are skipped.  This
+    is the layout that splits across tasks.  ``array``: each file holds one
+    JSON array of objects.  ``object``: each file holds one object.  ``auto``
+    decides per file from its first non-blank character.  Whole-file layouts
+    read each file as a single row, so they suit exports of bounded size.
+    """
+    from corpusflow.functions.jsontext import is_json_object
+
+    if layout not in DOCUMENT_LAYOUTS:
+        raise ValueError(f"layout must be one of {DOCUMENT_LAYOUTS}")
+    if layout == "lines":
+        docs = spark.read.text(path).select(F.col("value").alias("doc"))
+    else:
+        whole = spark.read.text(path, wholetext=True).select(F.btrim("value").alias("value"))
+        as_array = F.from_json("value", "array<string>")
+        if layout == "array":
+            docs = whole.select(F.explode(as_array).alias("doc"))
+        elif layout == "object":
+            docs = whole.select(F.col("value").alias("doc"))
+        else:
+            docs = whole.select(F.explode(
+                F.when(F.col("value").startswith("["), as_array)
+                .when(is_json_object("value"), F.array("value"))
+                .otherwise(F.split("value", r"\r?\n"))).alias("doc"))
+    docs = docs.filter(is_json_object("doc"))
+    return docs.select(F.coalesce(F.get_json_object("doc", "$._id"), F.lit("unknown")).alias("id"), "doc")
