@@ -6,7 +6,7 @@ against brute-force Python, round trips or laws.
 
 from __future__ import annotations
 
-from corpusflow.plans import changes, corpus, documents, texts
+from corpusflow.plans import changes, corpus, documents, reports, texts
 
 # name -> (job of (spark, tables_dir), DuckDB SQL over the tables as views)
 ORACLES = {
@@ -47,6 +47,9 @@ ORACLES = {
     "export_corpus_files": (corpus.export_corpus_files, corpus.EXPORT_CORPUS_FILES_SQL),
     "remove_deleted_texts": (corpus.remove_deleted_texts, corpus.REMOVE_DELETED_TEXTS_SQL),
     "attach_content": (corpus.attach_content, corpus.ATTACH_CONTENT_SQL),
+    "orphan_texts": (reports.orphan_texts, reports.ORPHAN_TEXTS_SQL),
+    "corpus_health_report": (reports.corpus_health_report, reports.CORPUS_HEALTH_REPORT_SQL),
+    "fetch_latency_report": (reports.fetch_latency_report, reports.FETCH_LATENCY_REPORT_SQL),
 }
 
 ORACLE_SQL = {name: sql for name, (_, sql) in ORACLES.items()}

@@ -18,8 +18,8 @@ def build_session(master: str = "local[*]", app_name: str = "corpusflow",
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffles at run time
-    and splits skewed join partitions.  Arrow batches are kept small because a
-    single row may carry a 25 MiB file.
+    and splits skewed join partitions.  Arrow batches are bounded in rows and
+    bytes because a single row may carry a 25 MiB file.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "corpusflow",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.sql.execution.pythonUDF.arrow.enabled", "true")
     )
     for key, value in (extra or {}).items():
