@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.functions.jsontext import is_json_object
 from corpusflow.functions.revisions import order_key
-from corpusflow.operators import changes, corpus, dashboards, extract, fetch, keys, surveys
+from corpusflow.operators import catalog, changes, corpus, dashboards, extract, fetch, keys, surveys
 from corpusflow.operators.index import FileDropTransport, post_records
 from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
@@ -59,7 +60,6 @@ def _survey_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_lang = resolved.join(langue, "id")
     value = F.element_at(names, F.col("langue"))
     nom = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-    from corpusflow.functions.jsontext import is_json_object
     return with_lang.select("id", "rev", "langue", F.when(is_json_object("doc"), nom).alias("nom"))
 
 
@@ -108,8 +108,7 @@ def publish_survey_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_catalog_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export ``{id, nom, extension}`` of every snapshot row as JSON array files."""
-    from corpusflow.operators.catalog import project_catalog
-    rows = project_catalog(snapshot(spark, tables_dir, "document"))
+    rows = catalog.project_catalog(snapshot(spark, tables_dir, "document"))
     run = new_run_dir(spark, "catalog")
     sinks.export_json_arrays(rows, os.path.join(run, "catalog"))
     arrays = spark.read.text(os.path.join(run, "catalog"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions.paths import split_file_name as split_name
-from corpusflow.operators import catalog, changes, extract, fetch, keys
+from corpusflow.operators import catalog, changes, extract, fetch
 from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
