@@ -30,6 +30,7 @@ ORACLES = {
     "build_download_manifest": (changes.build_download_manifest, changes.BUILD_DOWNLOAD_MANIFEST_SQL),
     "index_delete_feed": (changes.index_delete_feed, changes.INDEX_DELETE_FEED_SQL),
     "base_language": (texts.base_language, texts.BASE_LANGUAGE_SQL),
+    "dashboard_tabs": (texts.dashboard_tabs, texts.DASHBOARD_TABS_SQL),
     "punctuate": (texts.punctuate, texts.PUNCTUATE_SQL),
     "normalize_text": (texts.normalize_text, texts.NORMALIZE_TEXT_SQL),
     "gate_text": (texts.gate_text, texts.GATE_TEXT_SQL),

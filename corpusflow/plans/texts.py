@@ -176,3 +176,14 @@ ASSEMBLE_FRAGMENT_TEXTS_SQL = f"""
 SELECT id, replace(string_agg({_d.punctuate('text')}, ' ' ORDER BY file, line_no), chr(10), ' ') AS content
 FROM {_d.fragment_lines("starts_with(file, 'survey_reduce/')")} WHERE valid GROUP BY id
 """
+
+_DASHBOARDS = _d.resolved("console", ", arg_max(doc, COALESCE(rev_n, " + _d.NULL_REV_KEY + ")) AS doc")
+
+DASHBOARD_TABS_SQL = f"""
+WITH t AS (SELECT id, json_extract(doc, '$.design.tabs') AS tabs FROM {_DASHBOARDS} WHERE {_d.is_obj('doc')}),
+e AS (SELECT id, i AS tab, json_extract(tabs, '$[' || i || ']') AS tab_json
+      FROM t, range(CAST(CASE WHEN json_type(tabs) = 'ARRAY' THEN json_array_length(tabs) ELSE 0 END AS BIGINT)) AS g(i))
+SELECT id, CAST(tab AS INTEGER) AS tab, json_extract_string(tab_json, '$.name') AS name,
+       NULLIF(json_extract(tab_json, '$.design.items.blocks')::VARCHAR, 'null') AS blocks
+FROM e WHERE json_type(tab_json) = 'OBJECT' AND json_extract_string(tab_json, '$.type') = 'dashboard'
+"""

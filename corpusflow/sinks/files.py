@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 from corpusflow.functions.paths import is_safe_id
 
 
+CHANGE_ACTIONS = ("create", "update", "delete")
+ID_SET_SCHEMA = "id string"
+
+
 def write_change_sets(changes: DataFrame, path: str) -> None:
-    """One folder of JSON lines per action (``action=create`` ...)."""
-    changes.select("id", "action").write.mode("overwrite").partitionBy("action").json(path)
+    """One folder of JSON lines ``{"id": ...}`` per action, written even when
+    the set is empty, so every action loads with ``read_change_set``."""
+    for action in CHANGE_ACTIONS:
+        (changes.filter(F.col("action") == action).select("id")
+         .write.mode("overwrite").json(os.path.join(path, action)))
+
+
+def read_change_set(spark, path: str, action: str) -> DataFrame:
+    """Ids of one action written by ``write_change_sets`` (declared schema)."""
+    return spark.read.schema(ID_SET_SCHEMA).json(os.path.join(path, action))
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:

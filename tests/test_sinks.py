@@ -49,3 +49,11 @@ def test_versioned_commit_keeps_old_version_until_marker(spark, scratch_dir):
     # data written without a marker (a stopped run) is never read
     spark.createDataFrame([("z", 9)], "id string, rev int").write.parquet(os.path.join(root, "v999999-stopped"))
     assert sorted(tuple(r) for r in versioned.read_current(spark, root).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_change_sets_load_even_when_empty(spark, scratch_dir):
+    changes = spark.createDataFrame([("a", "create", 1), ("b", "create", 2)], "id string, action string, rev int")
+    path = os.path.join(scratch_dir, "changes")
+    sinks.write_change_sets(changes, path)
+    assert sorted(r.id for r in sinks.read_change_set(spark, path, "create").collect()) == ["a", "b"]
+    assert sinks.read_change_set(spark, path, "delete").count() == 0
