@@ -123,8 +123,9 @@ def full_rebuild_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     survey_texts = surveys.survey_texts(active).withColumn("collection", F.lit("survey"))
     console_texts = dashboards.dashboard_texts(dashboards.walked(
         keys.resolve_remote(snapshot(spark, tables_dir, "console"), "console"))).withColumn("collection", F.lit("console"))
-    files = fetch.latest_files(sources.with_file_keys(read_table(spark, tables_dir, "document_files")))
-    docs = (extract.extract_texts(files, keep_word_breaks=True).filter(F.col("status") == "ok")
+    files = sources.with_file_keys(read_table(spark, tables_dir, "document_files"))
+    extracted = extract.extract_texts(files, keep_word_breaks=True).select("id", "modificationTime", "status", "text")
+    docs = (fetch.latest_per_id(extracted, ["status", "text"]).filter(F.col("status") == "ok")
             .select("id", F.lit("document").alias("collection"), F.col("text").alias("content")))
     rebuilt = survey_texts.select("id", "collection", "content").unionByName(
         console_texts.select("id", "collection", "content")).unionByName(docs)

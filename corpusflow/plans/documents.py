@@ -82,11 +82,15 @@ def extraction_audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_document_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract, audit and gate the latest file of every id; write ``<id>.txt``
-    for ok texts and save the audit."""
-    latest = fetch.latest_files(_files(spark, tables_dir))
-    result = (extract.extract_texts(latest)
-              .select("id", "ext", "status", "reason",
-                      F.when(F.col("status") == "ok", F.col("text")).alias("content")))
+    for ok texts and save the audit.
+
+    Every file is decoded where it is read and only the small per-file results
+    are shuffled to pick the latest file of each id: file bytes never cross
+    the network."""
+    audited = extract.extract_texts(_files(spark, tables_dir)).select(
+        "id", "modificationTime", "ext", "status", "reason",
+        F.when(F.col("status") == "ok", F.col("text")).alias("content"))
+    result = fetch.latest_per_id(audited, ["ext", "status", "reason", "content"])
     run = new_run_dir(spark, "document_texts")
     result.write.parquet(os.path.join(run, "audit"))
     written = spark.read.parquet(os.path.join(run, "audit"))

@@ -110,3 +110,21 @@ def test_text_is_normalized_and_cut(spark):
     assert row.text == ("é" * 250)
     row = extract.extract_texts(df, keep_word_breaks=True).select(F.length("text").alias("n")).first()
     assert row.n == 301
+
+
+def test_latest_file_of_an_id_wins(spark):
+    from corpusflow.operators import fetch
+
+    old = office_files.docx(["ancien " * 40])
+    new = office_files.docx(["nouveau " * 40])
+    rows = [("file:/d/a.docx", datetime.datetime(2024, 1, 1), len(old), bytearray(old)),
+            ("file:/d/a.DOCX", datetime.datetime(2025, 1, 1), len(new), bytearray(new)),
+            ("file:/d/a.docx", datetime.datetime(2024, 1, 1), len(old), bytearray(old))]
+    files = with_file_keys(spark.createDataFrame(rows, SCHEMA))
+    audited = extract.extract_texts(files).select("id", "modificationTime", "status", "text")
+    latest = fetch.latest_per_id(audited, ["status", "text"]).collect()
+    assert len(latest) == 1 and latest[0].text.startswith("nouveau")
+    chosen = fetch.latest_files(files).collect()
+    assert len(chosen) == 1 and bytes(chosen[0].content) == new
+    dup = fetch.latest_files(with_file_keys(spark.createDataFrame([rows[0], rows[2]], SCHEMA))).collect()
+    assert len(dup) == 1
