@@ -61,20 +61,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+def local_path(uri: str) -> str | None:
+    """The POSIX path of a ``file:`` URI or plain path; None for other schemes
+    (``hdfs://``, ``s3a://`` ...)."""
+    if uri.startswith("file:"):
+        path = uri[len("file:"):]
+        return "/" + path.lstrip("/") if path.startswith("//") else path
+    return None if "://" in uri else uri
 
 
 def store_root(spark: SparkSession) -> str:
-    """Root folder of stores and exports: the store setting, else the checkpoint folder."""
-    root = spark.conf.get(STORE_SETTING, None)
-    if not root:
-        root = os.path.join(_local_path(checkpoint_dir(spark)), "corpusflow-store")
-    return _local_path(root)
+    """Root folder of stores and exports: the store setting, else the
+    checkpoint folder.  Kept as given (a URI such as ``file:/...`` or
+    ``hdfs://...``) so Spark writes where the setting says."""
+    return spark.conf.get(STORE_SETTING, None) or os.path.join(checkpoint_dir(spark), "corpusflow-store")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; nothing in it exists before."""
+    """A fresh folder for one run of ``job``; nothing in it exists before.
+
+    Spark's writers create the folder on any file system; on a POSIX mount it
+    is made here so per-item file writers can use it too."""
     path = os.path.join(store_root(spark), job, uuid.uuid4().hex)
-    os.makedirs(path, exist_ok=False)
+    posix = local_path(path)
+    if posix is not None:
+        os.makedirs(posix, exist_ok=False)
     return path

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.paths import is_safe_id
+from corpusflow.session import local_path
 
 
 CHANGE_ACTIONS = ("create", "update", "delete")
@@ -64,12 +65,20 @@ def _write_partition(root: str, binary: bool):
     return write
 
 
+def _posix(path: str) -> str:
+    posix = local_path(path)
+    if posix is None:
+        raise ValueError(f"per-item files need a folder mounted on every executor, not {path}")
+    return posix
+
+
 def write_per_key(df: DataFrame, root: str, name_col: str, data_col: str, binary: bool = False) -> DataFrame:
     """Write one file per row at ``root/<name>``; returns receipts ``name, bytes``.
 
     Runs on the executors (``mapInArrow``), so nothing passes through the
     driver; files of other names are left alone.  The folder must be shared by
     all executors.  Call ``.count()`` or save the receipts to run it."""
+    root = _posix(root)
     os.makedirs(root, exist_ok=True)
     rows = df.select(F.col(name_col).alias("name"), F.col(data_col).alias("data"))
     return rows.mapInArrow(_write_partition(root, binary), WRITE_RECEIPT)
@@ -86,16 +95,18 @@ def write_single_ndjson(lines: DataFrame, target: str, order_by: list[str], colu
 
     A folder at ``target`` is refused.  The sort is global; the final
     single-partition step only concatenates sorted partitions."""
-    if os.path.isdir(target):
+    posix_target = _posix(target)
+    if os.path.isdir(posix_target):
         raise IsADirectoryError(f"refusing to replace folder {target}")
     staging = f"{target}.{uuid.uuid4().hex}.staging"
     (lines.orderBy(*order_by).select(column).coalesce(1)
      .write.mode("errorifexists").text(staging))
-    parts = [p for p in os.listdir(staging) if p.startswith("part-")]
+    posix_staging = _posix(staging)
+    parts = [p for p in os.listdir(posix_staging) if p.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file, found {len(parts)}")
-    os.replace(os.path.join(staging, parts[0]), target)
-    shutil.rmtree(staging)  # the staging folder was created above, in this call
+    os.replace(os.path.join(posix_staging, parts[0]), posix_target)
+    shutil.rmtree(posix_staging)  # the staging folder was created above, in this call
     return target
 
 
