@@ -65,11 +65,11 @@ def survey_base_language(doc: dict) -> str:
 
 def survey_walkable(doc) -> bool:
     """A survey can be walked when it is an object whose design.name, if
-    present and not null, is an object."""
+    present (even as null), is an object."""
     if not isinstance(doc, dict):
         return False
     design = doc.get("design")
-    if isinstance(design, dict) and design.get("name") is not None:
+    if isinstance(design, dict) and "name" in design:
         return isinstance(design["name"], dict)
     return True
 

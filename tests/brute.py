@@ -25,7 +25,7 @@ def load(text):
 def survey_strings(doc):
     design = doc.get("design")
     name = design.get("name") if isinstance(design, dict) else None
-    if name is not None and not isinstance(name, dict):
+    if isinstance(design, dict) and "name" in design and not isinstance(name, dict):
         return None
     base = name.get("_base") if isinstance(name, dict) else None
     base = base if isinstance(base, str) else "fr"

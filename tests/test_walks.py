@@ -60,10 +60,11 @@ def test_survey_disabled_values(spark):
 
 def test_survey_unwalkable_docs(spark):
     rows = [("a", '{"design": {"name": "bare"}}'), ("b", "[1]"), ("c", '{"x": '), ("d", None),
-            ("e", '{"design": {"name": null}, "q": {"fr": "ok"}}')]
+            ("e", '{"design": {"name": null}, "q": {"fr": "no"}}'),
+            ("f", '{"design": "plain", "q": {"fr": "ok"}}')]
     df = spark.createDataFrame(rows, "id string, doc string")
     got = {r.id: r.content for r in surveys.survey_texts(df).collect()}
-    assert got == {"e": "ok."}
+    assert got == {"f": "ok."}
 
 
 def test_dashboard_example(spark):
