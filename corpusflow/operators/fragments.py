@@ -77,8 +77,13 @@ def reduce_fragment_dumps(lines: DataFrame) -> DataFrame:
     share of the lines is split across tasks instead of landing on one."""
     parsed = parse_fragment_lines(lines.filter(
         F.col("file").startswith("survey_map/") | F.col("file").startswith("console_map/")))
-    return (parsed.filter("valid").select("dialect", "id", "idx", "text")
-            .orderBy("id", "idx"))
+    return order_fragments(parsed.filter("valid").select("dialect", "id", "idx", "text"))
+
+
+def order_fragments(fragments: DataFrame) -> DataFrame:
+    """Fragments ordered by id (byte order) then index as a number, duplicates
+    kept.  Range partitioning on both keys spreads a hot id over tasks."""
+    return fragments.orderBy("id", "idx")
 
 
 def merged_fragments(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.jsontext import is_json_object
 from corpusflow.functions.revisions import order_key
 from corpusflow.operators import catalog, changes, corpus, dashboards, extract, fetch, keys, surveys
-from corpusflow.operators.index import FileDropTransport, post_records
+from corpusflow.operators.index import FileDropTransport, publish_records
 from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
@@ -101,7 +101,7 @@ def publish_survey_index(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select("id", "r.*"))
     records = corpus.build_index_records(latest).select("id", "payload")
     run = new_run_dir(spark, "index")
-    receipts = post_records(records, FileDropTransport(os.path.join(run, "outbox")))
+    receipts = publish_records(records, FileDropTransport(os.path.join(run, "outbox")))
     receipts.write.parquet(os.path.join(run, "receipts"))
     return spark.read.parquet(os.path.join(run, "receipts"))
 

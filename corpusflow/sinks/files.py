@@ -84,6 +84,21 @@ def write_per_key(df: DataFrame, root: str, name_col: str, data_col: str, binary
     return rows.mapInArrow(_write_partition(root, binary), WRITE_RECEIPT)
 
 
+def write_text_per_key(df: DataFrame, root: str, id_col: str = "id", text_col: str = "content") -> DataFrame:
+    """``root/<id>.txt`` holding exactly each row's text, for rows whose id can
+    name a file; returns receipts.  Other ids' files are left alone."""
+    safe, _ = safe_rows(df, id_col)
+    return write_per_key(safe.withColumn("_name", F.concat(F.col(id_col), F.lit(".txt"))), root, "_name", text_col)
+
+
+def write_binary_per_key(df: DataFrame, root: str, id_col: str = "id", ext_col: str = "extension",
+                         content_col: str = "content") -> DataFrame:
+    """``root/<id>.<ext>`` holding each row's bytes, overwriting; returns receipts."""
+    safe, _ = safe_rows(df, id_col)
+    named = safe.withColumn("_name", F.concat(F.col(id_col), F.lit("."), F.col(ext_col)))
+    return write_per_key(named, root, "_name", content_col, binary=True)
+
+
 def safe_rows(df: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
     """(rows whose id can name a file, rejected rows)."""
     ok = is_safe_id(F.col(id_col))

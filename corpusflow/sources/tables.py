@@ -10,6 +10,13 @@ SNAPSHOTS = {"survey": "survey_snapshot", "console": "console_snapshot", "docume
 LEDGERS = {"survey": "survey_ledger", "console": "console_ledger", "document": "document_ledger"}
 
 
+def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """A snapshot, ledger or view: a catalog table by name, or Parquet at a path."""
+    if "/" in name_or_path or "://" in name_or_path:
+        return spark.read.parquet(name_or_path)
+    return spark.table(name_or_path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))

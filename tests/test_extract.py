@@ -128,3 +128,20 @@ def test_latest_file_of_an_id_wins(spark):
     assert len(chosen) == 1 and bytes(chosen[0].content) == new
     dup = fetch.latest_files(with_file_keys(spark.createDataFrame([rows[0], rows[2]], SCHEMA))).collect()
     assert len(dup) == 1
+
+
+def fake_pdf_decoder(data: bytes) -> str:
+    """Stands in for a PDF text extractor: the test's 'PDF' files are plain text."""
+    if not data.startswith(b"%TXT"):
+        raise ValueError("not a test document")
+    return data[4:].decode("utf-8")
+
+
+def test_caller_supplied_decoder(spark):
+    long_text = "mot " * 80
+    items = [("a.pdf", b"%TXT" + long_text.encode()), ("b.pdf", b"%PDF-1.4 binary"), ("c.png", b"\x89PNG")]
+    using = extract.decoders({"pdf": fake_pdf_decoder})
+    got = {r.id: (r.status, r.reason, r.text) for r in extract.extract_texts(files_df(spark, items), using=using).collect()}
+    assert got["a"] == ("ok", "", long_text.strip())
+    assert got["b"][0] == "error"
+    assert got["c"][:2] == ("skip", "decoder_unavailable")

@@ -57,3 +57,20 @@ def test_change_sets_load_even_when_empty(spark, scratch_dir):
     sinks.write_change_sets(changes, path)
     assert sorted(r.id for r in sinks.read_change_set(spark, path, "create").collect()) == ["a", "b"]
     assert sinks.read_change_set(spark, path, "delete").count() == 0
+
+
+def test_text_and_binary_per_key(spark, scratch_dir):
+    texts = spark.createDataFrame([("a", "un"), ("x/y", "no")], "id string, content string")
+    receipts = sinks.write_text_per_key(texts, os.path.join(scratch_dir, "t")).collect()
+    assert [r.name for r in receipts] == ["a.txt"]
+    files = spark.createDataFrame([("a", "pdf", bytearray(b"%PDF"))], "id string, extension string, content binary")
+    sinks.write_binary_per_key(files, os.path.join(scratch_dir, "b")).collect()
+    with open(os.path.join(scratch_dir, "b", "a.pdf"), "rb") as fh:
+        assert fh.read() == b"%PDF"
+
+
+def test_replace_ledger_keeps_highest_revision(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "ledger")
+    rows = spark.createDataFrame([("a", 1), ("a", 3), ("b", None)], "id string, rev int")
+    versioned.replace_ledger(rows, root)
+    assert sorted(tuple(r) for r in versioned.read_current(spark, root).collect()) == [("a", 3), ("b", None)]
