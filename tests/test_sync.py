@@ -26,14 +26,20 @@ def run(spark, tables, collection, store):
                                     read_table(spark, tables, "document_files"), store)
 
 
-@pytest.mark.parametrize("collection", ["survey", "console"])
+def failed_ids(rows, collection):
+    if collection == "document":
+        return sorted(r.id for r in rows if r.status == "error")
+    return sorted(r.id for r in rows if r.outcome == "failed")
+
+
+@pytest.mark.parametrize("collection", ["survey", "console", "document"])
 def test_second_run_returns_only_failed(spark, data_root, scratch_dir, collection):
     tables = os.path.join(data_root, "sf0.01")
     first = run(spark, tables, collection, scratch_dir).collect()
-    failed = sorted(r.id for r in first if r.outcome == "failed")
+    assert len({r.id for r in first}) == len(first)  # actions are disjoint: one row per id
     second = run(spark, tables, collection, scratch_dir).collect()
-    assert sorted(r.id for r in second) == failed
-    assert all(r.outcome == "failed" for r in second)
+    assert sorted(r.id for r in second) == failed_ids(first, collection)
+    assert failed_ids(second, collection) == failed_ids(first, collection)
 
 
 @pytest.mark.parametrize("collection", ["survey", "console", "document"])
