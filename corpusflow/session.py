@@ -13,16 +13,18 @@ from pyspark.sql import SparkSession
 STORE_SETTING = "spark.corpusflow.store"
 
 
-def build_session(master: str = "local[*]", app_name: str = "corpusflow",
+def build_session(master: str | None = "local[*]", app_name: str = "corpusflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffles at run time
     and splits skewed join partitions.  Arrow batches are bounded in rows and
-    bytes because a single row may carry a 25 MiB file.
+    bytes because a single row may carry a 25 MiB file.  ``master=None``
+    keeps the master given by ``spark-submit``.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

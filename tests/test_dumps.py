@@ -13,6 +13,7 @@ LINES = "file string, line_no long, value string"
 
 
 def test_split_outside_strings():
+    # Truncated and quote-escaped objects below are made up for the test.
     line = '{"a":"x}{y"} \t{"b":1}{"c":{"d":2}}  {"e":'
     assert split_concatenated(line) == ['{"a":"x}{y"}', '{"b":1}', '{"c":{"d":2}}', '{"e":']
     assert split_concatenated("   ") == []
@@ -20,6 +21,7 @@ def test_split_outside_strings():
 
 
 def test_repair_keeps_fields_absent_from_first_object(spark):
+    # A dump with a truncated last object, made up for the test.
     lines = spark.createDataFrame([("f", 0, '{"a":1}{"a":2,"b":3}'), ("f", 1, '{"a":"x","n":null} {"a":'),
                                    ("f", 2, "   ")], LINES)
     pieces = dumps.scan_concatenated_json(lines)

@@ -69,6 +69,7 @@ def test_xml_leading_text(spark):
 
 
 def test_audit_rules(spark):
+    # Broken archives and empty files below are made up for the test.
     long_text = " ".join(["mot"] * 100)
     items = [
         ("ok.docx", office_files.docx([long_text])),

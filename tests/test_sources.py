@@ -12,6 +12,7 @@ def write(path, text):
 
 
 def test_id_list_drops_bad_lines(spark, scratch_dir):
+    # Malformed lines below are made up for the test.
     folder = os.path.join(scratch_dir, "ids")
     os.makedirs(folder)
     write(os.path.join(folder, "part-0.json"), '{"id":"a"}\n\nnot json\n{"id":null}\n{"other":1}\n{"id":"b"}\n')

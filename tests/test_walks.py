@@ -59,6 +59,7 @@ def test_survey_disabled_values(spark):
 
 
 def test_survey_unwalkable_docs(spark):
+    # Truncated and malformed documents below are made up for the test.
     rows = [("a", '{"design": {"name": "bare"}}'), ("b", "[1]"), ("c", '{"x": '), ("d", None),
             ("e", '{"design": {"name": null}, "q": {"fr": "no"}}'),
             ("f", '{"design": "plain", "q": {"fr": "ok"}}')]
