@@ -266,3 +266,9 @@ INDEX_DELETE_FEED_SQL = f"""
 SELECT ch.id FROM {_d.change_set('survey')} ch
 WHERE ch.action = 'delete' AND EXISTS (SELECT 1 FROM index_view v WHERE v.id = ch.id)
 """
+
+RESOLVE_SNAPSHOT_DUPLICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS collection, id, rev, n_rows, doc FROM "
+    f"{_d.resolved(c, ', count(*) AS n_rows, arg_max(doc, COALESCE(rev_n, ' + _d.NULL_REV_KEY + ')) AS doc')} "
+    f"WHERE id <> ''"
+    for c in ("survey", "console", "document"))

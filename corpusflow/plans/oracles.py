@@ -1,7 +1,9 @@
 """Jobs paired with the DuckDB SQL that restates their result.
 
 Only jobs whose result SQL can state exactly are listed; the rest are tested
-against brute-force Python, round trips or laws.
+against brute-force Python, round trips or laws.  Where a job keeps an
+arbitrary one of several rows with the same highest revision, the SQL does
+too; ``revision_conflicts`` reports whether such ties differ in the tables.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ ORACLES = {
     "select_changed_payloads": (changes.select_changed_payloads, changes.SELECT_CHANGED_PAYLOADS_SQL),
     "build_download_manifest": (changes.build_download_manifest, changes.BUILD_DOWNLOAD_MANIFEST_SQL),
     "index_delete_feed": (changes.index_delete_feed, changes.INDEX_DELETE_FEED_SQL),
+    "resolve_snapshot_duplicates": (changes.resolve_snapshot_duplicates, changes.RESOLVE_SNAPSHOT_DUPLICATES_SQL),
     "base_language": (texts.base_language, texts.BASE_LANGUAGE_SQL),
     "dashboard_tabs": (texts.dashboard_tabs, texts.DASHBOARD_TABS_SQL),
     "punctuate": (texts.punctuate, texts.PUNCTUATE_SQL),
@@ -51,6 +54,7 @@ ORACLES = {
     "orphan_texts": (reports.orphan_texts, reports.ORPHAN_TEXTS_SQL),
     "corpus_health_report": (reports.corpus_health_report, reports.CORPUS_HEALTH_REPORT_SQL),
     "fetch_latency_report": (reports.fetch_latency_report, reports.FETCH_LATENCY_REPORT_SQL),
+    "revision_conflicts": (reports.revision_conflicts, reports.REVISION_CONFLICTS_SQL),
 }
 
 ORACLE_SQL = {name: sql for name, (_, sql) in ORACLES.items()}

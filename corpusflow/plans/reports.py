@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import MAX_CHARS, MIN_CHARS, normalize_text, strip_ws
+from corpusflow.functions.revisions import order_key
+from corpusflow.operators import keys
 from corpusflow.plans import duck as _d
 from corpusflow.sources.tables import LEDGERS, SNAPSHOTS, read_table
 
@@ -54,6 +56,29 @@ def fetch_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.round(F.avg("latency_ms"), 3).alias("avg_ms")))
 
 
+def revision_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose highest revision is shared by rows holding different payloads:
+    the snapshot is ambiguous there and a sync keeps one of them arbitrarily.
+
+    Per collection and trimmed non-empty id: ``rev`` (highest, NULL lowest),
+    ``rows`` at that revision and ``payloads`` (distinct docs there, NULL
+    counted as one)."""
+    parts = []
+    for collection, table in SNAPSHOTS.items():
+        snap = read_table(spark, tables_dir, table)
+        rows = (snap.select(F.lit(collection).alias("collection"), strip_ws("id").alias("id"),
+                            keys.remote_revision(snap, collection).alias("rev"), "doc")
+                .filter(F.col("id") != ""))
+        per_rev = rows.groupBy("collection", "id", "rev").agg(
+            F.count(F.lit(1)).alias("rows"),
+            (F.countDistinct("doc") + F.max(F.col("doc").isNull().cast("int"))).alias("payloads"))
+        best = per_rev.groupBy("collection", "id").agg(
+            F.max_by(F.struct("rev", "rows", "payloads"), order_key(F.col("rev"))).alias("b"))
+        parts.append(best.select("collection", "id", "b.rev", "b.rows", "b.payloads")
+                     .filter(F.col("payloads") > 1))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # --- DuckDB restatements of the results, used by the tests ----------------
 
 ORPHAN_TEXTS_SQL = "SELECT c.collection, c.id, length(c.content) AS chars FROM corpus_texts c WHERE NOT EXISTS (" + \
@@ -77,3 +102,12 @@ SELECT COALESCE(CAST(status AS VARCHAR), 'network_error') AS outcome, count(*) A
 FROM (SELECT DISTINCT file_id, attempt, status, latency_ms FROM fetch_responses)
 GROUP BY 1
 """
+
+REVISION_CONFLICTS_SQL = " UNION ALL ".join(f"""
+SELECT collection, id, rev, rows, payloads FROM (
+  SELECT collection, id, rev, count(*) AS rows,
+         count(DISTINCT doc) + max(CASE WHEN doc IS NULL THEN 1 ELSE 0 END) AS payloads,
+         row_number() OVER (PARTITION BY collection, id ORDER BY rev DESC NULLS LAST) AS pick
+  FROM (SELECT '{k}' AS collection, {_d.strip('id')} AS id, {_d.remote_rev(k)} AS rev, doc FROM {SNAPSHOTS[k]})
+  WHERE id <> '' GROUP BY collection, id, rev)
+WHERE pick = 1 AND payloads > 1""" for k in SNAPSHOTS)

@@ -98,3 +98,21 @@ def test_resolve_remote_keeps_highest_revision(spark):
     df = spark.createDataFrame(rows, "id string, rev string, doc string")
     got = {r.id: (r.rev, r.doc, r.n_rows) for r in keys.resolve_remote(df, "survey").collect()}
     assert got == {"a": (5, "y", 3), "b": (None, "w", 1), "c": (1, "r", 2)}
+
+
+def test_failure_in_one_collection_leaves_the_others(spark, data_root, scratch_dir, monkeypatch):
+    tables = os.path.join(data_root, "sf0.001")
+    roots = []
+    real_store = sync._store
+    monkeypatch.setattr(sync, "_store", lambda s: roots.append(real_store(s)) or roots[-1])
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("dashboard source unavailable")
+
+    monkeypatch.setattr(sync, "sync_dashboards_with", broken)
+    with pytest.raises(sync.CollectionSyncError):
+        sync.sync_all_collections(spark, tables)
+    root = roots[0]
+    assert versioned.read_current(spark, sync.SyncStore(root, "survey").ledger_root) is not None
+    assert versioned.read_current(spark, sync.SyncStore(root, "document").ledger_root) is not None
+    assert versioned.read_current(spark, sync.SyncStore(root, "console").ledger_root) is None
