@@ -175,8 +175,10 @@ WHERE id IS NOT NULL AND extension IS NOT NULL AND extension <> ''
   AND extension NOT IN ('zip', 'qgz', 'gsheet', 'gslides', 'xls', 'xlsx', 'xlsm', 'jpg', 'jpeg', 'png', 'rar')
 """
 
-FETCH_DOCUMENTS_SQL = f"""
-WITH ids AS (SELECT id, min(extension) AS extension FROM ({FILTER_DOWNLOADABLE_SQL}) GROUP BY id),
+def _fetch_sql(ids_sql: str) -> str:
+    """Scripted download outcome of every ``id, extension`` row of ``ids_sql``."""
+    return f"""
+WITH ids AS ({ids_sql}),
 answers AS (SELECT DISTINCT file_id, attempt, status FROM fetch_responses),
 tried AS (
   SELECT ids.id, a.attempt, r.status,
@@ -199,4 +201,22 @@ SELECT ids.id, ids.extension,
 FROM ids JOIN outcome o ON o.id = ids.id LEFT JOIN files f ON f.id = ids.id
 """
 
+
+FETCH_DOCUMENTS_SQL = _fetch_sql(f"SELECT id, min(extension) AS extension FROM ({FILTER_DOWNLOADABLE_SQL}) GROUP BY id")
+
 COUNT_FETCH_OUTCOMES_SQL = f"SELECT status, count(*) AS n FROM ({FETCH_DOCUMENTS_SQL}) GROUP BY status"
+
+_MANIFEST = f"""
+SELECT id, extension FROM (
+  SELECT r.id, lower({_d.strip(_d.field('r.doc', 'extension'))}) AS extension
+  FROM {_d.resolved('document', ', arg_max(doc, COALESCE(rev_n, ' + _d.NULL_REV_KEY + ')) AS doc')} r
+  JOIN {_d.change_set('document')} ch ON ch.id = r.id WHERE ch.action IN ('create', 'update'))
+WHERE extension IS NOT NULL AND extension <> ''
+  AND extension NOT IN ('zip', 'qgz', 'gsheet', 'gslides', 'xls', 'xlsx', 'xlsm', 'jpg', 'jpeg', 'png', 'rar')
+"""
+
+DOWNLOAD_DOCUMENTS_SQL = f"""
+SELECT id, extension, status, attempts, last_status,
+       CASE WHEN status = 'ok' THEN CAST(octet_length(content) AS BIGINT) END AS length
+FROM ({_fetch_sql(_MANIFEST)})
+"""

@@ -46,6 +46,7 @@ ORACLES = {
     "filter_downloadable": (documents.filter_downloadable, documents.FILTER_DOWNLOADABLE_SQL),
     "fetch_documents": (documents.fetch_documents, documents.FETCH_DOCUMENTS_SQL),
     "count_fetch_outcomes": (documents.count_fetch_outcomes, documents.COUNT_FETCH_OUTCOMES_SQL),
+    "download_documents": (documents.download_documents, documents.DOWNLOAD_DOCUMENTS_SQL),
     "parse_json_list": (corpus.parse_json_list, corpus.PARSE_JSON_LIST_SQL),
     "export_catalog_json": (corpus.export_catalog_json, corpus.EXPORT_CATALOG_JSON_SQL),
     "export_corpus_files": (corpus.export_corpus_files, corpus.EXPORT_CORPUS_FILES_SQL),
