@@ -41,3 +41,16 @@ def test_json_document_layouts(spark, scratch_dir):
     assert ids("array.json", "auto") == ["7", "unknown", "x1"]
     assert ids("object.json", "auto") == ["x1"]
     assert ids("lines.jsonl", "auto") == ["7", "unknown", "x1"]
+
+
+def test_binary_folder_with_size_cap(spark, scratch_dir):
+    from corpusflow.sources.files import read_binary_folder, with_file_keys
+
+    folder = os.path.join(scratch_dir, "downloads")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "abc.PDF"), "wb") as fh:
+        fh.write(b"x" * 10)
+    with open(os.path.join(folder, "big.csv"), "wb") as fh:
+        fh.write(b"y" * 11)
+    files = with_file_keys(read_binary_folder(spark, folder, max_bytes=10))
+    assert [(r.id, r.ext, r.length) for r in files.collect()] == [("abc", "pdf", 10)]
