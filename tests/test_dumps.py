@@ -4,6 +4,8 @@ import json
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from corpusflow.functions.jsonsplit import split_concatenated
 from corpusflow.operators import dumps
@@ -45,3 +47,16 @@ def test_single_ndjson_file(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "folder"))
     with pytest.raises(IsADirectoryError):
         sinks.write_single_ndjson(df, os.path.join(scratch_dir, "folder"), ["file"])
+
+
+JSON_TEXT = st.text(alphabet=st.sampled_from(list('ab}{"\\ \t:,[]é')), max_size=12)
+JSON_OBJECT = st.dictionaries(st.text(alphabet="kxy", min_size=1, max_size=3),
+                              st.one_of(JSON_TEXT, st.integers(), st.lists(JSON_TEXT, max_size=3)), max_size=4)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(JSON_OBJECT, min_size=1, max_size=6), st.lists(st.sampled_from(["", " ", "\t", "  "]), min_size=6,
+                                                                max_size=6))
+def test_split_round_trip(objects, gaps):
+    line = "".join(json.dumps(o, ensure_ascii=False) + gaps[i] for i, o in enumerate(objects))
+    assert [json.loads(p) for p in split_concatenated(line)] == objects
