@@ -143,3 +143,41 @@ FROM (SELECT *, {dialect} AS dialect,
   COALESCE(CASE {dialect} WHEN 'survey' THEN {survey_ok} WHEN 'console' THEN {console_ok}
            WHEN 'merged' THEN {merged_ok} END, false) AS valid
   FROM fragment_lines WHERE {where}))"""
+
+
+def survey_walk() -> str:
+    """Ordered base-language strings of every resolved survey, as rows
+    ``sid, sortkey, text``: a recursive descent over ``json_tree`` nodes that
+    skips disabled objects and excluded key paths, ranking ``name`` then
+    ``text`` before other keys."""
+    surveys = resolved("survey", ", arg_max(doc, COALESCE(rev_n, " + NULL_REV_KEY + ")) AS doc")
+    walkable = (f"{is_obj('doc')} AND COALESCE((CASE WHEN {is_obj('doc')} THEN "
+                f"json_type(doc, '$.design.name') END) IN ('OBJECT'), true)")
+    falsy = ("(d.type = 'NULL' OR (d.type = 'BOOLEAN' AND d.atom = 'false') OR d.atom = '\"\"' "
+             "OR (d.type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND TRY_CAST(d.atom AS DOUBLE) = 0) "
+             "OR (d.type IN ('ARRAY', 'OBJECT') AND d.value IN ('[]', '{}')))")
+    excluded = "('.design.description', '.design.calculations', '.design.localizedStrings', '.dashboard')"
+    return f"""
+s AS (SELECT id AS sid, doc, {base_language('doc')} AS base FROM {surveys} WHERE {walkable}),
+n AS (SELECT s.sid, s.base, t.id AS nid, t.parent, t.key, t.type, t.atom,
+             CASE WHEN t.key = 'disabled' THEN t.value END AS value
+      FROM s, json_tree(s.doc) t),
+off AS (SELECT d.sid, d.parent AS nid FROM n d JOIN n p ON p.sid = d.sid AND p.nid = d.parent
+        WHERE d.key = 'disabled' AND p.type = 'OBJECT' AND NOT {falsy}),
+walk AS (
+  SELECT r.sid, r.base, r.nid, r.type, '' AS kpath, []::BIGINT[] AS sortkey, NULL::VARCHAR AS key,
+         NULL::VARCHAR AS atom, NULL::VARCHAR AS ptype
+  FROM n r WHERE r.parent IS NULL AND NOT EXISTS (SELECT 1 FROM off o WHERE o.sid = r.sid AND o.nid = r.nid)
+  UNION ALL
+  SELECT c.sid, c.base, c.nid, c.type,
+         CASE WHEN w.type = 'OBJECT' THEN w.kpath || '.' || c.key ELSE w.kpath END,
+         list_append(w.sortkey, CASE WHEN w.type = 'OBJECT' AND c.key = 'name' THEN -2
+                                     WHEN w.type = 'OBJECT' AND c.key = 'text' THEN -1 ELSE c.nid END),
+         c.key, c.atom, w.type
+  FROM walk w JOIN n c ON c.sid = w.sid AND c.parent = w.nid
+  WHERE w.type IN ('OBJECT', 'ARRAY')
+    AND NOT (w.type = 'OBJECT' AND (w.kpath || '.' || c.key) IN {excluded})
+    AND NOT (c.type = 'OBJECT' AND EXISTS (SELECT 1 FROM off o WHERE o.sid = c.sid AND o.nid = c.nid))),
+fragments AS (
+  SELECT sid, sortkey, json_extract_string(atom, '$') AS text FROM walk
+  WHERE ptype = 'OBJECT' AND key = base AND type = 'VARCHAR')"""

@@ -34,6 +34,9 @@ ORACLES = {
     "resolve_snapshot_duplicates": (changes.resolve_snapshot_duplicates, changes.RESOLVE_SNAPSHOT_DUPLICATES_SQL),
     "base_language": (texts.base_language, texts.BASE_LANGUAGE_SQL),
     "dashboard_tabs": (texts.dashboard_tabs, texts.DASHBOARD_TABS_SQL),
+    "survey_fragments": (texts.survey_fragments, texts.SURVEY_FRAGMENTS_SQL),
+    "survey_texts": (texts.survey_texts, texts.SURVEY_TEXTS_SQL),
+    "survey_changes_with_text": (texts.survey_changes_with_text, texts.SURVEY_CHANGES_WITH_TEXT_SQL),
     "punctuate": (texts.punctuate, texts.PUNCTUATE_SQL),
     "normalize_text": (texts.normalize_text, texts.NORMALIZE_TEXT_SQL),
     "gate_text": (texts.gate_text, texts.GATE_TEXT_SQL),
@@ -52,6 +55,7 @@ ORACLES = {
     "export_corpus_files": (corpus.export_corpus_files, corpus.EXPORT_CORPUS_FILES_SQL),
     "remove_deleted_texts": (corpus.remove_deleted_texts, corpus.REMOVE_DELETED_TEXTS_SQL),
     "attach_content": (corpus.attach_content, corpus.ATTACH_CONTENT_SQL),
+    "upsert_corpus": (corpus.upsert_corpus, corpus.UPSERT_CORPUS_SQL),
     "orphan_texts": (reports.orphan_texts, reports.ORPHAN_TEXTS_SQL),
     "corpus_health_report": (reports.corpus_health_report, reports.CORPUS_HEALTH_REPORT_SQL),
     "fetch_latency_report": (reports.fetch_latency_report, reports.FETCH_LATENCY_REPORT_SQL),

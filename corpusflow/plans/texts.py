@@ -187,3 +187,22 @@ SELECT id, CAST(tab AS INTEGER) AS tab, json_extract_string(tab_json, '$.name')
        NULLIF(json_extract(tab_json, '$.design.items.blocks')::VARCHAR, 'null') AS blocks
 FROM e WHERE json_type(tab_json) = 'OBJECT' AND json_extract_string(tab_json, '$.type') = 'dashboard'
 """
+
+SURVEY_FRAGMENTS_SQL = f"""
+WITH RECURSIVE {_d.survey_walk()}
+SELECT sid AS id, CAST(row_number() OVER (PARTITION BY sid ORDER BY sortkey) - 1 AS INTEGER) AS idx, text
+FROM fragments
+"""
+
+_SURVEY_TEXTS = f"""
+SELECT id, replace(string_agg(p, ' ' ORDER BY sortkey), chr(10), ' ') AS content
+FROM (SELECT sid AS id, sortkey, {_d.punctuate('text')} AS p FROM fragments) WHERE p <> '' GROUP BY id
+"""
+
+SURVEY_TEXTS_SQL = f"WITH RECURSIVE {_d.survey_walk()} {_SURVEY_TEXTS}"
+
+SURVEY_CHANGES_WITH_TEXT_SQL = f"""
+WITH RECURSIVE {_d.survey_walk()}, texts AS ({_SURVEY_TEXTS})
+SELECT ch.id, ch.action, ch.rev, t.content FROM {_d.change_set('survey')} ch LEFT JOIN texts t ON t.id = ch.id
+WHERE ch.action IN ('create', 'update')
+"""
