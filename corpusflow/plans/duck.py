@@ -181,3 +181,104 @@ walk AS (
 fragments AS (
   SELECT sid, sortkey, json_extract_string(atom, '$') AS text FROM walk
   WHERE ptype = 'OBJECT' AND key = base AND type = 'VARCHAR')"""
+
+
+BIG = 2147483647
+
+
+def dashboard_walk() -> str:
+    """CTEs describing every resolved dashboard: ``tabs`` (did, tab, nid,
+    name, name_str), ``blk`` (did, tab, nid, pos, depth, wtype), ``texts``
+    (did, tab, bkey, pos, skey, text) with bkey/skey giving children-first
+    order, ``legends`` (did, tab, bkey, skey, legend) and ``visuals`` (did,
+    tab, pos, visual) in parent-first order."""
+    boards = resolved("console", ", arg_max(doc, COALESCE(rev_n, " + NULL_REV_KEY + ")) AS doc")
+    s = "json_extract_string({0}.atom, '$')"
+    return f"""
+d AS (SELECT id AS did, doc FROM {boards} WHERE {is_obj('doc')}),
+n AS (SELECT d.did, t.id AS nid, t.parent, t.key, t.type, t.atom, t.fullkey FROM d, json_tree(d.doc) t),
+tabs AS (
+  SELECT t.did, CAST(regexp_extract(t.fullkey, '\\[([0-9]+)\\]$', 1) AS INTEGER) AS tab, t.nid,
+         (SELECT CASE WHEN c.type = 'VARCHAR' THEN {s.format('c')} END FROM n c
+          WHERE c.did = t.did AND c.parent = t.nid AND c.key = 'name' LIMIT 1) AS name
+  FROM n t
+  WHERE regexp_matches(t.fullkey, '^\\$\\.design\\.tabs\\[[0-9]+\\]$') AND t.type = 'OBJECT'
+    AND EXISTS (SELECT 1 FROM n c WHERE c.did = t.did AND c.parent = t.nid AND c.key = 'type'
+                AND c.atom = '"dashboard"')),
+child AS (SELECT p.did, p.nid AS parent_nid, c.nid, c.key, c.type, c.atom FROM n p JOIN n c
+          ON c.did = p.did AND c.parent = p.nid),
+blk AS (
+  SELECT t.did, t.tab, b.nid, [CAST(b.key AS INTEGER)] AS pos, 0 AS depth
+  FROM tabs t JOIN child des ON des.did = t.did AND des.parent_nid = t.nid AND des.key = 'design' AND des.type = 'OBJECT'
+  JOIN child it ON it.did = t.did AND it.parent_nid = des.nid AND it.key = 'items' AND it.type = 'OBJECT'
+  JOIN child bl ON bl.did = t.did AND bl.parent_nid = it.nid AND bl.key = 'blocks' AND bl.type = 'ARRAY'
+  JOIN child b ON b.did = t.did AND b.parent_nid = bl.nid AND b.type = 'OBJECT'
+  UNION ALL
+  SELECT p.did, p.tab, b.nid, list_append(p.pos, CAST(b.key AS INTEGER)), p.depth + 1
+  FROM blk p JOIN child bl ON bl.did = p.did AND bl.parent_nid = p.nid AND bl.key = 'blocks' AND bl.type = 'ARRAY'
+  JOIN child b ON b.did = p.did AND b.parent_nid = bl.nid AND b.type = 'OBJECT'),
+info AS (
+  SELECT b.*, (SELECT CASE WHEN c.type = 'VARCHAR' THEN {s.format('c')} END FROM child c
+               WHERE c.did = b.did AND c.parent_nid = b.nid AND c.key = 'widgetType' LIMIT 1) AS wtype,
+         (SELECT c.nid FROM child c WHERE c.did = b.did AND c.parent_nid = b.nid AND c.key = 'design'
+          AND c.type = 'OBJECT' LIMIT 1) AS design
+  FROM blk b),
+member AS (SELECT i.did, i.nid AS block, c.key, c.nid, c.type, c.atom FROM info i JOIN child c
+           ON c.did = i.did AND c.parent_nid = i.design),
+starts AS (
+  SELECT i.did, i.nid AS block, 0 AS slot, m.nid AS root FROM info i JOIN member m
+    ON m.did = i.did AND m.block = i.nid AND m.key = 'items' WHERE i.wtype = 'Text'
+  UNION ALL
+  SELECT i.did, i.nid, CASE m.key WHEN 'header' THEN 0 ELSE 1 END, it.nid FROM info i JOIN member m
+    ON m.did = i.did AND m.block = i.nid AND m.key IN ('header', 'footer') AND m.type = 'OBJECT'
+  JOIN child it ON it.did = i.did AND it.parent_nid = m.nid AND it.key = 'items'
+  WHERE i.wtype IN ('PivotChart', 'LayeredChart')
+  UNION ALL
+  SELECT i.did, i.nid, 0, m.nid FROM info i JOIN member m
+    ON m.did = i.did AND m.block = i.nid AND m.key = 'titleText' AND m.type = 'OBJECT'
+  WHERE i.wtype = 'TableChart'),
+edges AS (
+  SELECT o.did, o.parent_nid AS src, o.nid AS dst, NULL::BIGINT AS step FROM child o
+  WHERE o.key = 'items' AND EXISTS (SELECT 1 FROM n p WHERE p.did = o.did AND p.nid = o.parent_nid AND p.type = 'OBJECT')
+    AND NOT EXISTS (SELECT 1 FROM child x WHERE x.did = o.did AND x.parent_nid = o.parent_nid AND x.key = 'type'
+                    AND x.atom = '"expr"')
+  UNION ALL
+  SELECT e.did, e.parent_nid, it.nid, e.nid FROM child e JOIN child it ON it.did = e.did AND it.parent_nid = e.nid
+    AND it.key = 'items'
+  WHERE e.type = 'OBJECT' AND EXISTS (SELECT 1 FROM n a WHERE a.did = e.did AND a.nid = e.parent_nid AND a.type = 'ARRAY')),
+rt AS (
+  SELECT did, block, slot, root AS nid, []::BIGINT[] AS ord FROM starts
+  UNION ALL
+  SELECT r.did, r.block, r.slot, e.dst, CASE WHEN e.step IS NULL THEN r.ord ELSE list_append(r.ord, e.step) END
+  FROM rt r JOIN edges e ON e.did = r.did AND e.src = r.nid),
+leaf_lists AS (
+  SELECT r.* FROM rt r JOIN n a ON a.did = r.did AND a.nid = r.nid AND a.type = 'ARRAY'
+  WHERE NOT EXISTS (SELECT 1 FROM child c WHERE c.did = r.did AND c.parent_nid = r.nid AND c.type <> 'VARCHAR')),
+own_texts AS (
+  SELECT l.did, l.block, l.slot, list_append(l.ord, c.nid) AS ord, {s.format('c')} AS text
+  FROM leaf_lists l JOIN child c ON c.did = l.did AND c.parent_nid = l.nid
+  UNION ALL
+  SELECT i.did, i.nid, 0, []::BIGINT[], {s.format('m')} FROM info i JOIN member m
+    ON m.did = i.did AND m.block = i.nid AND m.key = 'titleText' AND m.type = 'VARCHAR'
+  WHERE i.wtype = 'TableChart'),
+texts AS (
+  SELECT i.did, i.tab, list_append(i.pos, {BIG}) AS bkey, i.pos, list_prepend(o.slot, o.ord) AS skey, o.text
+  FROM own_texts o JOIN info i ON i.did = o.did AND i.nid = o.block),
+own_legends AS (
+  SELECT i.did, i.nid AS block, 0 AS step, {s.format('m')} AS legend FROM info i JOIN member m
+    ON m.did = i.did AND m.block = i.nid AND m.key = 'yAxisLabelText' AND m.type = 'VARCHAR'
+  WHERE i.wtype IN ('PivotChart', 'TableChart', 'LayeredChart')
+  UNION ALL
+  SELECT i.did, i.nid, l.nid, {s.format('nm')} FROM info i JOIN member m
+    ON m.did = i.did AND m.block = i.nid AND m.type = 'ARRAY'
+   AND ((i.wtype = 'LayeredChart' AND m.key = 'layers') OR (i.wtype = 'Map' AND m.key = 'layerViews'))
+  JOIN child l ON l.did = i.did AND l.parent_nid = m.nid AND l.type = 'OBJECT'
+  JOIN child nm ON nm.did = i.did AND nm.parent_nid = l.nid AND nm.key = 'name' AND nm.type = 'VARCHAR'),
+legends AS (
+  SELECT i.did, i.tab, list_append(i.pos, {BIG}) AS bkey, o.step, o.legend
+  FROM own_legends o JOIN info i ON i.did = o.did AND i.nid = o.block),
+visuals AS (
+  SELECT i.did, i.tab, i.pos, CASE i.wtype WHEN 'PivotChart' THEN 'pivot table' WHEN 'TableChart' THEN 'table'
+    WHEN 'Map' THEN 'map' ELSE (SELECT NULLIF({strip(s.format('m'))}, '') FROM member m
+      WHERE m.did = i.did AND m.block = i.nid AND m.key = 'type' AND m.type = 'VARCHAR' LIMIT 1) END AS visual
+  FROM info i WHERE i.wtype IN ('PivotChart', 'TableChart', 'Map', 'LayeredChart'))"""

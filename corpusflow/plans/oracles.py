@@ -34,6 +34,14 @@ ORACLES = {
     "resolve_snapshot_duplicates": (changes.resolve_snapshot_duplicates, changes.RESOLVE_SNAPSHOT_DUPLICATES_SQL),
     "base_language": (texts.base_language, texts.BASE_LANGUAGE_SQL),
     "dashboard_tabs": (texts.dashboard_tabs, texts.DASHBOARD_TABS_SQL),
+    "flatten_blocks": (texts.flatten_blocks, texts.FLATTEN_BLOCKS_SQL),
+    "rich_text_items": (texts.rich_text_items, texts.RICH_TEXT_ITEMS_SQL),
+    "widget_texts": (texts.widget_texts, texts.WIDGET_TEXTS_SQL),
+    "widget_legends": (texts.widget_legends, texts.WIDGET_LEGENDS_SQL),
+    "widget_visual_types": (texts.widget_visual_types, texts.WIDGET_VISUAL_TYPES_SQL),
+    "summarize_legends": (texts.summarize_legends, texts.SUMMARIZE_LEGENDS_SQL),
+    "summarize_visual_types": (texts.summarize_visual_types, texts.SUMMARIZE_VISUAL_TYPES_SQL),
+    "dashboard_texts": (texts.dashboard_texts, texts.DASHBOARD_TEXTS_SQL),
     "survey_fragments": (texts.survey_fragments, texts.SURVEY_FRAGMENTS_SQL),
     "survey_texts": (texts.survey_texts, texts.SURVEY_TEXTS_SQL),
     "survey_changes_with_text": (texts.survey_changes_with_text, texts.SURVEY_CHANGES_WITH_TEXT_SQL),

@@ -206,3 +206,56 @@ WITH RECURSIVE {_d.survey_walk()}, texts AS ({_SURVEY_TEXTS})
 SELECT ch.id, ch.action, ch.rev, t.content FROM {_d.change_set('survey')} ch LEFT JOIN texts t ON t.id = ch.id
 WHERE ch.action IN ('create', 'update')
 """
+
+_WALK = f"WITH RECURSIVE {_d.dashboard_walk()}"
+
+FLATTEN_BLOCKS_SQL = f"""{_WALK}
+SELECT did AS id, tab, CAST(pos AS INTEGER[]) AS pos, wtype AS widget_type, CAST(depth AS INTEGER) AS depth FROM info
+"""
+
+RICH_TEXT_ITEMS_SQL = f"""{_WALK}
+SELECT i.did AS id, i.tab, CAST(i.pos AS INTEGER[]) AS pos,
+       CAST(row_number() OVER (PARTITION BY o.did, o.block ORDER BY o.ord) - 1 AS INTEGER) AS n, o.text
+FROM own_texts o JOIN info i ON i.did = o.did AND i.nid = o.block WHERE i.wtype = 'Text'
+"""
+
+WIDGET_TEXTS_SQL = f"""{_WALK}
+SELECT did AS id, tab, CAST(row_number() OVER (PARTITION BY did, tab ORDER BY bkey, skey) - 1 AS INTEGER) AS n, text
+FROM texts
+"""
+
+WIDGET_LEGENDS_SQL = f"""{_WALK}
+SELECT did AS id, CAST(row_number() OVER (PARTITION BY did ORDER BY tab, bkey, step) - 1 AS INTEGER) AS n, legend
+FROM legends
+"""
+
+WIDGET_VISUAL_TYPES_SQL = f"""{_WALK}
+SELECT did AS id, CAST(row_number() OVER (PARTITION BY did ORDER BY tab, pos) - 1 AS INTEGER) AS n, visual
+FROM visuals WHERE visual IS NOT NULL
+"""
+
+_SUMMARY_LINES = f"""
+legend_line AS (
+  SELECT did, 'Legendes : ' || string_agg(lg, ' ; ' ORDER BY first) AS text FROM (
+    SELECT did, lg, min(o) AS first FROM (
+      SELECT did, {_d.strip('legend')} AS lg, row_number() OVER (PARTITION BY did ORDER BY tab, bkey, step) AS o
+      FROM legends) WHERE lg <> '' GROUP BY did, lg) GROUP BY did),
+visual_line AS (
+  SELECT did, 'Type de visuels : ' || string_agg(visual, ' ; ' ORDER BY first) AS text FROM (
+    SELECT did, visual, min(o) AS first FROM (
+      SELECT did, visual, row_number() OVER (PARTITION BY did ORDER BY tab, pos) AS o FROM visuals
+      WHERE visual IS NOT NULL) GROUP BY did, visual) GROUP BY did)"""
+
+SUMMARIZE_LEGENDS_SQL = f"{_WALK}, {_SUMMARY_LINES} SELECT did AS id, text FROM legend_line"
+
+SUMMARIZE_VISUAL_TYPES_SQL = f"{_WALK}, {_SUMMARY_LINES} SELECT did AS id, text FROM visual_line"
+
+DASHBOARD_TEXTS_SQL = f"""{_WALK}, {_SUMMARY_LINES},
+frags AS (
+  SELECT did, tab, 0 AS kind, []::BIGINT[] AS bkey, []::BIGINT[] AS skey, name AS text FROM tabs WHERE name IS NOT NULL
+  UNION ALL SELECT did, tab, 1, bkey, skey, text FROM texts
+  UNION ALL SELECT did, {_d.BIG}, 0, [], [], text FROM legend_line
+  UNION ALL SELECT did, {_d.BIG}, 1, [], [], text FROM visual_line)
+SELECT did AS id, replace(string_agg({_d.punctuate('text')}, ' ' ORDER BY tab, kind, bkey, skey), chr(10), ' ') AS content
+FROM frags GROUP BY did
+"""
