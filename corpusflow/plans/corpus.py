@@ -178,3 +178,11 @@ SELECT c.id, c.collection, c.content FROM corpus_texts c WHERE c.id NOT IN (SELE
 UNION ALL
 SELECT id, 'survey' AS collection, content FROM fresh
 """
+
+BUILD_INDEX_RECORDS_SQL = f"""
+SELECT id, rev, nom, langue, emplacement, accessright, content,
+       json_object('id', id, 'rev', rev, 'nom', nom, 'langue', langue, 'emplacement', emplacement,
+                   'accessright', accessright, 'content', content)::VARCHAR AS payload
+FROM (SELECT id, rev, nom, langue, {_d.json_list('emplacement')} AS emplacement,
+             {_d.json_list('accessright')} AS accessright, content FROM index_view)
+"""

@@ -59,6 +59,7 @@ ORACLES = {
     "count_fetch_outcomes": (documents.count_fetch_outcomes, documents.COUNT_FETCH_OUTCOMES_SQL),
     "download_documents": (documents.download_documents, documents.DOWNLOAD_DOCUMENTS_SQL),
     "parse_json_list": (corpus.parse_json_list, corpus.PARSE_JSON_LIST_SQL),
+    "build_index_records": (corpus.build_index_records, corpus.BUILD_INDEX_RECORDS_SQL),
     "export_catalog_json": (corpus.export_catalog_json, corpus.EXPORT_CATALOG_JSON_SQL),
     "export_corpus_files": (corpus.export_corpus_files, corpus.EXPORT_CORPUS_FILES_SQL),
     "remove_deleted_texts": (corpus.remove_deleted_texts, corpus.REMOVE_DELETED_TEXTS_SQL),
