@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import dumps
+from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
 from corpusflow.sources.tables import read_table
@@ -46,3 +47,22 @@ def repair_json_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_single_ndjson(written.filter(F.col("json").isNotNull()), os.path.join(run, "catalog.ndjson"),
                               ["file", "line_no", "pos"])
     return written
+
+
+# --- DuckDB restatements of the results, used by the tests ----------------
+
+# Tokens: JSON string literals (possibly unterminated at the end of a line)
+# and runs of other characters; object boundaries are marked only in the
+# latter, then the line is split at the marks.
+_TOKENS = "regexp_extract_all(value, '\"(?:[^\"\\\\]|\\\\.)*\"?|[^\"]+')"
+_MARKED = (f"array_to_string(list_transform({_TOKENS}, lambda t: CASE WHEN starts_with(t, '\"') THEN t "
+           f"ELSE regexp_replace(t, '}}{_d.WS}*{{', '}}' || chr(0) || '{{', 'g') END), '')")
+
+SCAN_CONCATENATED_JSON_SQL = f"""
+SELECT file, line_no, CAST(row_number() OVER (PARTITION BY file, line_no ORDER BY k) - 1 AS INTEGER) AS pos,
+       json_str
+FROM (SELECT file, line_no, k, {_d.strip('piece')} AS json_str
+      FROM (SELECT file, line_no, unnest(string_split({_MARKED}, chr(0))) AS piece,
+                   generate_subscripts(string_split({_MARKED}, chr(0)), 1) AS k FROM json_dump))
+WHERE json_str <> ''
+"""

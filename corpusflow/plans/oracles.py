@@ -8,7 +8,7 @@ too; ``revision_conflicts`` reports whether such ties differ in the tables.
 
 from __future__ import annotations
 
-from corpusflow.plans import changes, corpus, documents, reports, texts
+from corpusflow.plans import changes, corpus, documents, dumps, reports, texts
 
 # name -> (job of (spark, tables_dir), DuckDB SQL over the tables as views)
 ORACLES = {
@@ -65,6 +65,7 @@ ORACLES = {
     "remove_deleted_texts": (corpus.remove_deleted_texts, corpus.REMOVE_DELETED_TEXTS_SQL),
     "attach_content": (corpus.attach_content, corpus.ATTACH_CONTENT_SQL),
     "upsert_corpus": (corpus.upsert_corpus, corpus.UPSERT_CORPUS_SQL),
+    "scan_concatenated_json": (dumps.scan_concatenated_json, dumps.SCAN_CONCATENATED_JSON_SQL),
     "orphan_texts": (reports.orphan_texts, reports.ORPHAN_TEXTS_SQL),
     "corpus_health_report": (reports.corpus_health_report, reports.CORPUS_HEALTH_REPORT_SQL),
     "fetch_latency_report": (reports.fetch_latency_report, reports.FETCH_LATENCY_REPORT_SQL),
