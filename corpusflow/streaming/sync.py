@@ -4,10 +4,12 @@ Each input row is a version of an item.  A streaming ``groupBy(id)`` with
 ``max_by`` keeps, in the state store, the winning version per id (highest
 revision, NULL lowest; for surveys a tombstone beats an active version of
 the same revision).  In update mode every micro-batch emits the ids whose
-winner changed; ``foreachBatch`` merges them into the corpus table as a new
-version tagged with the batch id.  A batch replayed after a restart finds its
-version already committed and is skipped, so each batch is applied once and
-the result does not depend on batch boundaries.
+winner changed; ``foreachBatch`` appends them to the corpus change log as the
+partition ``batch_id=<n>``, overwriting that partition only, so a batch
+replayed after a restart rewrites the same rows and each batch is applied
+once.  A batch costs what it changed, not the size of the corpus.  The
+current corpus is the latest logged entry per id, without tombstones; the
+result does not depend on batch boundaries.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from corpusflow.functions.jsontext import is_json_object
 from corpusflow.functions.revisions import order_key
 from corpusflow.functions.text import strip_ws
 from corpusflow.operators import dashboards, keys, surveys
-from corpusflow.sinks import versioned
 
 CORPUS_SCHEMA = "id string, rev int, content string"
 
@@ -49,20 +50,26 @@ def _winners(versions: DataFrame) -> DataFrame:
             .select("id", "v.rev", "v.tombstone", "v.content"))
 
 
-def _merge_batch(corpus_root: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        markers = versioned.committed_versions(spark, corpus_root)
-        if markers is not None and not markers.filter(F.col("version") == batch_id).isEmpty():
-            return  # this batch was applied before a restart
-        current = versioned.read_current(spark, corpus_root, CORPUS_SCHEMA)
-        if current is None:
-            current = spark.createDataFrame([], CORPUS_SCHEMA)
-        changed = batch.select("id").distinct()
-        upserts = batch.filter(~F.col("tombstone") & F.col("content").isNotNull()).select("id", "rev", "content")
-        merged = current.join(changed, "id", "left_anti").unionByName(upserts)
-        versioned.commit_version(merged, corpus_root, batch_id)
-    return merge
+LOG_SCHEMA = "id string, rev int, tombstone boolean, content string, batch_id long"
+
+
+def _append_batch(log_root: str):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("id", "rev", "tombstone", "content")
+         .write.mode("overwrite").parquet(os.path.join(log_root, f"batch_id={batch_id}")))
+    return append
+
+
+def current_corpus(spark: SparkSession, log_root: str) -> DataFrame:
+    """``id, rev, content``: the latest logged entry of each id, tombstones and
+    entries without text left out."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).option("basePath", log_root).parquet(os.path.join(log_root, "batch_id=*"))
+    except Exception:  # nothing logged yet
+        return spark.createDataFrame([], CORPUS_SCHEMA)
+    latest = (log.groupBy("id").agg(F.max_by(F.struct("rev", "tombstone", "content"), "batch_id").alias("e"))
+              .select("id", "e.*"))
+    return latest.filter(~F.col("tombstone") & F.col("content").isNotNull()).select("id", "rev", "content")
 
 
 def stream_sync(spark: SparkSession, snapshot_path: str, collection: str, store_dir: str,
@@ -77,11 +84,10 @@ def stream_sync(spark: SparkSession, snapshot_path: str, collection: str, store_
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(snapshot_path))
     winners = _winners(_versions(stream, collection))
-    corpus_root = os.path.join(store_dir, "corpus")
+    log_root = os.path.join(store_dir, "corpus_log")
     query = (winners.writeStream.outputMode("update")
              .option("checkpointLocation", os.path.join(store_dir, "checkpoint"))
-             .foreachBatch(_merge_batch(corpus_root))
+             .foreachBatch(_append_batch(log_root))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    found = versioned.read_current(spark, corpus_root, CORPUS_SCHEMA)
-    return found if found is not None else spark.createDataFrame([], CORPUS_SCHEMA)
+    return current_corpus(spark, log_root)
