@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from corpusflow.functions import text
 from corpusflow.operators import dashboards, keys, surveys
 from corpusflow.plans import sync
-from corpusflow.sinks import versioned
 from corpusflow.sources.tables import read_table, snapshot
 
 SPECIAL = "\t\n\r  　​ \u0085\U0001F600:.!?…" + "Legendes : Type de visuels :"
@@ -47,7 +46,7 @@ def test_incremental_from_nothing_equals_full_rebuild(spark, data_root, scratch_
     no_corpus = spark.createDataFrame([], "id string, collection string, content string")
     sync.sync_surveys_with(spark, remote, no_ledger, no_corpus, scratch_dir)
     store = sync.SyncStore(scratch_dir, "survey")
-    incremental = {r.id: r.content for r in versioned.read_current(spark, store.corpus_root).collect()}
+    incremental = {r.id: r.content for r in store.current_corpus(spark).collect()}
     resolved = keys.resolve_remote(remote, "survey")
     active = resolved.filter(keys.survey_state("doc") == "active")
     full = {r.id: r.content for r in surveys.survey_texts(active).collect()}

@@ -51,7 +51,7 @@ def test_changes_and_corpus(spark, data_root, scratch_dir, collection):
     assert sorted((r.id, r.action, r.rev) for r in result) == sorted((r.id, r.action, r.rev) for r in expected)
 
     store = sync.SyncStore(scratch_dir, collection)
-    new_corpus = {r.id: r.content for r in versioned.read_current(spark, store.corpus_root).collect()}
+    new_corpus = {r.id: r.content for r in store.current_corpus(spark).collect()}
     old = {r.id: r.content for r in corpus.filter(F.col("collection") == collection).collect()}
     if collection == "document":
         replaced = {r.id: r.content for r in result if r.status == "ok"}
@@ -78,19 +78,37 @@ def test_rerun_after_stop_before_ledger_commit(spark, data_root, scratch_dir, mo
     tables = os.path.join(data_root, "sf0.01")
     clean = sorted(tuple(r) for r in run(spark, tables, "survey", os.path.join(scratch_dir, "clean")).collect())
     stopped = os.path.join(scratch_dir, "stopped")
-    original = versioned.commit
+    original = versioned.commit_version
 
-    def failing_commit(df, root, partition_by=None):
+    def failing_commit(df, root, version, partition_by=None):
         if root.endswith("ledger"):
             raise RuntimeError("stopped before the ledger commit")
-        return original(df, root, partition_by)
+        return original(df, root, version, partition_by)
 
-    monkeypatch.setattr(versioned, "commit", failing_commit)
+    monkeypatch.setattr(versioned, "commit_version", failing_commit)
     with pytest.raises(RuntimeError):
         run(spark, tables, "survey", stopped)
-    monkeypatch.setattr(versioned, "commit", original)
+    store = sync.SyncStore(stopped, "survey")
+    before = sorted(tuple(r) for r in store.current_corpus(spark).collect())
+    monkeypatch.setattr(versioned, "commit_version", original)
     again = sorted(tuple(r) for r in run(spark, tables, "survey", stopped).collect())
     assert again == clean
+    clean_store = sync.SyncStore(os.path.join(scratch_dir, "clean"), "survey")
+    assert sorted(tuple(r) for r in store.current_corpus(spark).collect()) == \
+        sorted(tuple(r) for r in clean_store.current_corpus(spark).collect())
+    corpus = read_table(spark, tables, "corpus_texts").filter(F.col("collection") == "survey")
+    assert before == sorted(tuple(r) for r in corpus.collect())  # the stopped run changed nothing visible
+
+
+def test_compaction_keeps_the_corpus(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.01")
+    run(spark, tables, "console", scratch_dir)
+    store = sync.SyncStore(scratch_dir, "console")
+    before = sorted(tuple(r) for r in store.current_corpus(spark).collect())
+    assert store.compact(spark) is not None
+    assert sorted(tuple(r) for r in store.current_corpus(spark).collect()) == before
+    run(spark, tables, "console", scratch_dir)
+    assert sorted(tuple(r) for r in store.current_corpus(spark).collect()) == before
 
 
 def test_resolve_remote_keeps_highest_revision(spark):
