@@ -42,12 +42,14 @@ def top_k(spark: SparkSession, docs: DataFrame, query: str, k: int = 10) -> Data
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weights = q_terms.join(df, "term").select(
         "term", (F.col("qtf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))).alias("w"))
-    # One scalar over the query's terms.
-    q_norm = weights.agg(F.sqrt(F.sum(F.col("w") * F.col("w")))).first()[0] or 1.0
+    # The query vector's norm: a window over the query's own terms only, so
+    # the whole search stays one plan and the term counts are computed once.
+    q_norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy()))
+    weights = weights.withColumn("wn", F.col("w") / F.when(q_norm > 0, q_norm).otherwise(F.lit(1.0)))
     scored = (hits.join(F.broadcast(weights), "term")
-              .groupBy("id").agg(F.sum(F.col("tf") * F.col("w")).alias("dot"))
+              .groupBy("id").agg(F.sum(F.col("tf") * F.col("wn")).alias("dot"))
               .join(norms, "id")
-              .select("id", (F.col("dot") / (F.col("norm") * F.lit(q_norm))).alias("score")))
+              .select("id", (F.col("dot") / F.col("norm")).alias("score")))
     best = (scored.join(docs.select("id", "collection"), "id")
             .orderBy(F.col("score").desc(), F.col("id")).limit(k))
     # At most k rows remain, so one ordered window over them is cheap.
