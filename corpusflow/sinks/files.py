@@ -7,6 +7,7 @@ import shutil
 import uuid
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +20,18 @@ ID_SET_SCHEMA = "id string"
 
 
 def write_change_sets(changes: DataFrame, path: str) -> None:
-    """One folder of JSON lines ``{"id": ...}`` per action, written even when
-    the set is empty, so every action loads with ``read_change_set``."""
-    for action in CHANGE_ACTIONS:
-        (changes.filter(F.col("action") == action).select("id")
-         .write.mode("overwrite").json(os.path.join(path, action)))
+    """JSON lines ``{"id": ...}``, one folder per action (``action=create`` ...),
+    in a single write."""
+    changes.select("id", "action").write.mode("overwrite").partitionBy("action").json(path)
 
 
 def read_change_set(spark, path: str, action: str) -> DataFrame:
-    """Ids of one action written by ``write_change_sets`` (declared schema)."""
-    return spark.read.schema(ID_SET_SCHEMA).json(os.path.join(path, action))
+    """Ids of one action written by ``write_change_sets``, with a declared
+    schema; an action without ids loads as an empty set."""
+    try:
+        return spark.read.schema(ID_SET_SCHEMA).json(os.path.join(path, f"action={action}"))
+    except AnalysisException:  # no id had this action: the folder was not written
+        return spark.createDataFrame([], ID_SET_SCHEMA)
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
