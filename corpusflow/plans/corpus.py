@@ -171,12 +171,10 @@ JOIN corpus_texts c ON c.id = s.id AND c.collection = 'survey'
 """
 
 UPSERT_CORPUS_SQL = f"""
-WITH RECURSIVE {_d.survey_walk()},
-fresh AS (SELECT id, replace(string_agg(p, ' ' ORDER BY sortkey), chr(10), ' ') AS content
-          FROM (SELECT sid AS id, sortkey, {_d.punctuate('text')} AS p FROM fragments) WHERE p <> '' GROUP BY id)
-SELECT c.id, c.collection, c.content FROM corpus_texts c WHERE c.id NOT IN (SELECT id FROM fresh)
+WITH RECURSIVE {_d.survey_walk()}, {_d.survey_text_ctes()}
+SELECT c.id, c.collection, c.content FROM corpus_texts c WHERE c.id NOT IN (SELECT id FROM survey_texts)
 UNION ALL
-SELECT id, 'survey' AS collection, content FROM fresh
+SELECT id, 'survey' AS collection, content FROM survey_texts
 """
 
 BUILD_INDEX_RECORDS_SQL = f"""

@@ -196,16 +196,16 @@ def dashboard_walk() -> str:
     s = "json_extract_string({0}.atom, '$')"
     return f"""
 d AS (SELECT id AS did, doc FROM {boards} WHERE {is_obj('doc')}),
-n AS (SELECT d.did, t.id AS nid, t.parent, t.key, t.type, t.atom, t.fullkey FROM d, json_tree(d.doc) t),
+dn AS (SELECT d.did, t.id AS nid, t.parent, t.key, t.type, t.atom, t.fullkey FROM d, json_tree(d.doc) t),
 tabs AS (
   SELECT t.did, CAST(regexp_extract(t.fullkey, '\\[([0-9]+)\\]$', 1) AS INTEGER) AS tab, t.nid,
-         (SELECT CASE WHEN c.type = 'VARCHAR' THEN {s.format('c')} END FROM n c
+         (SELECT CASE WHEN c.type = 'VARCHAR' THEN {s.format('c')} END FROM dn c
           WHERE c.did = t.did AND c.parent = t.nid AND c.key = 'name' LIMIT 1) AS name
-  FROM n t
+  FROM dn t
   WHERE regexp_matches(t.fullkey, '^\\$\\.design\\.tabs\\[[0-9]+\\]$') AND t.type = 'OBJECT'
-    AND EXISTS (SELECT 1 FROM n c WHERE c.did = t.did AND c.parent = t.nid AND c.key = 'type'
+    AND EXISTS (SELECT 1 FROM dn c WHERE c.did = t.did AND c.parent = t.nid AND c.key = 'type'
                 AND c.atom = '"dashboard"')),
-child AS (SELECT p.did, p.nid AS parent_nid, c.nid, c.key, c.type, c.atom FROM n p JOIN n c
+child AS (SELECT p.did, p.nid AS parent_nid, c.nid, c.key, c.type, c.atom FROM dn p JOIN dn c
           ON c.did = p.did AND c.parent = p.nid),
 blk AS (
   SELECT t.did, t.tab, b.nid, [CAST(b.key AS INTEGER)] AS pos, 0 AS depth
@@ -239,20 +239,20 @@ starts AS (
   WHERE i.wtype = 'TableChart'),
 edges AS (
   SELECT o.did, o.parent_nid AS src, o.nid AS dst, NULL::BIGINT AS step FROM child o
-  WHERE o.key = 'items' AND EXISTS (SELECT 1 FROM n p WHERE p.did = o.did AND p.nid = o.parent_nid AND p.type = 'OBJECT')
+  WHERE o.key = 'items' AND EXISTS (SELECT 1 FROM dn p WHERE p.did = o.did AND p.nid = o.parent_nid AND p.type = 'OBJECT')
     AND NOT EXISTS (SELECT 1 FROM child x WHERE x.did = o.did AND x.parent_nid = o.parent_nid AND x.key = 'type'
                     AND x.atom = '"expr"')
   UNION ALL
   SELECT e.did, e.parent_nid, it.nid, e.nid FROM child e JOIN child it ON it.did = e.did AND it.parent_nid = e.nid
     AND it.key = 'items'
-  WHERE e.type = 'OBJECT' AND EXISTS (SELECT 1 FROM n a WHERE a.did = e.did AND a.nid = e.parent_nid AND a.type = 'ARRAY')),
+  WHERE e.type = 'OBJECT' AND EXISTS (SELECT 1 FROM dn a WHERE a.did = e.did AND a.nid = e.parent_nid AND a.type = 'ARRAY')),
 rt AS (
   SELECT did, block, slot, root AS nid, []::BIGINT[] AS ord FROM starts
   UNION ALL
   SELECT r.did, r.block, r.slot, e.dst, CASE WHEN e.step IS NULL THEN r.ord ELSE list_append(r.ord, e.step) END
   FROM rt r JOIN edges e ON e.did = r.did AND e.src = r.nid),
 leaf_lists AS (
-  SELECT r.* FROM rt r JOIN n a ON a.did = r.did AND a.nid = r.nid AND a.type = 'ARRAY'
+  SELECT r.* FROM rt r JOIN dn a ON a.did = r.did AND a.nid = r.nid AND a.type = 'ARRAY'
   WHERE NOT EXISTS (SELECT 1 FROM child c WHERE c.did = r.did AND c.parent_nid = r.nid AND c.type <> 'VARCHAR')),
 own_texts AS (
   SELECT l.did, l.block, l.slot, list_append(l.ord, c.nid) AS ord, {s.format('c')} AS text
@@ -282,3 +282,35 @@ visuals AS (
     WHEN 'Map' THEN 'map' ELSE (SELECT NULLIF({strip(s.format('m'))}, '') FROM member m
       WHERE m.did = i.did AND m.block = i.nid AND m.key = 'type' AND m.type = 'VARCHAR' LIMIT 1) END AS visual
   FROM info i WHERE i.wtype IN ('PivotChart', 'TableChart', 'Map', 'LayeredChart'))"""
+
+
+def survey_text_ctes() -> str:
+    """``survey_texts`` (id, content) on top of ``survey_walk``."""
+    return f"""
+survey_texts AS (
+  SELECT id, replace(string_agg(p, ' ' ORDER BY sortkey), chr(10), ' ') AS content
+  FROM (SELECT sid AS id, sortkey, {punctuate('text')} AS p FROM fragments) WHERE p <> '' GROUP BY id)"""
+
+
+def dashboard_text_ctes() -> str:
+    """``legend_line``, ``visual_line``, ``frags`` and ``dashboard_texts`` (id,
+    content) on top of ``dashboard_walk``."""
+    return f"""
+legend_line AS (
+  SELECT did, 'Legendes : ' || string_agg(lg, ' ; ' ORDER BY first) AS text FROM (
+    SELECT did, lg, min(o) AS first FROM (
+      SELECT did, {strip('legend')} AS lg, row_number() OVER (PARTITION BY did ORDER BY tab, bkey, step) AS o
+      FROM legends) WHERE lg <> '' GROUP BY did, lg) GROUP BY did),
+visual_line AS (
+  SELECT did, 'Type de visuels : ' || string_agg(visual, ' ; ' ORDER BY first) AS text FROM (
+    SELECT did, visual, min(o) AS first FROM (
+      SELECT did, visual, row_number() OVER (PARTITION BY did ORDER BY tab, pos) AS o FROM visuals
+      WHERE visual IS NOT NULL) GROUP BY did, visual) GROUP BY did),
+frags AS (
+  SELECT did, tab, 0 AS kind, []::BIGINT[] AS bkey, []::BIGINT[] AS skey, name AS text FROM tabs WHERE name IS NOT NULL
+  UNION ALL SELECT did, tab, 1, bkey, skey, text FROM texts
+  UNION ALL SELECT did, {BIG}, 0, [], [], text FROM legend_line
+  UNION ALL SELECT did, {BIG}, 1, [], [], text FROM visual_line),
+dashboard_texts AS (
+  SELECT did AS id, replace(string_agg({punctuate('text')}, ' ' ORDER BY tab, kind, bkey, skey), chr(10), ' ')
+         AS content FROM frags GROUP BY did)"""

@@ -70,6 +70,7 @@ ORACLES = {
     "corpus_health_report": (reports.corpus_health_report, reports.CORPUS_HEALTH_REPORT_SQL),
     "fetch_latency_report": (reports.fetch_latency_report, reports.FETCH_LATENCY_REPORT_SQL),
     "revision_conflicts": (reports.revision_conflicts, reports.REVISION_CONFLICTS_SQL),
+    "text_change_report": (reports.text_change_report, reports.TEXT_CHANGE_REPORT_SQL),
 }
 
 ORACLE_SQL = {name: sql for name, (_, sql) in ORACLES.items()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.text import MAX_CHARS, MIN_CHARS, normalize_text, strip_ws
 from corpusflow.functions.revisions import order_key
-from corpusflow.operators import keys
+from corpusflow.operators import changes, dashboards, keys, surveys
 from corpusflow.plans import duck as _d
 from corpusflow.sources.tables import LEDGERS, SNAPSHOTS, read_table
 
@@ -79,6 +79,33 @@ def revision_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def text_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every created or updated survey and dashboard, how its rebuilt text
+    compares with the published one: 'new' (nothing published), 'unchanged',
+    'changed', or 'emptied' (text published but none rebuilt).  Shows what the
+    search index will see change before a sync is run."""
+    published = read_table(spark, tables_dir, "corpus_texts").select(
+        "collection", "id", F.col("content").alias("old"))
+    parts = []
+    for collection in ("survey", "console"):
+        change = (changes.change_set(read_table(spark, tables_dir, SNAPSHOTS[collection]),
+                                     read_table(spark, tables_dir, LEDGERS[collection]), collection, carry=("doc",))
+                  .filter(F.col("action").isin("create", "update")))
+        if collection == "survey":
+            rebuilt = surveys.walked(change).select("id", "action", surveys.text_column().alias("new"))
+        else:
+            rebuilt = change.select("id", "action", dashboards.dashboard_walk("doc").alias("w")).select(
+                "id", "action", F.when(F.col("w.ok"), dashboards.text_column()).alias("new"))
+        parts.append(rebuilt.withColumn("collection", F.lit(collection)))
+    rebuilt = parts[0].unionByName(parts[1])
+    joined = rebuilt.join(published, ["collection", "id"], "left")
+    status = (F.when(F.col("old").isNull(), F.when(F.col("new").isNull(), "no_text").otherwise("new"))
+              .when(F.col("new").isNull(), "emptied")
+              .when(F.col("new") == F.col("old"), "unchanged")
+              .otherwise("changed"))
+    return joined.select("collection", "id", "action", status.alias("status"))
+
+
 # --- DuckDB restatements of the results, used by the tests ----------------
 
 ORPHAN_TEXTS_SQL = "SELECT c.collection, c.id, length(c.content) AS chars FROM corpus_texts c WHERE NOT EXISTS (" + \
@@ -111,3 +138,17 @@ SELECT collection, id, rev, rows, payloads FROM (
   FROM (SELECT '{k}' AS collection, {_d.strip('id')} AS id, {_d.remote_rev(k)} AS rev, doc FROM {SNAPSHOTS[k]})
   WHERE id <> '' GROUP BY collection, id, rev)
 WHERE pick = 1 AND payloads > 1""" for k in SNAPSHOTS)
+
+TEXT_CHANGE_REPORT_SQL = f"""
+WITH RECURSIVE {_d.survey_walk()}, {_d.survey_text_ctes()}, {_d.dashboard_walk()}, {_d.dashboard_text_ctes()},
+rebuilt AS (
+  SELECT 'survey' AS collection, ch.id, ch.action, t.content AS new FROM {_d.change_set('survey')} ch
+  LEFT JOIN survey_texts t ON t.id = ch.id WHERE ch.action IN ('create', 'update')
+  UNION ALL
+  SELECT 'console', ch.id, ch.action, t.content FROM {_d.change_set('console')} ch
+  LEFT JOIN dashboard_texts t ON t.id = ch.id WHERE ch.action IN ('create', 'update'))
+SELECT r.collection, r.id, r.action,
+       CASE WHEN c.content IS NULL THEN CASE WHEN r.new IS NULL THEN 'no_text' ELSE 'new' END
+            WHEN r.new IS NULL THEN 'emptied' WHEN r.new = c.content THEN 'unchanged' ELSE 'changed' END AS status
+FROM rebuilt r LEFT JOIN corpus_texts c ON c.collection = r.collection AND c.id = r.id
+"""

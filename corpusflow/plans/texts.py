@@ -194,16 +194,11 @@ SELECT sid AS id, CAST(row_number() OVER (PARTITION BY sid ORDER BY sortkey) - 1
 FROM fragments
 """
 
-_SURVEY_TEXTS = f"""
-SELECT id, replace(string_agg(p, ' ' ORDER BY sortkey), chr(10), ' ') AS content
-FROM (SELECT sid AS id, sortkey, {_d.punctuate('text')} AS p FROM fragments) WHERE p <> '' GROUP BY id
-"""
-
-SURVEY_TEXTS_SQL = f"WITH RECURSIVE {_d.survey_walk()} {_SURVEY_TEXTS}"
+SURVEY_TEXTS_SQL = f"WITH RECURSIVE {_d.survey_walk()}, {_d.survey_text_ctes()} SELECT id, content FROM survey_texts"
 
 SURVEY_CHANGES_WITH_TEXT_SQL = f"""
-WITH RECURSIVE {_d.survey_walk()}, texts AS ({_SURVEY_TEXTS})
-SELECT ch.id, ch.action, ch.rev, t.content FROM {_d.change_set('survey')} ch LEFT JOIN texts t ON t.id = ch.id
+WITH RECURSIVE {_d.survey_walk()}, {_d.survey_text_ctes()}
+SELECT ch.id, ch.action, ch.rev, t.content FROM {_d.change_set('survey')} ch LEFT JOIN survey_texts t ON t.id = ch.id
 WHERE ch.action IN ('create', 'update')
 """
 
@@ -234,28 +229,8 @@ SELECT did AS id, CAST(row_number() OVER (PARTITION BY did ORDER BY tab, pos) -
 FROM visuals WHERE visual IS NOT NULL
 """
 
-_SUMMARY_LINES = f"""
-legend_line AS (
-  SELECT did, 'Legendes : ' || string_agg(lg, ' ; ' ORDER BY first) AS text FROM (
-    SELECT did, lg, min(o) AS first FROM (
-      SELECT did, {_d.strip('legend')} AS lg, row_number() OVER (PARTITION BY did ORDER BY tab, bkey, step) AS o
-      FROM legends) WHERE lg <> '' GROUP BY did, lg) GROUP BY did),
-visual_line AS (
-  SELECT did, 'Type de visuels : ' || string_agg(visual, ' ; ' ORDER BY first) AS text FROM (
-    SELECT did, visual, min(o) AS first FROM (
-      SELECT did, visual, row_number() OVER (PARTITION BY did ORDER BY tab, pos) AS o FROM visuals
-      WHERE visual IS NOT NULL) GROUP BY did, visual) GROUP BY did)"""
-
-SUMMARIZE_LEGENDS_SQL = f"{_WALK}, {_SUMMARY_LINES} SELECT did AS id, text FROM legend_line"
-
-SUMMARIZE_VISUAL_TYPES_SQL = f"{_WALK}, {_SUMMARY_LINES} SELECT did AS id, text FROM visual_line"
-
-DASHBOARD_TEXTS_SQL = f"""{_WALK}, {_SUMMARY_LINES},
-frags AS (
-  SELECT did, tab, 0 AS kind, []::BIGINT[] AS bkey, []::BIGINT[] AS skey, name AS text FROM tabs WHERE name IS NOT NULL
-  UNION ALL SELECT did, tab, 1, bkey, skey, text FROM texts
-  UNION ALL SELECT did, {_d.BIG}, 0, [], [], text FROM legend_line
-  UNION ALL SELECT did, {_d.BIG}, 1, [], [], text FROM visual_line)
-SELECT did AS id, replace(string_agg({_d.punctuate('text')}, ' ' ORDER BY tab, kind, bkey, skey), chr(10), ' ') AS content
-FROM frags GROUP BY did
-"""
+SUMMARIZE_LEGENDS_SQL = f"{_WALK}, {_d.dashboard_text_ctes()} SELECT did AS id, text FROM legend_line"
+
+SUMMARIZE_VISUAL_TYPES_SQL = f"{_WALK}, {_d.dashboard_text_ctes()} SELECT did AS id, text FROM visual_line"
+
+DASHBOARD_TEXTS_SQL = f"{_WALK}, {_d.dashboard_text_ctes()} SELECT id, content FROM dashboard_texts"
