@@ -32,6 +32,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job and report its row count."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="corpusflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(available))

@@ -57,6 +57,7 @@ def _json_type(value) -> str:
 
 
 def survey_base_language(doc: dict) -> str:
+    """``design.name._base`` when it is a string, else 'fr'."""
     design = doc.get("design")
     name = design.get("name") if isinstance(design, dict) else None
     base = name.get("_base") if isinstance(name, dict) else None

@@ -44,6 +44,7 @@ WALK_TYPE = T.StructType([
 
 @F.pandas_udf(WALK_TYPE)
 def dashboard_walk(docs: pd.Series) -> pd.DataFrame:
+    """Walk each dashboard document into tabs, blocks, legends and visual types."""
     ok, tabs, blocks, legends, visuals = [], [], [], [], []
     for text in docs:
         doc = walk.load_object(text)
@@ -116,10 +117,12 @@ def _summary(label: str, values_sql: str) -> str:
 
 
 def legends_line() -> str:
+    """SQL of the legends summary line of a walked dashboard (NULL when empty)."""
     return _summary(LEGENDS_LABEL, _legends_distinct())
 
 
 def visuals_line() -> str:
+    """SQL of the visual-types summary line of a walked dashboard (NULL when empty)."""
     return _summary(VISUALS_LABEL, "array_distinct(w.visuals)")
 
 

@@ -20,6 +20,7 @@ from corpusflow.functions.jsontext import is_json_object
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def split_json_objects(lines: pd.Series) -> pd.Series:
+    """Object texts of each dump line, split outside JSON strings."""
     return pd.Series([None if line is None else split_concatenated(line) for line in lines])
 
 

@@ -121,6 +121,7 @@ class Decoders:
 
 
 def decoders(extra: dict | None = None, headed=()) -> Decoders:
+    """Built-in decoders plus ``extra`` (extension -> function of bytes); ``headed`` kinds get header rows."""
     return Decoders(tuple(sorted((extra or {}).items())), tuple(headed))
 
 

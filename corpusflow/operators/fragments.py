@@ -18,6 +18,7 @@ _INT = r"^[+-]?[0-9]+$"
 
 
 def dialect_of(file_col: Column) -> Column:
+    """Dialect of a dump file from its folder prefix; NULL for unknown folders."""
     out = None
     for prefix, dialect in DIALECT_PREFIXES.items():
         cond = file_col.startswith(prefix)

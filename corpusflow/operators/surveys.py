@@ -34,6 +34,7 @@ NODE_TYPE = T.ArrayType(T.StructType([
 
 @F.pandas_udf(WALK_TYPE)
 def survey_walk(docs: pd.Series) -> pd.DataFrame:
+    """Walk each survey document: (walkable, base language, ordered base-language strings)."""
     walkable, bases, fragments = [], [], []
     for text in docs:
         doc = walk.load_object(text)
@@ -51,6 +52,7 @@ def survey_walk(docs: pd.Series) -> pd.DataFrame:
 
 @F.pandas_udf(NODE_TYPE)
 def survey_nodes(docs: pd.Series) -> pd.Series:
+    """Node table of each survey document in walk order; NULL when it cannot be walked."""
     out = []
     for text in docs:
         doc = walk.load_object(text)

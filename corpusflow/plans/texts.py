@@ -16,10 +16,12 @@ from corpusflow.sources.tables import ledger, read_table, snapshot
 
 
 def resolved_surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey snapshot with one row per trimmed id, highest revision first."""
     return keys.resolve_remote(snapshot(spark, tables_dir, "survey"), "survey")
 
 
 def resolved_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard snapshot with one row per trimmed id, highest revision first."""
     return keys.resolve_remote(snapshot(spark, tables_dir, "console"), "console")
 
 

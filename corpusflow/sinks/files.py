@@ -35,6 +35,7 @@ def read_change_set(spark, path: str, action: str) -> DataFrame:
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
+    """Write rows as JSON lines, replacing the folder."""
     df.write.mode("overwrite").json(path)
 
 

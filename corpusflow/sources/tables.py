@@ -23,12 +23,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, tables_dir: str, collection: str) -> DataFrame:
+    """The remote snapshot of a collection ('survey', 'console' or 'document')."""
     return read_table(spark, tables_dir, SNAPSHOTS[collection])
 
 
 def ledger(spark: SparkSession, tables_dir: str, collection: str) -> DataFrame:
+    """The ledger of the last sync of a collection."""
     return read_table(spark, tables_dir, LEDGERS[collection])
 
 
 def all_snapshots(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three remote snapshots by collection."""
     return {c: snapshot(spark, tables_dir, c) for c in SNAPSHOTS}
