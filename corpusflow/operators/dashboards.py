@@ -147,6 +147,13 @@ def fragments_sql() -> str:
     return f"concat({per_tab}, {summaries})"
 
 
+def dashboard_fragments(walks: DataFrame) -> DataFrame:
+    """``id, idx, text``: the ordered fragments a dashboard's text is built
+    from (tab names, widget texts, then the summary lines), unpunctuated,
+    numbered without gaps."""
+    return walks.select("id", F.posexplode(F.expr(fragments_sql())).alias("idx", "text"))
+
+
 def text_column():
     """Dashboard text; NULL when the dashboard yields no fragment."""
     frags = fragments_sql()

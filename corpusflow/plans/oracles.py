@@ -42,6 +42,7 @@ ORACLES = {
     "summarize_legends": (texts.summarize_legends, texts.SUMMARIZE_LEGENDS_SQL),
     "summarize_visual_types": (texts.summarize_visual_types, texts.SUMMARIZE_VISUAL_TYPES_SQL),
     "dashboard_texts": (texts.dashboard_texts, texts.DASHBOARD_TEXTS_SQL),
+    "dashboard_fragments": (texts.dashboard_fragments, texts.DASHBOARD_FRAGMENTS_SQL),
     "survey_fragments": (texts.survey_fragments, texts.SURVEY_FRAGMENTS_SQL),
     "survey_texts": (texts.survey_texts, texts.SURVEY_TEXTS_SQL),
     "survey_changes_with_text": (texts.survey_changes_with_text, texts.SURVEY_CHANGES_WITH_TEXT_SQL),

@@ -62,6 +62,11 @@ def dashboard_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.dashboard_texts(_dashboard_walks(spark, tables_dir))
 
 
+def dashboard_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered fragments of every dashboard, before punctuation and assembly."""
+    return dashboards.dashboard_fragments(_dashboard_walks(spark, tables_dir))
+
+
 def dashboard_tabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard-type tabs of every dashboard."""
     return dashboards.dashboard_tabs(_dashboard_walks(spark, tables_dir))
@@ -236,3 +241,8 @@ SUMMARIZE_LEGENDS_SQL = f"{_WALK}, {_d.dashboard_text_ctes()} SELECT did AS id,
 SUMMARIZE_VISUAL_TYPES_SQL = f"{_WALK}, {_d.dashboard_text_ctes()} SELECT did AS id, text FROM visual_line"
 
 DASHBOARD_TEXTS_SQL = f"{_WALK}, {_d.dashboard_text_ctes()} SELECT id, content FROM dashboard_texts"
+
+DASHBOARD_FRAGMENTS_SQL = f"""{_WALK}, {_d.dashboard_text_ctes()}
+SELECT did AS id, CAST(row_number() OVER (PARTITION BY did ORDER BY tab, kind, bkey, skey) - 1 AS INTEGER) AS idx, text
+FROM frags
+"""
