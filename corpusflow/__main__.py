@@ -26,7 +26,8 @@ def jobs() -> dict:
         module = importlib.import_module(f"corpusflow.plans.{name}")
         for attr, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not attr.startswith("_") \
-                    and fn.__code__.co_varnames[:2] == ("spark", "tables_dir"):
+                    and fn.__code__.co_varnames[:2] == ("spark", "tables_dir") \
+                    and fn.__annotations__.get("return") == "DataFrame":
                 found[attr] = fn
     return found
 

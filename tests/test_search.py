@@ -35,3 +35,21 @@ def test_top_k_matches_brute_force(spark):
     docs = spark.createDataFrame(TEXTS, "id string, collection string, content string")
     got = [(r.id, round(r.score, 9)) for r in top_k(spark, docs, "eau puits", 3).orderBy("rank").collect()]
     assert got == [(i, round(s, 9)) for i, s in brute("eau puits", 3)]
+
+
+def test_index_round_trip_and_pushdown(spark, scratch_dir):
+    import os
+
+    from corpusflow.operators.search import build_index
+    from corpusflow.plans.search import search_index
+
+    docs = spark.createDataFrame(TEXTS, "id string, collection string, content string")
+    postings, norms = build_index(docs)
+    index_dir = os.path.join(scratch_dir, "index")
+    postings.write.parquet(os.path.join(index_dir, "postings"))
+    norms.write.parquet(os.path.join(index_dir, "norms"))
+    result = search_index(spark, index_dir, "eau puits", 3)
+    assert [(r.id, round(r.score, 9)) for r in result.orderBy("rank").collect()] == \
+        [(i, round(s, 9)) for i, s in brute("eau puits", 3)]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "In(term" in plan or "term IN" in plan
