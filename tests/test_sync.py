@@ -63,7 +63,7 @@ def test_changes_and_corpus(spark, data_root, scratch_dir, collection):
     expected_corpus.update(replaced)
     assert new_corpus == expected_corpus
 
-    new_ledger = {r.id: r.rev for r in versioned.read_current(spark, store.ledger_root).collect()}
+    new_ledger = {r.id: r.rev for r in store.current_ledger(spark).collect()}
     old_ledger = {r.id: r.rev for r in led.collect()}
     for r in result:
         if r.action == "delete":
@@ -105,8 +105,10 @@ def test_compaction_keeps_the_corpus(spark, data_root, scratch_dir):
     run(spark, tables, "console", scratch_dir)
     store = sync.SyncStore(scratch_dir, "console")
     before = sorted(tuple(r) for r in store.current_corpus(spark).collect())
+    ledger_before = sorted(tuple(r) for r in store.current_ledger(spark).collect())
     assert store.compact(spark) is not None
     assert sorted(tuple(r) for r in store.current_corpus(spark).collect()) == before
+    assert sorted(tuple(r) for r in store.current_ledger(spark).collect()) == ledger_before
     run(spark, tables, "console", scratch_dir)
     assert sorted(tuple(r) for r in store.current_corpus(spark).collect()) == before
 
