@@ -136,3 +136,18 @@ def test_failure_in_one_collection_leaves_the_others(spark, data_root, scratch_d
     assert versioned.read_current(spark, sync.SyncStore(root, "survey").ledger_root) is not None
     assert versioned.read_current(spark, sync.SyncStore(root, "document").ledger_root) is not None
     assert versioned.read_current(spark, sync.SyncStore(root, "console").ledger_root) is None
+
+
+def test_corpus_log_marks_deletes(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.01")
+    result = run(spark, tables, "document", scratch_dir).collect()
+    store = sync.SyncStore(scratch_dir, "document")
+    log = {r.id: (r.deleted, r.content) for r in spark.read.parquet(os.path.join(store.corpus_log_root, "run=0"))
+           .collect()}
+    for r in result:
+        if r.action == "delete" or r.status == "empty":
+            assert log[r.id] == (True, None)
+        elif r.status == "ok":
+            assert log[r.id] == (False, r.content)
+        else:
+            assert r.id not in log
