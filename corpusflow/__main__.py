@@ -1,7 +1,8 @@
 """Run one corpusflow job from the command line.
 
-    spark-submit -m corpusflow sync_all_collections --tables /data/tables --out /data/runs/today
     python -m corpusflow survey_texts --tables /data/tables --master "local[*]" --show 5
+    spark-submit --py-files corpusflow.zip corpusflow/__main__.py sync_all_collections \
+        --tables /data/tables --out /data/runs/today
 
 The job's result is written as Parquet to ``--out`` (or shown), and the row
 count is printed.  Outputs of jobs with side effects go under the store
