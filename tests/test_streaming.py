@@ -53,3 +53,24 @@ def test_dashboard_stream_restart(spark, data_root, scratch_dir):
     once = as_set(stream_sync(spark, source.replace("console_snapshot", "console_snapshot*"), "console",
                               os.path.join(scratch_dir, "store1")))
     assert resumed == once
+
+
+def test_survey_tombstones(spark, scratch_dir):
+    import json
+
+    def doc(state, text):
+        return json.dumps({"state": state, "design": {"name": {"fr": text}}})
+
+    # Versions arrive in two files (two micro-batches); all rows are made up for the test.
+    first = [("a", "1", doc("active", "A un")), ("b", "2", doc("active", "B deux")),
+             ("c", "1", doc("active", "C un")), ("", "1", doc("active", "vide")),
+             ("d", "1", "[not an object]"), ("e", "1", doc("draft", "brouillon"))]
+    second = [("a", "2", doc("active", "A deux")), ("b", "2", doc("deleted", "B supprimé")),
+              ("c", "0", doc("deleted", "C vieux"))]
+    inbox = os.path.join(scratch_dir, "in")
+    for name, rows in (("p0", first), ("p1", second)):
+        spark.createDataFrame(rows, "id string, rev string, doc string").coalesce(1) \
+            .write.parquet(os.path.join(inbox, name))
+    result = stream_sync(spark, os.path.join(inbox, "*"), "survey", os.path.join(scratch_dir, "store"))
+    got = sorted((r.id, r.rev, r.content) for r in result.collect())
+    assert got == [("a", 2, "A deux."), ("c", 1, "C un.")]
