@@ -74,3 +74,22 @@ def test_survey_tombstones(spark, scratch_dir):
     result = stream_sync(spark, os.path.join(inbox, "*"), "survey", os.path.join(scratch_dir, "store"))
     got = sorted((r.id, r.rev, r.content) for r in result.collect())
     assert got == [("a", 2, "A deux."), ("c", 1, "C un.")]
+
+
+def test_dashboard_stream_ignores_stale_versions(spark, scratch_dir):
+    import json
+
+    def doc(name):
+        return json.dumps({"design": {"tabs": [{"type": "dashboard", "name": name}]}})
+
+    # Versions arrive in two files (two micro-batches); all rows are made up for the test.
+    first = [("x", "5-aa", None, doc("Cinq")), ("y", None, "3b", doc("Trois"))]
+    second = [("x", "4-bb", None, doc("Quatre")), ("y", "v9", None, doc("Sans chiffre")),
+              ("z", "1", None, "{broken")]
+    inbox = os.path.join(scratch_dir, "in")
+    for name, rows in (("p0", first), ("p1", second)):
+        spark.createDataFrame(rows, "id string, rev string, _rev string, doc string").coalesce(1) \
+            .write.parquet(os.path.join(inbox, name))
+    result = stream_sync(spark, os.path.join(inbox, "*"), "console", os.path.join(scratch_dir, "store"))
+    got = sorted((r.id, r.rev, r.content) for r in result.collect())
+    assert got == [("x", 5, "Cinq."), ("y", 3, "Trois.")]
