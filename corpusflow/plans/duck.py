@@ -145,14 +145,19 @@ FROM (SELECT *, {dialect} AS dialect,
   FROM fragment_lines WHERE {where}))"""
 
 
+def survey_walkable(doc: str) -> str:
+    """A survey can be walked: one JSON object whose design.name, if present, is an object."""
+    return (f"({is_obj(doc)} AND COALESCE((CASE WHEN {is_obj(doc)} THEN "
+            f"json_type({doc}, '$.design.name') END) IN ('OBJECT'), true))")
+
+
 def survey_walk() -> str:
     """Ordered base-language strings of every resolved survey, as rows
     ``sid, sortkey, text``: a recursive descent over ``json_tree`` nodes that
     skips disabled objects and excluded key paths, ranking ``name`` then
     ``text`` before other keys."""
     surveys = resolved("survey", ", arg_max(doc, COALESCE(rev_n, " + NULL_REV_KEY + ")) AS doc")
-    walkable = (f"{is_obj('doc')} AND COALESCE((CASE WHEN {is_obj('doc')} THEN "
-                f"json_type(doc, '$.design.name') END) IN ('OBJECT'), true)")
+    walkable = survey_walkable("doc")
     falsy = ("(d.type = 'NULL' OR (d.type = 'BOOLEAN' AND d.atom = 'false') OR d.atom = '\"\"' "
              "OR (d.type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND TRY_CAST(d.atom AS DOUBLE) = 0) "
              "OR (d.type IN ('ARRAY', 'OBJECT') AND d.value IN ('[]', '{}')))")

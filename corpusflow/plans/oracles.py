@@ -8,7 +8,7 @@ too; ``revision_conflicts`` reports whether such ties differ in the tables.
 
 from __future__ import annotations
 
-from corpusflow.plans import changes, corpus, documents, dumps, reports, texts
+from corpusflow.plans import changes, corpus, documents, dumps, reports, sync, texts
 
 # name -> (job of (spark, tables_dir), DuckDB SQL over the tables as views)
 ORACLES = {
@@ -71,6 +71,8 @@ ORACLES = {
     "corpus_health_report": (reports.corpus_health_report, reports.CORPUS_HEALTH_REPORT_SQL),
     "fetch_latency_report": (reports.fetch_latency_report, reports.FETCH_LATENCY_REPORT_SQL),
     "revision_conflicts": (reports.revision_conflicts, reports.REVISION_CONFLICTS_SQL),
+    "sync_surveys": (sync.sync_surveys, sync.SYNC_SURVEYS_SQL),
+    "sync_dashboards": (sync.sync_dashboards, sync.SYNC_DASHBOARDS_SQL),
     "text_change_report": (reports.text_change_report, reports.TEXT_CHANGE_REPORT_SQL),
 }
 
