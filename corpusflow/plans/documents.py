@@ -114,7 +114,9 @@ def filter_downloadable(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fetch(ids_ext: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scripted download of ``id, extension`` rows with their content."""
     outcomes = fetch.fetch_outcomes(ids_ext.select("id"), read_table(spark, tables_dir, "fetch_responses"))
-    latest = fetch.latest_files(_files(spark, tables_dir)).select("id", F.col("content").alias("file_content"))
+    # Only the requested ids' files take part in choosing the latest file.
+    wanted = _files(spark, tables_dir).join(ids_ext.select("id"), "id", "left_semi")
+    latest = fetch.latest_files(wanted).select("id", F.col("content").alias("file_content"))
     content = F.when(F.col("status") == "ok", F.coalesce("file_content", F.lit(b"").cast("binary")))
     return (ids_ext.join(outcomes, "id", "inner").join(latest, "id", "left")
             .select("id", "extension", "status", "attempts", "last_status", content.alias("content")))
