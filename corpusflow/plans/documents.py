@@ -122,16 +122,20 @@ def _fetch(ids_ext: DataFrame, spark: SparkSession, tables_dir: str) -> DataFram
             .select("id", "extension", "status", "attempts", "last_status", content.alias("content")))
 
 
+def _downloadable_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    downloadable = filter_downloadable(spark, tables_dir)
+    return downloadable.groupBy("id").agg(F.min("extension").alias("extension"))
+
+
 def fetch_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download every downloadable document with bounded retries."""
-    downloadable = filter_downloadable(spark, tables_dir)
-    ids = downloadable.groupBy("id").agg(F.min("extension").alias("extension"))
-    return _fetch(ids, spark, tables_dir)
+    return _fetch(_downloadable_ids(spark, tables_dir), spark, tables_dir)
 
 
 def count_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of successful and failed downloads."""
-    return fetch.count_fetch_outcomes(fetch_documents(spark, tables_dir))
+    """Number of successful and failed downloads (no file bytes are read)."""
+    ids = _downloadable_ids(spark, tables_dir).select("id")
+    return fetch.count_fetch_outcomes(fetch.fetch_outcomes(ids, read_table(spark, tables_dir, "fetch_responses")))
 
 
 def download_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
