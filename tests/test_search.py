@@ -38,6 +38,8 @@ def test_top_k_matches_brute_force(spark):
 
 
 def test_index_round_trip_and_pushdown(spark, scratch_dir):
+    import contextlib
+    import io
     import os
 
     from corpusflow.operators.search import build_index
@@ -51,5 +53,7 @@ def test_index_round_trip_and_pushdown(spark, scratch_dir):
     result = search_index(spark, index_dir, "eau puits", 3)
     assert [(r.id, round(r.score, 9)) for r in result.orderBy("rank").collect()] == \
         [(i, round(s, 9)) for i, s in brute("eau puits", 3)]
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "In(term" in plan or "term IN" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        result.explain("formatted")
+    assert "PushedFilters: [In(term" in out.getvalue()
