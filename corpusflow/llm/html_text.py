@@ -54,6 +54,10 @@ class PageParser(HTMLParser):
         self.parts: list[str] = []
         self.linked = self.plain = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed; counting them takes a tenth of the time."""
+        return j
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
