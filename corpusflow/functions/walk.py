@@ -10,6 +10,8 @@ assembly, joins -- is done by Spark expressions.
 from __future__ import annotations
 
 import json
+import re
+import sys
 
 # Survey subtrees that never hold indexable text, as root-anchored key paths
 # (array positions add no path step).
@@ -24,12 +26,29 @@ DEFAULT_LANGUAGE = "fr"
 SURVEY_FIRST_KEYS = ("name", "text")
 
 
+# Python frames a walk may use: several per level of nesting, for documents as
+# deep as Spark's own JSON parser takes (1,000 levels).
+WALK_FRAMES = 10_000
+_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
+
+
+def _reject_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def load_object(text):
-    """Parse text that must be one JSON object; None otherwise."""
+    """Parse text that must be one JSON object; None otherwise.
+
+    Half of a surrogate pair (an emoji cut in two) cannot be stored as UTF-8,
+    so it becomes '?', as Spark's own parser has it."""
     if text is None:
         return None
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), WALK_FRAMES))
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_constant=_reject_constant)
+        if _SURROGATE_ESCAPE.search(text):
+            plain = json.dumps(value, ensure_ascii=False).encode("utf-8", "replace")
+            value = json.loads(plain)
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None

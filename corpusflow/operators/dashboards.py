@@ -66,6 +66,10 @@ def dashboard_walk(docs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"ok": ok, "tabs": tabs, "blocks": blocks, "legends": legends, "visuals": visuals})
 
 
+# Keeps one call per document in plans that use several fields of the walk.
+dashboard_walk = dashboard_walk.asNondeterministic()
+
+
 def walked(dashboards: DataFrame) -> DataFrame:
     """``id, w``: the walk of every dashboard whose doc is a JSON object."""
     return (dashboards.select("id", dashboard_walk("doc").alias("w"))

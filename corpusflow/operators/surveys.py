@@ -9,7 +9,7 @@ returned array, so no shuffle is needed after the snapshot is resolved.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,8 @@ NODE_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
+# Both walks are marked non-deterministic so that a plan using several of their
+# fields keeps one call per document.
 @F.pandas_udf(WALK_TYPE)
 def survey_walk(docs: pd.Series) -> pd.DataFrame:
     """Walk each survey document: (walkable, base language, ordered base-language strings)."""
@@ -50,6 +52,9 @@ def survey_walk(docs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"walkable": walkable, "base": bases, "fragments": fragments})
 
 
+survey_walk = survey_walk.asNondeterministic()
+
+
 @F.pandas_udf(NODE_TYPE)
 def survey_nodes(docs: pd.Series) -> pd.Series:
     """Node table of each survey document in walk order; NULL when it cannot be walked."""
@@ -64,12 +69,21 @@ def survey_nodes(docs: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+survey_nodes = survey_nodes.asNondeterministic()
+
+
+def language_of(doc: str = "doc") -> Column:
+    """Base language of a survey document: ``design.name._base`` when it is a
+    string, else 'fr'.  Only that field is parsed into a value, so neither the
+    document's size nor repeated keys elsewhere matter."""
+    found = F.from_json(doc, "design struct<name struct<_base variant>>")["design"]["name"]["_base"]
+    base = F.when(is_json_object(doc) & (F.schema_of_variant(found) == "STRING"), found.cast("string"))
+    return F.coalesce(base, F.lit(walk.DEFAULT_LANGUAGE))
+
+
 def base_language(snapshot: DataFrame) -> DataFrame:
-    """``id, base``: ``design.name._base`` when it is a string, else 'fr'."""
-    found = F.expr("try_variant_get(try_parse_json(doc), '$.design.name._base', 'variant')")
-    base = (F.when(is_json_object("doc") & (F.schema_of_variant(found) == "STRING"),
-                   found.cast("string")))
-    return snapshot.select("id", F.coalesce(base, F.lit(walk.DEFAULT_LANGUAGE)).alias("base"))
+    """``id, base``: the base language of every survey row."""
+    return snapshot.select("id", language_of().alias("base"))
 
 
 def walked(surveys: DataFrame) -> DataFrame:

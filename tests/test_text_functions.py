@@ -88,7 +88,7 @@ def test_field_text(spark):
 def test_parse_json_list(spark):
     values = ['["a","b"]', "bad", None, "", "null", '{"a":1}', "[1, null]", "[bad", "[]"]
     got = one_col(spark, values, parse_json_list("v"))
-    assert got == [["a", "b"], [], [], [], [], [], ["1", None], [], []]
+    assert got == [["a", "b"], [], [], [], [], [], ["1", "null"], [], []]
 
 
 def test_split_file_name(spark):
