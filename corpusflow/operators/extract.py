@@ -66,7 +66,7 @@ def make_decoder(decoders: dict):
                 decoded = _as_parts(fn(bytes(data)))
             except Exception as exc:  # any decode failure is reported per file
                 ok.append(False)
-                errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                errors.append(f"{type(exc).__name__}: {exc}")
                 parts.append(None)
                 continue
             ok.append(True)
@@ -132,7 +132,9 @@ def decode_files(files: DataFrame, using: Decoders = BUILT_IN) -> DataFrame:
     """Add ``decoded`` and the raw text layout ``raw`` (stripped) to files with
     ``content`` and ``ext``; raw is NULL for kinds without a decoder or when
     decoding failed."""
-    routed = F.when(F.col("ext").isin(*using.kinds), using.udf()("content", "ext"))
+    # A UDF runs for every row even inside ``when``: other kinds send no bytes to it.
+    known = F.col("ext").isin(*using.kinds)
+    routed = F.when(known, using.udf()(F.when(known, F.col("content")), F.col("ext")))
     with_decoded = files.withColumn("decoded", routed)
     raw = F.when(F.col("decoded.ok"), strip_ws(F.expr(layout_sql("decoded", "ext", using.headed_kinds))))
     return with_decoded.withColumn("raw", raw)
