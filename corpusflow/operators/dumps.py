@@ -33,9 +33,14 @@ def _ddl_from_variant_schema(schema: str) -> str:
     """Turn a merged variant schema into a Spark DDL type.  Types that conflict
     across objects (VARIANT) and null-only fields (VOID) become STRING, so the
     value is kept as text."""
-    ddl = schema.replace("OBJECT<", "STRUCT<")
-    ddl = re.sub(r"\bVARIANT\b|\bVOID\b", "STRING", ddl)
-    return re.sub(r"([<,]\s*)([^<>,:`]+?):\s", lambda m: f"{m.group(1)}`{m.group(2).strip()}`: ", ddl)
+    types = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+
+    def translate(token: re.Match) -> str:
+        quoted, bare_name, type_name = token.groups()
+        return quoted or (f"`{bare_name}`" if bare_name else types[type_name])
+
+    # Field names are quoted or followed by a colon; types are neither.
+    return re.sub(r"(`(?:[^`]|``)*`)|(\w+)(?=:)|\b(OBJECT|VARIANT|VOID)\b", translate, schema)
 
 
 def infer_object_schema(pieces: DataFrame, column: str = "json_str") -> str | None:

@@ -26,9 +26,11 @@ def dialect_of(file_col: Column) -> Column:
     return out
 
 
-def _index(field: Column) -> Column:
+def _index(field: Column) -> tuple[Column, Column]:
+    """(whether the field is an integer of any length, its value or NULL beyond int)."""
     stripped = strip_ws(field)
-    return F.when(stripped.rlike(_INT), stripped.try_cast("int"))
+    is_index = F.coalesce(stripped.rlike(_INT), F.lit(False))
+    return is_index, F.when(is_index, stripped.try_cast("int"))
 
 
 def _drop_final_lf(value: Column) -> Column:
@@ -37,7 +39,8 @@ def _drop_final_lf(value: Column) -> Column:
 
 def parse_fragment_lines(lines: DataFrame) -> DataFrame:
     """``file, line_no, dialect, valid, id, idx, text``: every line checked
-    under its file's dialect; the parsed fields are NULL when not valid."""
+    under its file's dialect; the parsed fields are NULL when not valid, and
+    ``idx`` also when the line's index is beyond the int range."""
     dialect = dialect_of(F.col("file"))
     stripped = strip_ws("value")
     survey_fields = F.split(stripped, "\t")
@@ -45,14 +48,14 @@ def parse_fragment_lines(lines: DataFrame) -> DataFrame:
     three = F.split(raw, "\t", 3)
     n3 = F.size(three)
 
-    survey_idx = _index(F.get(survey_fields, 1))
-    console_idx = _index(F.get(three, 1))
-    survey_ok = (F.size(survey_fields) == 3) & survey_idx.isNotNull()
-    console_ok = (n3 == 3) & console_idx.isNotNull()
+    survey_has_idx, survey_idx = _index(F.get(survey_fields, 1))
+    middle_is_idx, console_idx = _index(F.get(three, 1))
+    survey_ok = (F.size(survey_fields) == 3) & survey_has_idx
+    console_ok = (n3 == 3) & middle_is_idx
     merged_ok = (raw != "") & (n3 >= 2)
     merged_idx = F.when(n3 == 3, console_idx)
     merged_text = (F.when(n3 == 2, F.get(three, 1))
-                   .when(console_idx.isNotNull(), F.get(three, 2))
+                   .when(middle_is_idx, F.get(three, 2))
                    .otherwise(F.concat(F.get(three, 1), F.lit("\t"), F.get(three, 2))))
 
     parsed = lines.select("file", "line_no", dialect.alias("dialect"), stripped.alias("_s"),
@@ -97,9 +100,9 @@ def assemble_fragment_texts(lines: DataFrame) -> DataFrame:
     """``id, content``: merged fragments in (file, line_no) order, punctuated and
     joined by one space, line feeds turned to spaces.
 
-    Two-level assembly: each (id, file) pair is joined first, map-side of the
-    shuffle on id, so a hot id arrives as one piece per file instead of one
-    row per line."""
+    Two-level assembly: the lines of each (id, file) pair are joined first,
+    spread over tasks by both keys; a hot id then reaches its own task as one
+    piece per file instead of one row per line."""
     frags = merged_fragments(lines).withColumn("text", punctuate("text"))
     per_file = (frags.groupBy("id", "file")
                 .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))),
