@@ -16,6 +16,11 @@ def split_file_name(c) -> tuple[Column, Column]:
     return item_id, ext
 
 
+def names_a_file(item_id: str | None) -> bool:
+    """``is_safe_id`` for one value, for writers that run outside Spark expressions."""
+    return bool(item_id) and not any(part in item_id for part in ("/", "\\", ".."))
+
+
 def is_safe_id(c) -> Column:
     """True when an id can name a file: not empty, no '/', '\\\\' or '..'."""
     col = F.col(c) if isinstance(c, str) else c

@@ -55,9 +55,8 @@ def remove_deleted_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _survey_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved = keys.resolve_remote(snapshot(spark, tables_dir, "survey"), "survey")
-    langue = surveys.base_language(resolved.select("id", "doc")).withColumnRenamed("base", "langue")
     names = F.from_json(F.get_json_object("doc", "$.design.name"), "map<string,variant>")
-    with_lang = resolved.join(langue, "id")
+    with_lang = resolved.withColumn("langue", surveys.language_of())
     value = F.element_at(names, F.col("langue"))
     nom = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
     return with_lang.select("id", "rev", "langue", F.when(is_json_object("doc"), nom).alias("nom"))
@@ -81,7 +80,7 @@ def parse_json_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the corpus as ``<collection>/<id>.txt``; unsafe ids are reported."""
     texts = read_table(spark, tables_dir, "corpus_texts")
-    safe, rejected = sinks.safe_rows(texts)
+    safe, rejected = sinks.safe_rows(texts, "id", "collection")
     run = new_run_dir(spark, "corpus_files")
     rejected.select("collection", "id").write.parquet(os.path.join(run, "rejected_ids"))
     rows = safe.select("collection", "id", F.concat("id", F.lit(".txt")).alias("name"), "content")

@@ -148,10 +148,10 @@ def download_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "downloads")
     fetched.write.parquet(os.path.join(run, "fetched"))
     written = spark.read.parquet(os.path.join(run, "fetched"))
-    ok, _ = sinks.safe_rows(written.filter(F.col("status") == "ok"))
-    (sinks.write_per_key(ok.withColumn("name", F.concat("id", F.lit("."), "extension")),
-                         os.path.join(run, "files"), "name", "content", binary=True)
-     .write.parquet(os.path.join(run, "receipts")))
+    ok = written.filter(F.col("status") == "ok")
+    _, rejected = sinks.safe_rows(ok, "id", "extension")
+    rejected.select("id", "extension").write.parquet(os.path.join(run, "rejected_files"))
+    sinks.write_binary_per_key(ok, os.path.join(run, "files")).write.parquet(os.path.join(run, "receipts"))
     fetch.count_fetch_outcomes(written).write.parquet(os.path.join(run, "counts"))
     return written.select("id", "extension", "status", "attempts", "last_status",
                           F.when(F.col("status") == "ok", F.length("content").cast("long")).alias("length"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.paths import is_safe_id
 from corpusflow.session import local_path
+from corpusflow.sources.files import is_missing_path
 
 
 CHANGE_ACTIONS = ("create", "update", "delete")
@@ -30,7 +33,10 @@ def read_change_set(spark, path: str, action: str) -> DataFrame:
     schema; an action without ids loads as an empty set."""
     try:
         return spark.read.schema(ID_SET_SCHEMA).json(os.path.join(path, f"action={action}"))
-    except AnalysisException:  # no id had this action: the folder was not written
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        # No id had this action: the folder was not written.
         return spark.createDataFrame([], ID_SET_SCHEMA)
 
 
@@ -56,6 +62,9 @@ def _write_partition(root: str, binary: bool):
             for name, payload in zip(names, data):
                 raw = payload if binary else payload.encode("utf-8")
                 target = os.path.join(root, name)
+                if ".." in name.split("/") or os.path.isabs(name):
+                    sizes.append(None)
+                    continue
                 os.makedirs(os.path.dirname(target), exist_ok=True)
                 # Write aside, then rename over the target: a retried task
                 # rewrites the same bytes and readers never see half a file.
@@ -78,6 +87,7 @@ def _posix(path: str) -> str:
 
 def write_per_key(df: DataFrame, root: str, name_col: str, data_col: str, binary: bool = False) -> DataFrame:
     """Write one file per row at ``root/<name>``; returns receipts ``name, bytes``.
+    A name that would lead out of ``root`` is not written: its bytes are NULL.
 
     Runs on the executors (``mapInArrow``), so nothing passes through the
     driver; files of other names are left alone.  The folder must be shared by
@@ -98,14 +108,15 @@ def write_text_per_key(df: DataFrame, root: str, id_col: str = "id", text_col: s
 def write_binary_per_key(df: DataFrame, root: str, id_col: str = "id", ext_col: str = "extension",
                          content_col: str = "content") -> DataFrame:
     """``root/<id>.<ext>`` holding each row's bytes, overwriting; returns receipts."""
-    safe, _ = safe_rows(df, id_col)
+    safe, _ = safe_rows(df, id_col, ext_col)
     named = safe.withColumn("_name", F.concat(F.col(id_col), F.lit("."), F.col(ext_col)))
     return write_per_key(named, root, "_name", content_col, binary=True)
 
 
-def safe_rows(df: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
-    """(rows whose id can name a file, rejected rows)."""
-    ok = is_safe_id(F.col(id_col))
+def safe_rows(df: DataFrame, *name_cols: str) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``name_cols``, by default the id, can each be part of a file's
+    path; rejected rows)."""
+    ok = reduce(and_, [is_safe_id(c) for c in name_cols or ("id",)])
     return df.filter(ok), df.filter(~F.coalesce(ok, F.lit(False)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,21 @@ def scan_jsonl(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.json(path)
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """True for the error of reading a path that does not exist; any other
+    read failure must not pass for "nothing there yet"."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def scan_id_list(spark: SparkSession, path: str) -> DataFrame:
-    """Ids from JSON lines ``{"id": ...}``; malformed lines and null ids are dropped."""
-    lines = spark.read.text(path)
+    """Ids from JSON lines ``{"id": ...}``; malformed lines and null ids are
+    dropped, and a path that does not exist gives no ids."""
+    try:
+        lines = spark.read.text(path)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return spark.createDataFrame([], ID_LIST_SCHEMA)
     return (lines.select(F.from_json("value", ID_LIST_SCHEMA).alias("r"))
             .select("r.id").dropna())
 

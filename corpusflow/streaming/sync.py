@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from corpusflow.functions.jsontext import is_json_object
 from corpusflow.functions.revisions import order_key
 from corpusflow.functions.text import strip_ws
 from corpusflow.operators import dashboards, keys, surveys
+from corpusflow.sources.files import is_missing_path
 
 CORPUS_SCHEMA = "id string, rev int, content string"
 
@@ -65,7 +67,10 @@ def current_corpus(spark: SparkSession, log_root: str) -> DataFrame:
     entries without text left out."""
     try:
         log = spark.read.schema(LOG_SCHEMA).option("basePath", log_root).parquet(os.path.join(log_root, "batch_id=*"))
-    except Exception:  # nothing logged yet
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        # Nothing logged yet.
         return spark.createDataFrame([], CORPUS_SCHEMA)
     latest = (log.groupBy("id").agg(F.max_by(F.struct("rev", "tombstone", "content"), "batch_id").alias("e"))
               .select("id", "e.*"))
@@ -73,16 +78,19 @@ def current_corpus(spark: SparkSession, log_root: str) -> DataFrame:
 
 
 def stream_sync(spark: SparkSession, snapshot_path: str, collection: str, store_dir: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming sync over all available snapshot files (a folder
     that receives new files, or a glob), then return the corpus table
-    ``id, rev, content``.
+    ``id, rev, content``.  A backlog is taken in one batch unless
+    ``max_files_per_trigger`` splits it.
 
     ``store_dir`` holds the streaming checkpoint and the corpus versions; run
     again with the same folder to resume from the checkpoint."""
     schema = spark.read.parquet(snapshot_path).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(snapshot_path))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(snapshot_path)
     winners = _winners(_versions(stream, collection))
     log_root = os.path.join(store_dir, "corpus_log")
     query = (winners.writeStream.outputMode("update")
