@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.revisions import revision_number
+from corpusflow.functions.text import strip_ws
 from corpusflow.operators.keys import resolve_remote, survey_state
 
 ACTIONS = ("create", "update", "delete")
@@ -70,29 +71,23 @@ def detect_soft_deletes(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
             .select("id"))
 
 
-def change_set(snapshot: DataFrame, ledger: DataFrame, collection: str,
-               resolved: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
-    """``id, action, rev`` (plus the ``carry`` columns of the chosen remote row)
-    for one collection, one row per changed id.
+def change_set(snapshot: DataFrame, ledger: DataFrame, collection: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``id, action, rev`` for one collection, one row per changed id.
 
     Surveys are state-aware: only ``active`` surveys are created or updated, and
     a remote state ``deleted`` deletes.  Dashboards and documents compare
-    revisions only.  An id only in the ledger is always a delete.  The remote
-    side is resolved once and stays partitioned by id into the full outer join,
-    so carried payloads are shuffled once.
+    revisions only.  An id only in the ledger is always a delete.
+
+    ``carry`` adds columns of the chosen remote row to created and updated ids
+    (NULL for deletes).  The diff itself moves ids, revisions and a fingerprint
+    of those columns; the columns are read again for the changed ids only.
     """
     derived = {"state": survey_state("doc")} if collection == "survey" else {}
-    if resolved is None:
-        remote = resolve_remote(snapshot, collection, carry=list(carry), derived=derived)
-    else:
-        remote = resolved
-        for name, expr in derived.items():
-            if name not in remote.columns:
-                remote = remote.withColumn(name, expr)
-    cols = [F.col("id"), F.col("rev"), F.lit(True).alias("remote"), *[F.col(c) for c in carry]]
-    if collection == "survey":
-        cols.append(F.col("state"))
-    joined = remote.select(*cols).join(
+    if carry:
+        derived["payload_key"] = F.xxhash64(*carry)
+    remote = resolve_remote(snapshot, collection, carry=[], derived=derived,
+                            tie_break="payload_key" if carry else None)
+    joined = remote.withColumn("remote", F.lit(True)).join(
         _ledger(ledger).withColumn("known", F.lit(True)), "id", "full_outer")
     newer = F.col("rev") > F.col("ledger_rev")
     if collection == "survey":
@@ -105,8 +100,14 @@ def change_set(snapshot: DataFrame, ledger: DataFrame, collection: str,
         action = (F.when(F.col("remote").isNull(), "delete")
                   .when(F.col("known").isNull(), "create")
                   .when(newer, "update"))
-    return (joined.select("id", action.alias("action"), "rev", *carry)
-            .filter(F.col("action").isNotNull()))
+    changed = joined.withColumn("action", action).filter(F.col("action").isNotNull())
+    if not carry:
+        return changed.select("id", "action", "rev")
+    wanted = changed.filter(F.col("action") != "delete").select("id", "payload_key")
+    payloads = (snapshot.select(strip_ws("id").alias("id"), F.xxhash64(*carry).alias("payload_key"), *carry)
+                .join(wanted, ["id", "payload_key"], "left_semi")
+                .dropDuplicates(["id"]).drop("payload_key"))
+    return changed.select("id", "action", "rev").join(payloads, "id", "left")
 
 
 def stale_revisions(resolved: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -30,11 +30,12 @@ def remote_revision(df: DataFrame, collection: str) -> Column:
 
 
 def resolve_remote(snapshot: DataFrame, collection: str, carry: list[str] | None = None,
-                   derived: dict[str, Column] | None = None) -> DataFrame:
+                   derived: dict[str, Column] | None = None, tie_break: str | None = None) -> DataFrame:
     """One row per trimmed id: ``id, rev, n_rows`` and the ``carry`` columns
     (default: every raw column but ``id`` and ``rev``) plus ``derived`` per-row
     expressions, taken from the row with the highest revision (NULL lowest;
-    ties broken arbitrarily).  ``rev`` is the parsed revision number.
+    ties go to the highest ``tie_break`` field, or arbitrarily without one).
+    ``rev`` is the parsed revision number.
 
     Only the carried columns travel through the shuffle, so callers that need
     no payload pass ``carry=[]`` and move ids and revisions only."""
@@ -50,7 +51,10 @@ def resolve_remote(snapshot: DataFrame, collection: str, carry: list[str] | None
     fields = list(carry) + list(derived)
     aggs = [F.max("rev").alias("rev"), F.count(F.lit(1)).alias("n_rows")]
     if fields:
-        aggs.append(F.max_by(F.struct(*fields), order_key(F.col("rev"))).alias("best"))
+        rank = order_key(F.col("rev"))
+        if tie_break:
+            rank = F.struct(rank.alias("rev"), F.col(tie_break).alias("tie"))
+        aggs.append(F.max_by(F.struct(*fields), rank).alias("best"))
     grouped = rows.groupBy("id").agg(*aggs)
     return grouped.select("id", "rev", *([F.col("best." + f).alias(f) for f in fields]), "n_rows")
 
