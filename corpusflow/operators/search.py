@@ -37,7 +37,9 @@ def build_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     postings ``term, id, tf`` sorted by term; norms ``id, collection, norm``."""
     counts = (docs.select("id", F.explode(tokens("content")).alias("term"))
               .groupBy("term", "id").agg(F.count(F.lit(1)).alias("tf")))
-    postings = counts.sortWithinPartitions("term").select("term", "id", "tf")
+    # Ranges of terms, so that a query opens only the files of its own terms; the
+    # id splits a term that most texts hold.
+    postings = counts.repartitionByRange("term", "id").sortWithinPartitions("term", "id").select("term", "id", "tf")
     norms = (counts.groupBy("id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"))
              .join(docs.select("id", "collection"), "id"))
     return postings, norms

@@ -67,7 +67,7 @@ def revision_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for collection, table in SNAPSHOTS.items():
         snap = read_table(spark, tables_dir, table)
         rows = (snap.select(F.lit(collection).alias("collection"), strip_ws("id").alias("id"),
-                            keys.remote_revision(snap, collection).alias("rev"), "doc")
+                            keys.remote_revision(snap, collection).alias("rev"), F.sha2("doc", 256).alias("doc"))
                 .filter(F.col("id") != ""))
         per_rev = rows.groupBy("collection", "id", "rev").agg(
             F.count(F.lit(1)).alias("rows"),
