@@ -89,18 +89,19 @@ def export_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def publish_survey_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_survey_index(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
     """Post one record per survey with content to the index and keep receipts.
 
-    Without a configured endpoint the records are dropped as files in an
-    outbox folder, one per id, which an index loader picks up."""
+    ``transport`` posts to the index service (see ``index.publish_records``).
+    Without one the records are dropped as files in an outbox folder, one per
+    id, which an index loader picks up."""
     view = read_table(spark, tables_dir, "index_view").filter(F.col("content").isNotNull() & (F.col("content") != ""))
     latest = (view.groupBy("id").agg(F.max_by(F.struct(*[c for c in view.columns if c != "id"]),
                                               order_key(F.col("rev"))).alias("r"))
               .select("id", "r.*"))
     records = corpus.build_index_records(latest).select("id", "payload")
     run = new_run_dir(spark, "index")
-    receipts = publish_records(records, FileDropTransport(os.path.join(run, "outbox")))
+    receipts = publish_records(records, transport or FileDropTransport(os.path.join(run, "outbox")))
     receipts.write.parquet(os.path.join(run, "receipts"))
     return spark.read.parquet(os.path.join(run, "receipts"))
 

@@ -135,6 +135,19 @@ def test_only_a_missing_path_means_nothing_yet(spark, scratch_dir, monkeypatch):
         versioned.latest_version(spark, scratch_dir)
 
 
+def test_sync_downloads_through_a_transport(spark, scratch_dir):
+    def transport():
+        return lambda item, extension: (200, b"a,b") if item == "a" else (404, None)
+
+    doc = json.dumps({"name": "n", "extension": "csv"})
+    snapshot = rows(spark, [("a", "1-x", doc), ("b", "1-x", doc)], "id string, rev string, doc string")
+    result = sync.sync_documents_with(spark, snapshot, rows(spark, [], "id string, rev int"),
+                                      rows(spark, [], sync.CORPUS_SCHEMA), None, None, scratch_dir, transport)
+    assert {r.id: (r.status, r.reason) for r in result.collect()} == {
+        "a": ("empty", "no_text_or_below_min_chars"), "b": ("error", "download_failed")}
+    assert os.listdir(os.path.join(scratch_dir, "document", "downloads")) == ["a.csv"]
+
+
 def test_downloads_are_stored_before_the_ledger_commit(spark, scratch_dir, monkeypatch):
     doc = json.dumps({"name": "n", "extension": "csv"})
     snapshot = rows(spark, [("a", "1-x", doc)], "id string, rev string, doc string")
