@@ -33,5 +33,6 @@ def search_index(spark: SparkSession, index_dir: str, query: str, k: int = 10) -
 
 def semantic_top_k(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
     """The ``k`` published texts nearest to ``query``: indexes the corpus, then
-    answers from the index."""
+    answers from the index.  Nearness is the weighted overlap of words, so a
+    text that shares no word with the query is never found."""
     return search_index(spark, build_search_index(spark, tables_dir), query, k)
