@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +41,15 @@ class Element(NamedTuple):
 class PageParser(HTMLParser):
     """Text blocks of a page and the containers that hold them.
 
-    ``paths`` holds each container's generalised path: tags with their
-    classes, numbers as ``#``.  ``blocks`` holds (container, text, share of
-    text in links) in page order.
+    ``labels`` holds each container's tag with its classes, numbers as ``#``,
+    and ``paths`` a digest of the labels from the page's root down to it, which
+    stays short however deep a page nests.  ``blocks`` holds (container, text,
+    whether most of it is links) in page order.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.paths, self.parents = [""], [-1]
+        self.labels, self.paths, self.parents = [""], [""], [-1]
         self.blocks: list[tuple[int, str, bool]] = []
         self.open: list[Element] = []
         self.parts: list[str] = []
@@ -85,7 +86,8 @@ class PageParser(HTMLParser):
         node = above.node
         if tag not in INLINE and tag not in SELF_ENDING and not skipped:
             label = ".".join([tag, *sorted(re.sub(r"\d+", "#", values.get("class", "")).split())])
-            self.paths.append(f"{self.paths[node]}>{label}")
+            self.labels.append(label)
+            self.paths.append(xxhash.xxh3_128_hexdigest(f"{self.paths[node]}>{label}".encode("utf-8", "replace")))
             self.parents.append(node)
             node = len(self.paths) - 1
         self.open.append(Element(tag, node, skipped))
@@ -127,16 +129,17 @@ def best_container(page: PageParser, share: float = 0.7) -> int:
 
     ``article`` and ``main`` come before other containers, the longest first.
     """
-    held: Counter[int] = Counter()
+    held = [0] * len(page.paths)
     for node, text, linked in page.blocks:
-        while node >= 0 and not linked:
-            held[node] += len(text)
-            node = page.parents[node]
-    total = held[0]
-    semantic = [n for n in held if re.search(r">(article|main)[^>]*$", page.paths[n])]
+        held[node] += 0 if linked else len(text)
+    for node in range(len(held) - 1, 0, -1):  # children come after their parents
+        held[page.parents[node]] += held[node]
+    if not held[0]:
+        return 0
+    semantic = [n for n, label in enumerate(page.labels) if held[n] and label.split(".")[0] in ("article", "main")]
     if semantic:
         return max(semantic, key=lambda n: (held[n], n))
-    return max((n for n in held if held[n] >= share * total), default=0)
+    return max(n for n in range(len(held)) if held[n] >= share * held[0])
 
 
 def inside(page: PageParser, path: str) -> list[str]:

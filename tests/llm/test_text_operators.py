@@ -26,10 +26,18 @@ TEXT = "Title & more One bold line. Two <three> four. a b"
 
 def test_page_text_leaves_out_what_surrounds_the_article():
     page = parse(PAGE.format(n=7, side="short"))
-    assert page.paths[best_container(page)].endswith("div.wrap>div.entry.post-#")
+    assert page.labels[best_container(page)] == "div.entry.post-#"
     assert " ".join(inside(page, page.paths[best_container(page)])) == TEXT
 
 
+def test_deeply_nested_page_stays_small():
+    # Made-up page that never closes its containers.
+    page = parse("<div class=x>word " * 30_000)
+    assert sum(map(len, page.paths)) < 1_000_000
+    assert len(" ".join(inside(page, ""))) == 5 * 30_000 - 1
+    assert best_container(page) == 9_001  # the innermost one around 21,000 of the 30,000 words
+
+
 def test_pages_of_a_host_agree_on_the_container(spark):
     # On the last page the side text is longer than the article; the host's other pages outvote it.
     rows = [(i, "http://H.example/" + str(i), PAGE.format(n=i, side="short"), "old") for i in range(5)]
