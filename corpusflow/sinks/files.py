@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import os
-import shutil
 import uuid
 from functools import reduce
 from operator import and_
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.paths import is_safe_id
-from corpusflow.session import local_path
+from corpusflow.sinks.stores import open_store, put_file
 from corpusflow.sources.files import is_missing_path
 
 
@@ -53,49 +53,35 @@ def write_raw_documents(df: DataFrame, path: str, column: str = "doc") -> None:
 WRITE_RECEIPT = "name string, bytes long"
 
 
-def _write_partition(root: str, binary: bool):
+def _write_partition(root: str, binary: bool, filesystem: fs.FileSystem | None):
     def write(batches):
+        store, folder = (filesystem, root) if filesystem else open_store(root)
         for batch in batches:
             names = batch.column("name").to_pylist()
-            data = batch.column("data").to_pylist()
             sizes = []
-            for name, payload in zip(names, data):
-                raw = payload if binary else payload.encode("utf-8")
-                target = os.path.join(root, name)
+            for name, payload in zip(names, batch.column("data").to_pylist()):
                 if ".." in name.split("/") or os.path.isabs(name):
                     sizes.append(None)
-                    continue
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                # Write aside, then rename over the target: a retried task
-                # rewrites the same bytes and readers never see half a file.
-                tmp = f"{target}.{uuid.uuid4().hex}.part"
-                with open(tmp, "wb") as fh:
-                    fh.write(raw)
-                os.replace(tmp, target)
-                sizes.append(len(raw))
+                else:
+                    raw = payload if binary else payload.encode("utf-8")
+                    sizes.append(put_file(store, os.path.join(folder, name), [raw]))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sizes, pa.int64())],
                                              ["name", "bytes"])
     return write
 
 
-def _posix(path: str) -> str:
-    posix = local_path(path)
-    if posix is None:
-        raise ValueError(f"per-item files need a folder mounted on every executor, not {path}")
-    return posix
-
-
-def write_per_key(df: DataFrame, root: str, name_col: str, data_col: str, binary: bool = False) -> DataFrame:
+def write_per_key(df: DataFrame, root: str, name_col: str, data_col: str, binary: bool = False,
+                  filesystem: fs.FileSystem | None = None) -> DataFrame:
     """Write one file per row at ``root/<name>``; returns receipts ``name, bytes``.
     A name that would lead out of ``root`` is not written: its bytes are NULL.
 
     Runs on the executors (``mapInArrow``), so nothing passes through the
-    driver; files of other names are left alone.  The folder must be shared by
-    all executors.  Call ``.count()`` or save the receipts to run it."""
-    root = _posix(root)
-    os.makedirs(root, exist_ok=True)
+    driver; files of other names are left alone.  ``root`` is a folder mounted on
+    all executors or the URI of a store (``hdfs://``, ``s3a://`` ...);
+    ``filesystem`` names the store where a URI cannot carry its options.  Call
+    ``.count()`` or save the receipts to run it."""
     rows = df.select(F.col(name_col).alias("name"), F.col(data_col).alias("data"))
-    return rows.mapInArrow(_write_partition(root, binary), WRITE_RECEIPT)
+    return rows.mapInArrow(_write_partition(root, binary, filesystem), WRITE_RECEIPT)
 
 
 def write_text_per_key(df: DataFrame, root: str, id_col: str = "id", text_col: str = "content") -> DataFrame:
@@ -120,23 +106,36 @@ def safe_rows(df: DataFrame, *name_cols: str) -> tuple[DataFrame, DataFrame]:
     return df.filter(ok), df.filter(~F.coalesce(ok, F.lit(False)))
 
 
+def _join_parts(folder: str, target: str):
+    def join(batches):
+        source, path = open_store(folder)
+        parts = sorted(f.path for f in source.get_file_info(fs.FileSelector(path)) if f.base_name.startswith("part-"))
+
+        def chunks():
+            for part in parts:
+                with source.open_input_stream(part, compression=None) as data:
+                    while chunk := data.read(1 << 22):
+                        yield chunk
+
+        for batch in batches:
+            put_file(*open_store(target), chunks())
+            yield batch
+    return join
+
+
 def write_single_ndjson(lines: DataFrame, target: str, order_by: list[str], column: str = "json") -> str:
     """Write ``column`` of ``lines`` in ``order_by`` order as exactly one file at ``target``.
 
-    A folder at ``target`` is refused.  The sort is global; the final
-    single-partition step only concatenates sorted partitions."""
-    posix_target = _posix(target)
-    if os.path.isdir(posix_target):
+    A folder at ``target`` is refused.  All tasks sort and write their range of
+    the order; one task then copies the sorted parts into the file, a few MB at
+    a time."""
+    store, path = open_store(target)
+    if store.get_file_info(path).type == fs.FileType.Directory:
         raise IsADirectoryError(f"refusing to replace folder {target}")
     staging = f"{target}.{uuid.uuid4().hex}.staging"
-    (lines.orderBy(*order_by).select(column).coalesce(1)
-     .write.mode("errorifexists").text(staging))
-    posix_staging = _posix(staging)
-    parts = [p for p in os.listdir(posix_staging) if p.startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file, found {len(parts)}")
-    os.replace(os.path.join(posix_staging, parts[0]), posix_target)
-    shutil.rmtree(posix_staging)  # the staging folder was created above, in this call
+    lines.orderBy(*order_by).select(column).write.mode("errorifexists").option("compression", "none").text(staging)
+    lines.sparkSession.range(0, 1, 1, 1).mapInArrow(_join_parts(staging, target), "id long").collect()
+    store.delete_dir(open_store(staging)[1])  # the staging folder was created above, in this call
     return target
 
 

@@ -3,6 +3,7 @@
 import json
 import os
 
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from corpusflow.sinks import files as sinks
@@ -23,6 +24,20 @@ def test_per_key_files_are_idempotent(spark, scratch_dir):
     assert sorted(os.listdir(root)) == ["a.txt", "b.txt"]
 
 
+def test_per_key_files_on_other_stores(spark, scratch_dir):
+    df = spark.createDataFrame([("a/b.txt", "un"), ("../x", "no")], "name string, content string")
+    by_uri, by_store = (os.path.join(scratch_dir, x) for x in ("uri", "store"))
+    os.makedirs(by_store)
+    # A file system that is not the local one takes the way of object stores.
+    store = fs.SubTreeFileSystem(by_store, fs.LocalFileSystem())
+    for _ in range(2):
+        for receipts in (sinks.write_per_key(df, f"file://{by_uri}", "name", "content"),
+                         sinks.write_per_key(df, "texts", "name", "content", filesystem=store)):
+            assert {r.name: r.bytes for r in receipts.collect()} == {"a/b.txt": 2, "../x": None}
+    for folder in (os.path.join(by_uri, "a"), os.path.join(by_store, "texts", "a")):
+        assert os.listdir(folder) == ["b.txt"]
+
+
 def test_json_array_export_round_trip(spark, scratch_dir):
     rows = [(str(i), None if i % 4 == 0 else f"n{i}", "pdf") for i in range(40)] + [("7", "n7", "pdf")]
     df = spark.createDataFrame(rows, "id string, nom string, extension string").repartition(5)
