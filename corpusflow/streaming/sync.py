@@ -1,15 +1,15 @@
 """Keep texts current from a stream of item versions.
 
-Each input row is a version of an item.  A streaming ``groupBy(id)`` with
-``max_by`` keeps, in the state store, the winning version per id (highest
-revision, NULL lowest; for surveys a tombstone beats an active version of
-the same revision).  In update mode every micro-batch emits the ids whose
-winner changed; ``foreachBatch`` appends them to the corpus change log as the
-partition ``batch_id=<n>``, overwriting that partition only, so a batch
-replayed after a restart rewrites the same rows and each batch is applied
-once.  A batch costs what it changed, not the size of the corpus.  The
-current corpus is the latest logged entry per id, without tombstones; the
-result does not depend on batch boundaries.
+Each input row is a version of an item.  ``foreachBatch`` appends the winning
+version per id of every micro-batch to a change log, as the partition
+``batch_id=<n>``; a batch replayed after a restart rewrites that partition
+only.  A batch costs what it brings, not the size of the corpus, and the
+stream keeps no state but its checkpointed progress.
+
+Reading the corpus ranks the logged versions of each id: the highest revision
+wins (NULL lowest), for surveys a tombstone beats an active version of the same
+revision.  The result does not depend on batch boundaries.  ``compact`` folds
+the log into a base table, so that reading does not slow down with its age.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from corpusflow.functions.jsontext import is_json_object
 from corpusflow.functions.revisions import order_key
 from corpusflow.functions.text import strip_ws
 from corpusflow.operators import dashboards, keys, surveys
+from corpusflow.sinks import versioned
 from corpusflow.sources.files import is_missing_path
 
 CORPUS_SCHEMA = "id string, rev int, content string"
@@ -55,26 +56,53 @@ def _winners(versions: DataFrame) -> DataFrame:
 LOG_SCHEMA = "id string, rev int, tombstone boolean, content string, batch_id long"
 
 
+def _log_root(store_dir: str) -> str:
+    return os.path.join(store_dir, "corpus_log")
+
+
+def _base_root(store_dir: str) -> str:
+    """Folded logs; version ``n`` covers the batches before ``n``."""
+    return os.path.join(store_dir, "corpus_base")
+
+
 def _append_batch(log_root: str):
     def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("id", "rev", "tombstone", "content")
-         .write.mode("overwrite").parquet(os.path.join(log_root, f"batch_id={batch_id}")))
+        _winners(batch).write.mode("overwrite").parquet(os.path.join(log_root, f"batch_id={batch_id}"))
     return append
 
 
-def current_corpus(spark: SparkSession, log_root: str) -> DataFrame:
-    """``id, rev, content``: the latest logged entry of each id, tombstones and
-    entries without text left out."""
+def _log(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Logged versions with the ``batch_id`` that brought them."""
+    root = _log_root(store_dir)
     try:
-        log = spark.read.schema(LOG_SCHEMA).option("basePath", log_root).parquet(os.path.join(log_root, "batch_id=*"))
+        return spark.read.schema(LOG_SCHEMA).option("basePath", root).parquet(os.path.join(root, "batch_id=*"))
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
-        # Nothing logged yet.
-        return spark.createDataFrame([], CORPUS_SCHEMA)
-    latest = (log.groupBy("id").agg(F.max_by(F.struct("rev", "tombstone", "content"), "batch_id").alias("e"))
-              .select("id", "e.*"))
-    return latest.filter(~F.col("tombstone") & F.col("content").isNotNull()).select("id", "rev", "content")
+        return spark.createDataFrame([], LOG_SCHEMA)  # nothing logged yet
+
+
+def _current_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The winning version of every id, tombstones included."""
+    base, log = versioned.read_current(spark, _base_root(store_dir)), _log(spark, store_dir)
+    if base is not None:
+        log = log.filter(F.col("batch_id") >= versioned.latest_version(spark, _base_root(store_dir)))
+    versions = log.drop("batch_id")
+    return _winners(versions if base is None else base.unionByName(versions))
+
+
+def current_corpus(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``id, rev, content`` of every item that is not deleted and has text."""
+    return (_current_versions(spark, store_dir).filter(~F.col("tombstone") & F.col("content").isNotNull())
+            .select("id", "rev", "content"))
+
+
+def compact(spark: SparkSession, store_dir: str) -> None:
+    """Fold the logged batches into a new base table.  Run it between streaming
+    runs; the folded partitions are no longer read and may be retired."""
+    last = _log(spark, store_dir).agg(F.max("batch_id")).first()[0]
+    if last is not None and (versioned.latest_version(spark, _base_root(store_dir)) or 0) <= last:
+        versioned.commit_version(_current_versions(spark, store_dir), _base_root(store_dir), last + 1)
 
 
 def stream_sync(spark: SparkSession, snapshot_path: str, collection: str, store_dir: str,
@@ -84,18 +112,16 @@ def stream_sync(spark: SparkSession, snapshot_path: str, collection: str, store_
     ``id, rev, content``.  A backlog is taken in one batch unless
     ``max_files_per_trigger`` splits it.
 
-    ``store_dir`` holds the streaming checkpoint and the corpus versions; run
+    ``store_dir`` holds the streaming checkpoint and the change log; run
     again with the same folder to resume from the checkpoint."""
     schema = spark.read.parquet(snapshot_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(snapshot_path)
-    winners = _winners(_versions(stream, collection))
-    log_root = os.path.join(store_dir, "corpus_log")
-    query = (winners.writeStream.outputMode("update")
+    query = (_versions(stream, collection).writeStream
              .option("checkpointLocation", os.path.join(store_dir, "checkpoint"))
-             .foreachBatch(_append_batch(log_root))
+             .foreachBatch(_append_batch(_log_root(store_dir)))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_corpus(spark, log_root)
+    return current_corpus(spark, store_dir)

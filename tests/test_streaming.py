@@ -3,7 +3,7 @@
 import os
 
 from corpusflow.operators import keys, surveys
-from corpusflow.streaming.sync import stream_sync
+from corpusflow.streaming.sync import compact, current_corpus, stream_sync
 from corpusflow.sources.tables import snapshot
 
 
@@ -46,7 +46,10 @@ def test_dashboard_stream_restart(spark, data_root, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     os.makedirs(inbox)
     os.rename(parts[0], os.path.join(inbox, "a"))
-    stream_sync(spark, os.path.join(inbox, "*"), "console", store)
+    first = as_set(stream_sync(spark, os.path.join(inbox, "*"), "console", store))
+    for _ in range(2):  # folding the log changes nothing, also when nothing is new
+        compact(spark, store)
+        assert as_set(current_corpus(spark, store)) == first
     os.rename(parts[1], os.path.join(inbox, "b"))
     os.rename(parts[2], os.path.join(inbox, "c"))
     resumed = as_set(stream_sync(spark, os.path.join(inbox, "*"), "console", store))
@@ -75,6 +78,13 @@ def test_survey_tombstones(spark, scratch_dir):
     got = sorted((r.id, r.rev, r.content) for r in result.collect())
     assert got == [("a", 2, "A deux."), ("c", 1, "C un.")]
 
+    # A deleted item stays deleted when an older version arrives after the log was folded.
+    compact(spark, os.path.join(scratch_dir, "store"))
+    spark.createDataFrame([("b", "1", doc("active", "B vieux"))], "id string, rev string, doc string") \
+        .write.parquet(os.path.join(inbox, "p2"))
+    late = stream_sync(spark, os.path.join(inbox, "*"), "survey", os.path.join(scratch_dir, "store"))
+    assert sorted((r.id, r.rev, r.content) for r in late.collect()) == got
+
 
 def test_dashboard_stream_ignores_stale_versions(spark, scratch_dir):
     import json
