@@ -239,27 +239,28 @@ def widget_own(block: dict):
     return texts, legends, visual
 
 
+def dashboard_type_tabs(doc: dict) -> list[tuple]:
+    """``(tab, name, blocks)`` of each tab of type 'dashboard', values as parsed."""
+    tabs = _get(doc, "design", "tabs")
+    return [(n, tab.get("name"), _get(tab, "design", "items", "blocks"))
+            for n, tab in enumerate(tabs if isinstance(tabs, list) else ())
+            if isinstance(tab, dict) and tab.get("type") == "dashboard"]
+
+
 def walk_dashboard(doc: dict):
     """Tabs, blocks, legends and visual types of one dashboard document.
 
     Returns ``(tabs, blocks, legends, visuals)``:
 
-    * tabs: ``(tab, name, name_is_string, blocks_json, texts)`` for each
-      dashboard tab, with its widget texts children first;
+    * tabs: ``(tab, name, texts)`` for each dashboard tab: its name if that is
+      a string, and its widget texts children first;
     * blocks: ``(tab, pos, depth, widget_type, rich)`` for every block object,
       parent first;
     * legends: children first over the whole dashboard;
     * visuals: parent first over the whole dashboard.
     """
     tabs_out, blocks_out, legends, visuals = [], [], [], []
-    tabs = _get(doc, "design", "tabs")
-    if not isinstance(tabs, list):
-        return tabs_out, blocks_out, legends, visuals
-    for tab_no, tab in enumerate(tabs):
-        if not isinstance(tab, dict) or tab.get("type") != "dashboard":
-            continue
-        name = tab.get("name")
-        blocks = _get(tab, "design", "items", "blocks")
+    for tab_no, name, blocks in dashboard_type_tabs(doc):
         texts: list = []
         # Post-order walk with an explicit stack: (blocks list, position, path).
         # Each frame is visited twice: 'enter' emits parent-first facts and
@@ -289,5 +290,5 @@ def walk_dashboard(doc: dict):
                 _, own_texts, own_legends = frame
                 texts.extend(own_texts)
                 legends.extend(own_legends)
-        tabs_out.append((tab_no, json_text(name), isinstance(name, str), json_text(blocks), texts))
+        tabs_out.append((tab_no, name if isinstance(name, str) else None, texts))
     return tabs_out, blocks_out, legends, visuals

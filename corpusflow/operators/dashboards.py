@@ -26,8 +26,6 @@ WALK_TYPE = T.StructType([
     T.StructField("tabs", T.ArrayType(T.StructType([
         T.StructField("tab", T.IntegerType()),
         T.StructField("name", T.StringType()),
-        T.StructField("name_is_string", T.BooleanType()),
-        T.StructField("blocks", T.StringType()),
         T.StructField("texts", T.ArrayType(T.StringType())),
     ]))),
     T.StructField("blocks", T.ArrayType(T.StructType([
@@ -40,6 +38,11 @@ WALK_TYPE = T.StructType([
     T.StructField("legends", T.ArrayType(T.StringType())),
     T.StructField("visuals", T.ArrayType(T.StringType())),
 ])
+TABS_TYPE = T.ArrayType(T.StructType([
+    T.StructField("tab", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("blocks", T.StringType()),
+]))
 
 
 @F.pandas_udf(WALK_TYPE)
@@ -57,8 +60,7 @@ def dashboard_walk(docs: pd.Series) -> pd.DataFrame:
             continue
         t, b, lg, vs = walk.walk_dashboard(doc)
         ok.append(True)
-        tabs.append([{"tab": a, "name": n, "name_is_string": s, "blocks": bl, "texts": tx}
-                     for a, n, s, bl, tx in t])
+        tabs.append([{"tab": a, "name": n, "texts": tx} for a, n, tx in t])
         blocks.append([{"tab": a, "pos": p, "depth": d, "widget_type": w, "rich": r}
                        for a, p, d, w, r in b])
         legends.append(lg)
@@ -76,10 +78,17 @@ def walked(dashboards: DataFrame) -> DataFrame:
             .filter("w.ok"))
 
 
-def dashboard_tabs(walks: DataFrame) -> DataFrame:
-    """``id, tab, name, blocks`` for each tab of type 'dashboard'."""
-    return (walks.select("id", F.explode("w.tabs").alias("t"))
-            .select("id", "t.tab", "t.name", "t.blocks"))
+@F.pandas_udf(TABS_TYPE)
+def tab_blocks(docs: pd.Series) -> pd.Series:
+    """Name and blocks of each dashboard tab, as JSON text where they are not strings."""
+    return pd.Series([[{"tab": n, "name": walk.json_text(name), "blocks": walk.json_text(blocks)}
+                       for n, name, blocks in walk.dashboard_type_tabs(walk.load_object(text) or {})] for text in docs],
+                     dtype=object)
+
+
+def dashboard_tabs(dashboards: DataFrame) -> DataFrame:
+    """``id, tab, name, blocks`` for each tab of type 'dashboard' of ``id, doc`` rows."""
+    return dashboards.select("id", F.inline(tab_blocks("doc")))
 
 
 def flatten_blocks(walks: DataFrame) -> DataFrame:
@@ -146,7 +155,7 @@ def fragments_sql() -> str:
     """Ordered fragments of a walked dashboard: per tab its name (if a string)
     then its texts, then the two summary lines when not empty."""
     per_tab = ("flatten(transform(w.tabs, t -> concat("
-               "CASE WHEN t.name_is_string THEN array(t.name) ELSE array() END, t.texts)))")
+               "CASE WHEN t.name IS NOT NULL THEN array(t.name) ELSE array() END, t.texts)))")
     summaries = f"filter(array({legends_line()}, {visuals_line()}), x -> x IS NOT NULL)"
     return f"concat({per_tab}, {summaries})"
 

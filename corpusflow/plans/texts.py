@@ -69,7 +69,7 @@ def dashboard_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_tabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard-type tabs of every dashboard."""
-    return dashboards.dashboard_tabs(_dashboard_walks(spark, tables_dir))
+    return dashboards.dashboard_tabs(resolved_dashboards(spark, tables_dir))
 
 
 def flatten_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
