@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.functions.jsontext import field_text
 from corpusflow.functions.paths import split_file_name as split_name
-from corpusflow.operators import catalog, changes, extract, fetch
+from corpusflow.operators import catalog, changes, extract, fetch, keys
 from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
@@ -157,6 +158,41 @@ def download_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.when(F.col("status") == "ok", F.length("content").cast("long")).alias("length"))
 
 
+def _utc_time(text):
+    """ISO-8601 text as a timestamp, in UTC unless it names a zone; NULL if unreadable."""
+    iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.when(text.contains("T"), text).otherwise(F.concat(text, F.lit("T00:00:00"))))
+    zoned = F.when(iso.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$") & iso.rlike("T.*[Z+-]"), iso).otherwise(F.concat(iso, F.lit("Z")))
+    return zoned.try_cast("timestamp")
+
+
+def reconcile_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, status, files``: stored downloads against the document catalog.
+
+    'orphan' files belong to no document, 'missing' documents could be
+    downloaded but have no file, 'stale' files are older than their document,
+    the rest is 'current'.  Writes the ids to fetch again and the paths to
+    retire; no file is read or removed."""
+    files = sources.with_file_keys(read_table(spark, tables_dir, "document_files").select("path", "modificationTime"))
+    stored = files.groupBy("id").agg(F.countDistinct("path").alias("files"), F.max("modificationTime").alias("stored_at"))
+    best = keys.resolve_remote(snapshot(spark, tables_dir, "document"), "document", carry=[], derived={
+        "extension": field_text("doc", "extension"), "modified_on": _utc_time(field_text("doc", "_modified_on"))})
+    wanted = catalog.filter_downloadable(best).select("id", F.lit(True).alias("downloadable"))
+    documents = best.select("id", "modified_on", F.lit(True).alias("known")).join(wanted, "id", "left")
+    status = (F.when(F.col("known").isNull(), "orphan")
+              .when(F.col("files").isNull(), F.when(F.col("downloadable"), "missing"))
+              .when(F.col("stored_at") < F.col("modified_on"), "stale").otherwise("current"))
+    run = new_run_dir(spark, "reconcile")
+    (documents.join(stored, "id", "full_outer").withColumn("status", status).filter(F.col("status").isNotNull())
+     .select("id", "status", F.coalesce("files", F.lit(0)).cast("long").alias("files"), "downloadable")
+     .write.parquet(os.path.join(run, "status")))
+    result = spark.read.parquet(os.path.join(run, "status"))
+    sinks.write_jsonl(result.filter("downloadable AND status IN ('missing', 'stale')").select("id"),
+                      os.path.join(run, "fetch_again"))
+    (files.join(result.filter("status = 'orphan'"), "id", "left_semi").select("path").distinct()
+     .write.parquet(os.path.join(run, "retired_files")))
+    return result.drop("downloadable")
+
+
 # --- DuckDB restatements of the results, used by the tests ----------------
 
 _NAME = "regexp_extract(path, '([^/]*)$', 1)"
@@ -226,3 +262,18 @@ SELECT id, extension, status, attempts, last_status,
        CASE WHEN status = 'ok' THEN CAST(octet_length(content) AS BIGINT) END AS length
 FROM ({_fetch_sql(_MANIFEST)})
 """
+
+RECONCILE_DOWNLOADS_SQL = f"""
+WITH docs AS (SELECT id, {_d.field('doc', 'extension')} AS ext, TRY_CAST({_d.field('doc', '_modified_on')} AS TIMESTAMPTZ) AS modified
+              FROM {_d.resolved('document', f", arg_max(doc, COALESCE(rev_n, {_d.NULL_REV_KEY})) AS doc")}),
+stored AS (SELECT split_part(regexp_extract(path, '([^/]*)$', 1), '.', 1) AS id, count(DISTINCT path) AS files,
+                  max(modificationTime) AS at FROM document_files GROUP BY 1)
+SELECT * FROM (
+  SELECT COALESCE(d.id, s.id) AS id,
+         CASE WHEN d.id IS NULL THEN 'orphan'
+              WHEN s.id IS NULL THEN CASE WHEN lower({_d.strip('ext')}) NOT IN ({", ".join(f"'{e}'" for e in ("", *catalog.SKIPPED_EXTENSIONS))})
+                                          THEN 'missing' END
+              WHEN s.at < modified THEN 'stale' ELSE 'current' END AS status,
+         COALESCE(files, 0) AS files
+  FROM docs d FULL OUTER JOIN stored s ON d.id = s.id) WHERE status IS NOT NULL
+"""

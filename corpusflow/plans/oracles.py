@@ -73,6 +73,9 @@ ORACLES = {
     "revision_conflicts": (reports.revision_conflicts, reports.REVISION_CONFLICTS_SQL),
     "sync_surveys": (sync.sync_surveys, sync.SYNC_SURVEYS_SQL),
     "sync_dashboards": (sync.sync_dashboards, sync.SYNC_DASHBOARDS_SQL),
+    "reconcile_downloads": (documents.reconcile_downloads, documents.RECONCILE_DOWNLOADS_SQL),
+    "source_access_list": (reports.source_access_list, reports.SOURCE_ACCESS_LIST_SQL),
+    "usage_report": (reports.usage_report, reports.USAGE_REPORT_SQL),
     "text_change_report": (reports.text_change_report, reports.TEXT_CHANGE_REPORT_SQL),
 }
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpusflow.functions.jsontext import field_text, is_json_object
 from corpusflow.functions.text import MAX_CHARS, MIN_CHARS, normalize_text, strip_ws
 from corpusflow.functions.revisions import order_key
 from corpusflow.operators import changes, dashboards, keys, surveys
@@ -106,6 +107,73 @@ def text_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("collection", "id", "action", status.alias("status"))
 
 
+def fetch_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency percentiles of download answers per status, to set timeouts and
+    retries.  Network errors form the row without a status.  Each percentile is
+    a latency that occurred, off by at most 0.1 percent of the answers in rank,
+    so the sketch a task sends on stays small however many answers there are."""
+    answers = read_table(spark, tables_dir, "fetch_responses")
+    names = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+    at = F.percentile_approx("latency_ms", list(names.values()), 1000)
+    found = answers.groupBy("status").agg(F.count(F.lit(1)).alias("answers"), at.alias("p"))
+    return found.select("status", "answers", *[F.get("p", F.lit(i)).alias(name) for i, name in enumerate(names)])
+
+
+def usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day with an event: distinct events and users, users seen for the
+    first time, and users active in the seven days up to it.
+
+    A user counts as active from a day of use until seven days later or the
+    next day of use.  Those spans do not overlap, so the running sum of users
+    who enter and leave gives the active users without counting anyone twice."""
+    events = (read_table(spark, tables_dir, "events").filter(F.col("ts").isNotNull())
+              .select(F.to_date("ts").alias("day"), "event_id", "user_id"))
+    per_day = events.groupBy("day").agg(F.countDistinct("event_id").alias("events"))
+    days_of_user = Window.partitionBy("user_id").orderBy("day")
+    use = (events.filter(F.col("user_id").isNotNull()).select("user_id", "day").distinct()
+           .select("day", (F.row_number().over(days_of_user) == 1).cast("int").alias("new"),
+                   F.least(F.date_add("day", 7), F.lead("day").over(days_of_user)).alias("leaves")))
+    moves = use.select(F.inline(F.array(
+        F.struct("day", F.lit(1).alias("users"), "new", F.lit(1).alias("active")),
+        F.struct(F.col("leaves").alias("day"), F.lit(0).alias("users"), F.lit(0).alias("new"), F.lit(-1).alias("active")))))
+    daily = moves.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("users", "new", "active")])
+    # One row per calendar day: small enough for one task at any number of events.
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (daily.join(per_day, "day", "full_outer").withColumn("users_7d", F.sum("active").over(until))
+            .filter(F.col("events").isNotNull())
+            .select("day", "events", *[F.coalesce(c, F.lit(0)).cast("long").alias(name) for c, name in
+                                       (("users", "users"), ("new", "new_users"), ("users_7d", "users_7d"))]))
+
+
+def source_access_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``group_id, id, role, nom``: which groups may see which published
+    documents, so that answers cite only sources their reader can open.
+
+    Only strings in the lists ``admins`` and ``viewers`` name a group; a
+    document without any is granted to nobody."""
+    lists = F.from_json("doc", "admins variant, viewers variant")
+
+    def groups(name: str):
+        items = F.try_variant_get(lists[name], "$", "array<variant>")
+        texts = F.transform(F.filter(items, lambda x: F.schema_of_variant(x) == "STRING"), lambda x: x.cast("string"))
+        return F.coalesce(F.array_distinct(F.filter(texts, lambda x: x != "")), F.array().cast("array<string>"))
+
+    best = keys.resolve_remote(read_table(spark, tables_dir, SNAPSHOTS["document"]), "document", carry=[], derived={
+        "nom": field_text("doc", "name"),
+        "admins": F.when(is_json_object("doc"), groups("admins")),
+        "viewers": F.when(is_json_object("doc"), groups("viewers"))})
+    published = (read_table(spark, tables_dir, "corpus_texts")
+                 .filter((F.col("collection") == "document") & (strip_ws("content") != "")).select("id"))
+
+    def grants(names, role: str):
+        return F.transform(names, lambda g: F.struct(g.alias("group_id"), F.lit(role).alias("role")))
+
+    return (best.join(published, "id", "left_semi")
+            .select("id", "nom", F.inline(F.concat(grants(F.col("admins"), "admin"),
+                                                   grants(F.array_except("viewers", "admins"), "viewer"))))
+            .select("group_id", "id", "role", "nom"))
+
+
 # --- DuckDB restatements of the results, used by the tests ----------------
 
 ORPHAN_TEXTS_SQL = "SELECT c.collection, c.id, length(c.content) AS chars FROM corpus_texts c WHERE NOT EXISTS (" + \
@@ -152,3 +220,29 @@ SELECT r.collection, r.id, r.action,
             WHEN r.new IS NULL THEN 'emptied' WHEN r.new = c.content THEN 'unchanged' ELSE 'changed' END AS status
 FROM rebuilt r LEFT JOIN corpus_texts c ON c.collection = r.collection AND c.id = r.id
 """
+
+USAGE_REPORT_SQL = """
+WITH e AS (SELECT CAST(ts AS DATE) AS day, event_id, user_id FROM events WHERE ts IS NOT NULL),
+days AS (SELECT day, count(DISTINCT event_id) AS events, count(DISTINCT user_id) AS users FROM e GROUP BY day),
+started AS (SELECT day, count(*) AS n FROM (SELECT min(day) AS day FROM e WHERE user_id IS NOT NULL GROUP BY user_id)
+            GROUP BY day),
+week AS (SELECT d.day, count(DISTINCT e.user_id) AS n FROM days d JOIN e ON e.day BETWEEN d.day - 6 AND d.day GROUP BY d.day)
+SELECT day, events, users, COALESCE(started.n, 0) AS new_users, week.n AS users_7d
+FROM days LEFT JOIN started USING (day) JOIN week USING (day)
+"""
+
+_GRANTED = f"""
+SELECT d.id, {_d.field('doc', 'name')} AS nom, role, json_extract_string(item, '$') AS group_id
+FROM (SELECT id, doc, 'admin' AS role, unnest(CASE WHEN json_type(doc, '$.admins') = 'ARRAY'
+             THEN json_extract(doc, '$.admins[*]') END) AS item FROM best
+      UNION ALL
+      SELECT id, doc, 'viewer', unnest(CASE WHEN json_type(doc, '$.viewers') = 'ARRAY'
+             THEN json_extract(doc, '$.viewers[*]') END) FROM best) d
+WHERE json_type(item) = 'VARCHAR' AND json_extract_string(item, '$') <> ''"""
+
+SOURCE_ACCESS_LIST_SQL = f"""
+WITH best AS (SELECT id, doc FROM {_d.resolved('document', f", arg_max(doc, COALESCE(rev_n, {_d.NULL_REV_KEY})) AS doc")}
+              WHERE {_d.is_obj('doc')} AND id IN (SELECT id FROM corpus_texts WHERE collection = 'document'
+                                                  AND {_d.strip('content')} <> ''))
+SELECT group_id, id, min(role) AS role, min(nom) AS nom FROM ({_GRANTED}) GROUP BY group_id, id
+"""

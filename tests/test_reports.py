@@ -28,3 +28,17 @@ def test_revision_conflicts(spark, scratch_dir):
     ])
     got = sorted(tuple(r) for r in reports.revision_conflicts(spark, folder).collect())
     assert got == [("survey", "a", 3, 2, 2), ("survey", "c", None, 2, 2)]
+
+
+def test_latency_percentiles_are_latencies_near_their_rank(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    seen = {}
+    for r in pq.read_table(os.path.join(tables, "fetch_responses.parquet")).to_pylist():
+        seen.setdefault(r["status"], []).append(r["latency_ms"])
+    got = {r.status: r for r in reports.fetch_latency_percentiles(spark, tables).collect()}
+    assert {status: r.answers for status, r in got.items()} == {status: len(x) for status, x in seen.items()}
+    for status, values in seen.items():
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p95", 0.95), ("p99", 0.99)):
+            v, n = got[status][name], len(values)
+            assert v in values
+            assert sum(x <= v for x in values) >= (q - 0.01) * n and sum(x < v for x in values) <= (q + 0.01) * n
