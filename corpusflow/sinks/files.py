@@ -150,9 +150,14 @@ def _array_per_partition(batches):
 def export_json_arrays(df: DataFrame, path: str) -> None:
     """Export rows as JSON array text files: one array per input partition.
 
-    Rows are serialized by Spark (``to_json``) and each partition's rows are
-    joined into one array on its executor, so there is no shuffle and nothing
-    is collected on the driver; an array is as large as one input split.
-    NULL fields are omitted from the objects."""
-    rows = df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+    Rows are serialized by Spark (``to_json``); NULL fields are omitted from
+    the objects."""
+    write_document_arrays(df.select(F.to_json(F.struct(*df.columns)).alias("doc")), path)
+
+
+def write_document_arrays(df: DataFrame, path: str, column: str = "doc") -> None:
+    """JSON texts as array files: each partition's are joined into one array on
+    its executor, so there is no shuffle and nothing is collected on the driver;
+    an array is as large as one input split."""
+    rows = df.select(F.col(column).alias("value")).filter(F.col("value").isNotNull())
     rows.mapInArrow(_array_per_partition, "value string").write.mode("errorifexists").text(path)

@@ -151,3 +151,43 @@ def test_corpus_log_marks_deletes(spark, data_root, scratch_dir):
             assert log[r.id] == (False, r.content)
         else:
             assert r.id not in log
+
+
+class RefusingIndex:
+    """Stands in for an index service that rejects ids starting with some digits."""
+
+    def __init__(self, refused):
+        self.refused = refused
+
+    def __call__(self):
+        return lambda item_id, payload: 503 if item_id[0] in self.refused else 200
+
+
+def test_index_holds_the_new_corpus(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.01")
+    collections = ("survey", "console", "document")
+
+    def synced(name, index):
+        """Corpus by (collection, id) and index changes of the last run."""
+        root = os.path.join(scratch_dir, name)
+        sync.sync_all_with(spark, tables, root, index)
+        stores = [sync.SyncStore(root, c) for c in collections]
+        corpus = {(s.collection, r.id): r.content for s in stores for r in s.current_corpus(spark).collect()}
+        sent = [(s.collection, *r) for s in stores
+                for r in spark.read.parquet(s.index_changes_path(s.committed_run(spark))).collect()]
+        return corpus, sent
+
+    new_corpus, sent = synced("all", RefusingIndex(""))
+    index = {(r.collection, r.id): r.content for r in read_table(spark, tables, "corpus_texts").collect()}
+    for collection, item_id, action, _, content in sent:
+        if action == "delete":
+            del index[collection, item_id]  # only texts that were there are deleted
+        else:
+            index[collection, item_id] = content
+    assert index == new_corpus and {x[2] for x in sent} == {"upsert", "delete"}
+
+    # What the index refuses is not committed and is sent again.
+    _, first = synced("some", RefusingIndex("0123"))
+    corpus, again = synced("some", RefusingIndex(""))
+    assert sorted(first, key=repr) == sorted(sent, key=repr) and corpus == new_corpus
+    assert {x[:3] for x in again} == {x[:3] for x in sent if x[1][0] in "0123"}
