@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusflow.operators.passages import passage_vectors, text_passages
 from corpusflow.operators.search import build_index, query_index
 from corpusflow.session import new_run_dir
 from corpusflow.sources.tables import read_table
@@ -36,3 +37,12 @@ def semantic_top_k(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QU
     answers from the index.  Nearness is the weighted overlap of words, so a
     text that shares no word with the query is never found."""
     return search_index(spark, build_search_index(spark, tables_dir), query, k)
+
+
+def build_vector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published text in passages with a vector each, written as the
+    table that a similarity search reads."""
+    run = new_run_dir(spark, "vector_index")
+    text_passages(read_table(spark, tables_dir, "corpus_texts")).write.parquet(os.path.join(run, "passages"))
+    passage_vectors(spark.read.parquet(os.path.join(run, "passages"))).write.parquet(os.path.join(run, "vectors"))
+    return spark.read.parquet(os.path.join(run, "vectors"))
