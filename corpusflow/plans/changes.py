@@ -13,6 +13,7 @@ from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
 from corpusflow.sinks import versioned
+from corpusflow.sources.files import scan_jsonl
 from corpusflow.sources.tables import all_snapshots, ledger, read_table, snapshot
 
 CHANGE_SCHEMA = "id string, action string, rev int"
@@ -151,7 +152,7 @@ def build_download_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = catalog.download_manifest(change)
     run = new_run_dir(spark, "manifest")
     sinks.write_jsonl(manifest, os.path.join(run, "manifest"))
-    return spark.read.schema("id string, nom string, extension string").json(os.path.join(run, "manifest"))
+    return scan_jsonl(spark, os.path.join(run, "manifest"), "id string, nom string, extension string")
 
 
 def index_delete_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
