@@ -29,40 +29,52 @@ def with_terms(documents: DataFrame) -> DataFrame:
             .drop("_words"))
 
 
-def domain_weights(labelled: DataFrame, domain: str, domains: list[str], rows: int) -> dict[str, list[float]]:
-    """Log share of a domain's labelled documents that hold a term, by bucket.
-
-    Fitted on about ``rows`` documents chosen by a hash of their id; what
-    reaches the driver is one number a bucket and domain.
+def domain_weights(labelled: DataFrame, domain: str, domains: list[str]) -> dict[str, list[float]]:
+    """Log share of a domain's labelled documents that hold a term, by bucket, and the domain's own log share.
+
+    Counted over all labelled documents; what reaches the driver is one number
+    a bucket and domain.  Every domain counts one more document that holds each
+    term as often as all documents do, so a domain with few documents differs
+    from the others only by terms it is known for.  A domain without labelled
+    documents gets an empty list.
     """
     known = labelled.where(F.col(f"`{domain}`").isin(domains))
-    part = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count()))) < rows)
-    terms = (with_terms(part.select("text", F.col(f"`{domain}`").alias("domain")))
+    terms = (with_terms(known.select("text", F.col(f"`{domain}`").alias("domain")))
              .select("domain", F.explode(F.concat("terms", F.array(F.lit(BUCKETS)))).alias("term")))  # the last counts documents
     counts = {(r["domain"], r["term"]): r["n"] for r in terms.groupBy("domain", "term").agg(F.count("*").alias("n")).collect()}
-    return {d: [math.log((counts.get((d, t), 0) + 0.5) / (counts.get((d, BUCKETS), 0) + 1)) for t in range(BUCKETS)]
-            for d in domains}
+    *held, rows = [sum(counts.get((d, t), 0) for d in domains) for t in range(BUCKETS + 1)]
+
+    def weights(d: str) -> list[float]:
+        own = counts[d, BUCKETS]
+        # A term that no labelled document holds tells nothing.
+        return [math.log((counts.get((d, t), 0) + n / rows) / (own + 1)) if n else 0.0 for t, n in enumerate(held)] + [
+            math.log(own / rows)]
+
+    return {d: weights(d) if (d, BUCKETS) in counts else [] for d in domains}
 
 
 def with_memberships(documents: DataFrame, weights: Mapping[str, list[float]]) -> DataFrame:
     """``documents`` with ``tokens`` and ``membership``, a probability for each domain in order.
 
     The log likelihoods are divided by the root of the number of terms, which
-    keeps mixed texts between their domains.  Texts without words belong to all
-    domains alike.
+    keeps mixed texts between their domains.  Texts without known words belong
+    to the domains as the labelled documents do.  No text belongs to a domain
+    without weights.
     """
     scored = with_terms(documents)
-    tables = {f"_s{i}": numbers(w) for i, w in enumerate(weights.values())}
+    tables = {f"_s{i}": numbers(w) for i, w in enumerate(weights.values()) if w}
 
     def likelihood(table: Column) -> Column:
-        return (F.aggregate("terms", F.lit(0.0), lambda s, t: s + F.get(table, t))
+        return (F.get(table, F.lit(BUCKETS)) + F.aggregate("terms", F.lit(0.0), lambda s, t: s + F.get(table, t))
                 / F.sqrt(F.greatest(F.size("terms"), F.lit(1))))
 
     scored = scored.withColumns({name: likelihood(table) for name, table in tables.items()})
-    top = F.greatest(*tables) if len(tables) > 1 else F.col("_s0")
-    scored = scored.withColumn("_e", F.array(*[F.exp(F.col(name) - top) for name in tables]))
-    total = F.aggregate("_e", F.lit(0.0), lambda s, x: s + x)
-    return (scored.withColumn("_t", total).withColumn("membership", F.transform("_e", lambda x: x / F.col("_t")))
+    top = F.greatest(*tables) if len(tables) > 1 else F.col(next(iter(tables), "tokens"))
+    scored = scored.withColumn("_e", F.array(*[F.exp(F.col(f"_s{i}") - top) if w else F.lit(0.0)
+                                               for i, w in enumerate(weights.values())]))
+    total = F.aggregate("_e", F.lit(0.0), lambda s, x: s + x)  # at least 1 if any domain has weights
+    return (scored.withColumn("_t", F.greatest(total, F.lit(1.0)))
+            .withColumn("membership", F.transform("_e", lambda x: x / F.col("_t")))
             .drop("_e", "_t", "terms", *tables))
 
 
@@ -89,10 +101,9 @@ def fit_rates(members: DataFrame, targets: list[float], rounds: int, tolerance:
     return rate
 
 
-def classified(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain: str,
-               sample_rows: int) -> DataFrame:
+def classified(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain: str) -> DataFrame:
     """``documents`` with ``tokens`` and ``membership`` by a classifier fitted on ``labelled``."""
-    return with_memberships(documents, domain_weights(labelled, domain, list(targets), sample_rows))
+    return with_memberships(documents, domain_weights(labelled, domain, list(targets)))
 
 
 def shares(targets: Mapping[str, float]) -> list[float]:
@@ -103,24 +114,25 @@ def shares(targets: Mapping[str, float]) -> list[float]:
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain: str,
-                 sample_rows: int = 20_000, rounds: int = 20, tolerance: float = 0.002) -> DataFrame:
+                 rounds: int = 20, tolerance: float = 0.002) -> DataFrame:
     """(doc_id, tokens, membership, rate): how often to use each document.
 
     ``targets`` maps domains to their wanted share of all tokens.  A classifier
-    fitted on about ``sample_rows`` rows of ``labelled`` (doc_id, text,
-    ``domain``) gives each text its membership in every domain, so rows without
-    a label or with a wrong one are mixed by what they say.  Rates are
+    fitted on all labelled rows of ``labelled`` (text, ``domain``) gives each
+    text its membership in every domain, so rows without a label or with a
+    wrong one are mixed by what they say.  A domain without labelled rows has
+    no texts and leaves the others as they are.  Rates are
     non-negative, and the expected tokens of each domain meet the targets as
     closely as rates can.  Null, empty and repeated rows get a rate like any
     other; an empty table stays empty.
     """
-    members = materialize(classified(documents.select("doc_id", "text"), labelled, targets, domain, sample_rows)
+    members = materialize(classified(documents.select("doc_id", "text"), labelled, targets, domain)
                           .select("doc_id", "tokens", "membership"))
     return members.withColumn("rate", fit_rates(members, shares(targets), rounds, tolerance))
 
 
 def mix_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain: str,
-                  sample_rows: int = 20_000, rounds: int = 20, tolerance: float = 0.002) -> DataFrame:
+                  rounds: int = 20, tolerance: float = 0.002) -> DataFrame:
     """``documents``, each repeated as its rate from ``mixing_rates`` says.
 
     A rate of 1.3 gives one row, and a second one for three in ten documents,
@@ -128,7 +140,7 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[st
     ``terms`` are not kept.
     """
     rows = keep_columns(documents, ["tokens", "membership", "terms"])
-    scored = classified(rows, labelled, targets, domain, sample_rows)
+    scored = classified(rows, labelled, targets, domain)
     rate = fit_rates(materialize(scored.select("tokens", "membership")), shares(targets), rounds, tolerance)
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     names = [F.col(f"`{c}`") for c in rows.columns]

@@ -148,6 +148,18 @@ def test_mixture_meets_its_targets(spark):
     assert mix_documents(table.limit(0), table, targets, "lang").count() == 0
 
 
+def test_only_known_domains_have_members(spark):
+    draw = random.Random(4)
+    rows = [(i, " ".join(draw.choices("the of and house with".split(), k=30)), "en", "s") for i in range(300)]
+    table = spark.createDataFrame(rows, DOCS)
+    rates = mixing_rates(table, table, {"de": 0.3, "en": 0.4, "fr": 0.3}, "lang").collect()
+    assert {tuple(r["membership"]) for r in rates} == {(0.0, 1.0, 0.0)}
+    assert [r["rate"] for r in rates] == pytest.approx([1.0] * 300)
+    table = table.union(spark.createDataFrame([(300, "der und das haus mit " * 6, "de", "s")], DOCS))
+    rates = mixing_rates(table, table, {"de": 0.01, "en": 0.99}, "lang").collect()
+    assert all(r["membership"][0] == pytest.approx(float(r["doc_id"] == 300), abs=0.01) for r in rates)
+
+
 def test_every_shard_has_the_mixture(spark):
     sources = ["a"] * 1500 + ["b"] * 600 + [None] * 90 + ["rare"] * 3
     rows = [(i, None if i % 50 == 0 else f"é{i}", "en", s) for i, s in enumerate(sources)] + [(1, "é1", "en", "a")] * 5
