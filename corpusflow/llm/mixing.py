@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,27 +80,77 @@ def with_memberships(documents: DataFrame, weights: Mapping[str, list[float]]) -
             .drop("_e", "_t", "terms", *tables))
 
 
-def fit_rates(members: DataFrame, targets: list[float], rounds: int, tolerance: float) -> Column:
+def fit_rates(members: DataFrame, targets: list[float], keep_all: bool, rounds: int, tolerance: float) -> Column:
     """The rate of a document as an expression of its ``membership``.
 
-    Projected gradient descent on the relative squared error of the expected
-    domain totals, from a rate of 1 for all: every round sums the totals over
-    all documents, moves each rate against its share of the error and cuts it
-    at zero.  Only one total a domain reaches the driver.
+    A rate is 1 plus a weighted sum of the memberships, projected to at least 0,
+    or to at least 1 with ``keep_all``; of all rates that meet the targets these
+    are the closest to 1.  The weights, one a domain, come from damped gradient
+    steps on the shares' errors.  Every round sums the totals over all documents,
+    and only sums reach the driver.  With ``keep_all`` the total number of tokens
+    grows as far as the shares need; otherwise it is the one at which no domain
+    has to shrink, so that no document is thinned out without need.
+
+    Where the targets are not met within ``tolerance`` of each, a warning gives
+    the shares reached.
     """
-    part = [F.get("membership", F.lit(i)) for i in range(len(targets))]
-    start = members.agg(*[F.coalesce(F.sum(F.col("tokens") * p), F.lit(0.0)) for p in part]).first()
-    # The total at which no domain has to shrink, so that no document is thinned out without need.
-    total = max((have / want for have, want in zip(start, targets) if want > 0), default=0.0)
-    rate, now = F.lit(1.0), start
+    n, least = len(targets), 1.0 if keep_all else 0.0
+    part = [F.get("membership", F.lit(i)) for i in range(n)]
+    pairs = [(i, j) for i in range(n) for j in range(i, n)]
+
+    def unbounded(weights: np.ndarray) -> Column:
+        return sum((p * F.lit(float(w)) for p, w in zip(part, weights)), F.lit(1.0))
+
+    def sums(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Value to minimize, tokens of each domain, and how they change with the weights."""
+        rated = (members.select("tokens", "membership", unbounded(weights).alias("_u"))
+                 .withColumn("_r", F.greatest("_u", F.lit(least))))
+        free = F.when(F.col("_u") >= least, F.col("tokens")).otherwise(F.lit(0))
+        found = rated.agg(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in (
+            F.col("tokens") * F.col("_r") * (F.col("_u") - F.col("_r") / 2),
+            *[F.col("tokens") * F.col("_r") * p for p in part],
+            *[free * part[i] * part[j] for i, j in pairs])]).first()
+        change = np.zeros((n, n))
+        for (i, j), x in zip(pairs, found[n + 1:]):
+            change[i, j] = change[j, i] = x
+        return found[0], np.array(found[1:n + 1]), change
+
+    weights = np.zeros(n)
+    value, now, change = sums(weights)
+    want = np.where(now > 0, targets, 0.0)  # a domain without texts cannot have a share
+    if not want.any():
+        if members.where("tokens > 0").limit(1).count():
+            warnings.warn("no text belongs to a wanted domain; all rates are 1")
+        return F.lit(1.0)
+    want /= want.sum()
+    total = 0.0 if keep_all else (now[want > 0] / want[want > 0]).max()
+    scale = 1 / np.sqrt(np.where(now > 0, change.diagonal(), 1.0))
+    # The directions in which the weights may move; a total that is free takes one away.
+    ways = np.diag(scale) @ (np.linalg.svd((want * scale)[None])[2][1:].T if keep_all else np.eye(n))
+    most, damping = change, 1e-6
+
+    def error(now: np.ndarray) -> float:
+        return float((np.abs(now / max(now.sum(), 1e-9) - want) / np.where(want > 0, want, 1.0)).max())
+
+    best, least_error, reached = weights, error(now), now
     for _ in range(rounds):
-        errors = [(have - want * total) / max(first, 1.0) for have, want, first in zip(now, targets, start)]
-        if all(abs(e) <= tolerance for e, first in zip(errors, start) if first >= 1):
+        if least_error <= tolerance or not ways.size:
             break
-        move = sum((p * F.lit(float(max(-9.0, min(9.0, e)))) for p, e in zip(part, errors)), F.lit(0.0))
-        rate = F.greatest(rate - move, F.lit(0.0))
-        now = members.agg(*[F.coalesce(F.sum(F.col("tokens") * p * rate), F.lit(0.0)) for p in part]).first()
-    return rate
+        slope = ways.T @ (now - total * want)
+        step = ways @ np.linalg.lstsq(ways.T @ (change + damping * most) @ ways, -slope, rcond=1e-14)[0]
+        trial = sums(weights + step)
+        if trial[0] - value - total * (want @ step) > 1e-12 * abs(value):  # too far; at a damping of 1 it never is
+            if damping >= 1:
+                break
+            damping = min(damping * 100, 1.0)
+            continue
+        weights, (value, now, change), damping = weights + step, trial, max(damping / 10, 1e-6)
+        # Rates that grow without bringing the shares closer are not used.
+        if error(now) <= max(tolerance, least_error - tolerance):
+            best, least_error, reached = weights, error(now), now
+    if least_error > tolerance or (want == 0).tolist() != [t == 0 for t in targets]:
+        warnings.warn("shares reached: " + ", ".join(f"{x:.4g} of {t:.4g}" for x, t in zip(reached / reached.sum(), targets)))
+    return F.greatest(unbounded(best), F.lit(least))
 
 
 def classified(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain: str) -> DataFrame:
@@ -114,7 +166,7 @@ def shares(targets: Mapping[str, float]) -> list[float]:
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain: str,
-                 rounds: int = 20, tolerance: float = 0.002) -> DataFrame:
+                 rounds: int = 100, tolerance: float = 0.002) -> DataFrame:
     """(doc_id, tokens, membership, rate): how often to use each document.
 
     ``targets`` maps domains to their wanted share of all tokens.  A classifier
@@ -128,20 +180,21 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str
     """
     members = materialize(classified(documents.select("doc_id", "text"), labelled, targets, domain)
                           .select("doc_id", "tokens", "membership"))
-    return members.withColumn("rate", fit_rates(members, shares(targets), rounds, tolerance))
+    return members.withColumn("rate", fit_rates(members, shares(targets), False, rounds, tolerance))
 
 
 def mix_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain: str,
-                  rounds: int = 20, tolerance: float = 0.002) -> DataFrame:
+                  keep_all: bool = False, rounds: int = 100, tolerance: float = 0.002) -> DataFrame:
     """``documents``, each repeated as its rate from ``mixing_rates`` says.
 
     A rate of 1.3 gives one row, and a second one for three in ten documents,
-    chosen by a hash of the row.  Columns named ``tokens``, ``membership`` or
+    chosen by a hash of the row.  With ``keep_all`` every rate is at least 1, so
+    that no document is dropped.  Columns named ``tokens``, ``membership`` or
     ``terms`` are not kept.
     """
     rows = keep_columns(documents, ["tokens", "membership", "terms"])
     scored = classified(rows, labelled, targets, domain)
-    rate = fit_rates(materialize(scored.select("tokens", "membership")), shares(targets), rounds, tolerance)
+    rate = fit_rates(materialize(scored.select("tokens", "membership")), shares(targets), keep_all, rounds, tolerance)
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     names = [F.col(f"`{c}`") for c in rows.columns]
     return scored.select(*names, F.explode(F.array_repeat(F.lit(0), F.floor(rate + chance).cast("int"))).alias("_copy")).select(*names)

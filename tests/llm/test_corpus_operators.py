@@ -160,6 +160,13 @@ def test_only_known_domains_have_members(spark):
     assert all(r["membership"][0] == pytest.approx(float(r["doc_id"] == 300), abs=0.01) for r in rates)
 
 
+def test_very_rare_domain_reaches_its_share(spark):
+    rows = [(i, "the of and house with " * 200, "en", "s") for i in range(500)] + [(500, "der und das haus mit " * 5, "de", "s")]
+    table = spark.createDataFrame(rows, DOCS)
+    for r in mixing_rates(table, table, {"en": 0.8, "de": 0.2}, "lang").where("doc_id = 500").collect():
+        assert r["rate"] * r["tokens"] == pytest.approx(500 * 1000 / 4, rel=0.02)
+
+
 def test_every_shard_has_the_mixture(spark):
     sources = ["a"] * 1500 + ["b"] * 600 + [None] * 90 + ["rare"] * 3
     rows = [(i, None if i % 50 == 0 else f"é{i}", "en", s) for i, s in enumerate(sources)] + [(1, "é1", "en", "a")] * 5
