@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated until every language has its share; none is dropped."""
-    return mix_documents(docs, docs, LANGUAGE_SHARES, "lang")
+    return mix_documents(docs, docs, LANGUAGE_SHARES, "lang", keep_all=True)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

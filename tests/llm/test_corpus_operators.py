@@ -160,6 +160,18 @@ def test_only_known_domains_have_members(spark):
     assert all(r["membership"][0] == pytest.approx(float(r["doc_id"] == 300), abs=0.01) for r in rates)
 
 
+def test_mixed_texts_drop_no_document(spark):
+    # Every German text is half English, so repeating it adds English tokens as well.
+    english, german = "the of and house with", "der und das haus mit"
+    rows = [(i, f"{english} {i}", "en", "s") for i in range(400)] + [(i, f"{german} {i}", "de", "s") for i in range(400, 404)]
+    labelled = spark.createDataFrame(rows, DOCS)
+    table = labelled.where("lang = 'en'").union(spark.createDataFrame(
+        [(i, f"{german} {english} {i}", None, "s") for i in range(500, 520)], DOCS))
+    mixed = mix_documents(table, labelled, {"en": 0.7, "de": 0.3}, "lang", keep_all=True)
+    copies = Counter(r["doc_id"] for r in mixed.collect())
+    assert len(copies) == 420 and max(copies.values()) > 1
+
+
 def test_very_rare_domain_reaches_its_share(spark):
     rows = [(i, "the of and house with " * 200, "en", "s") for i in range(500)] + [(500, "der und das haus mit " * 5, "de", "s")]
     table = spark.createDataFrame(rows, DOCS)
