@@ -18,7 +18,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
 #: Elements that never hold article text.
-SKIPPED = frozenset("head nav footer aside form script style noscript template button select textarea iframe object "
+SKIPPED = frozenset("head nav footer aside script style noscript template button select textarea iframe object "
                     "svg canvas audio video dialog menu map".split())
 #: Words in a class, id or role that mark what surrounds an article.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar "
@@ -26,6 +26,10 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor spons
                   "consent gdpr notice notification alert popup modal overlay newsletter subscribe signup login "
                   "search social share sharing related recommended comment comments disqus respond replies "
                   "pagination pager widget complementary contentinfo copyright skip hidden".split())
+#: Marks of what others wrote or of notices, which can be longer than the article.
+FOREIGN = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies "
+                    "consent gdpr notice notification alert popup modal overlay related recommended comment comments "
+                    "disqus respond replies footer complementary contentinfo copyright hidden".split())
 #: Elements that a new element of the same kind ends.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 #: Elements beyond which such an end does not reach.
@@ -36,6 +40,7 @@ class Element(NamedTuple):
     tag: str
     node: int  # position of its container
     skipped: bool
+    foreign: bool  # inside a container with a foreign mark
 
 
 class PageParser(HTMLParser):
@@ -45,12 +50,18 @@ class PageParser(HTMLParser):
     and ``paths`` a digest of the labels from the page's root down to it, which
     stays short however deep a page nests.  ``blocks`` holds (container, text,
     whether most of it is links) in page order.
+
+    Forms and containers with a marked class, id or role are in ``doubtful``
+    with whether the mark is foreign: some wrap the whole page, which only
+    shows at its end (``drop_surroundings``).
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.labels, self.paths, self.parents = [""], [""], [-1]
         self.blocks: list[tuple[int, str, bool]] = []
+        self.doubtful: dict[int, bool] = {}
+        self.ends_doubt: set[int] = set()  # articles, read whatever is around them
         self.open: list[Element] = []
         self.parts: list[str] = []
         self.linked = self.plain = 0
@@ -74,23 +85,33 @@ class PageParser(HTMLParser):
             self.end_block()
         if tag in SELF_ENDING:
             self.close_to(tag, SCOPES - {tag})
-        above = self.open[-1] if self.open else Element("", 0, False)
+        above = self.open[-1] if self.open else Element("", 0, False, False)
         values = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
         skipped = above.skipped or tag in SKIPPED or "hidden" in values or values.get("aria-hidden") == "true"
-        if values and not skipped and tag not in ("html", "body", "article", "main"):
+        marks: set[str] = set()
+        if values and not skipped:
             names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
             words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())
-            skipped = not MARKS.isdisjoint(words) or "display:none" in values.get("style", "").replace(" ", "")
+            marks = MARKS.intersection(words)
+            if tag not in ("html", "body", "article", "main"):
+                skipped = "display:none" in values.get("style", "").replace(" ", "") or bool(marks and tag in INLINE)
         if tag == "header" and not skipped:  # a header inside the article holds its title
             skipped = not any(x.tag in ("article", "main") for x in self.open)
+        doubtful = not skipped and (tag == "form" or bool(marks) and tag not in ("html", "body", "article", "main"))
+        foreign = above.foreign or doubtful and not FOREIGN.isdisjoint(marks)
         node = above.node
-        if tag not in INLINE and tag not in SELF_ENDING and not skipped:
+        if not skipped and (doubtful or tag not in INLINE and tag not in SELF_ENDING):
             label = ".".join([tag, *sorted(re.sub(r"\d+", "#", values.get("class", "")).split())])
             self.labels.append(label)
             self.paths.append(xxhash.xxh3_128_hexdigest(f"{self.paths[node]}>{label}".encode("utf-8", "replace")))
             self.parents.append(node)
             node = len(self.paths) - 1
-        self.open.append(Element(tag, node, skipped))
+            if doubtful:
+                self.doubtful[node] = not FOREIGN.isdisjoint(marks)
+            elif tag == "main" or tag == "article" and not foreign:  # an article among comments is a comment
+                self.ends_doubt.add(node)
+                foreign = False
+        self.open.append(Element(tag, node, skipped, foreign))
 
     def close_to(self, tag: str, scopes: frozenset[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -116,11 +137,43 @@ class PageParser(HTMLParser):
             self.plain += len(data)
 
 
+def text_lengths(page: PageParser) -> list[int]:
+    """Characters outside links in each container, those below it included."""
+    held = [0] * len(page.paths)
+    for node, text, linked in page.blocks:
+        held[node] += 0 if linked else len(text)
+    for node in range(len(held) - 1, 0, -1):  # children come after their parents
+        held[page.parents[node]] += held[node]
+    return held
+
+
+def drop_surroundings(page: PageParser) -> None:
+    """Leave out the blocks of forms and marked containers that do not wrap the page's text.
+
+    One that holds most of the text outside links is read.  With a foreign mark
+    it must also hold a first heading or a main element, or all of the text.
+    """
+    if not page.doubtful:
+        return
+    held = text_lengths(page)
+    titled = [label.split(".")[0] in ("h1", "main") for label in page.labels]
+    for node in range(len(held) - 1, 0, -1):
+        titled[page.parents[node]] |= titled[node]
+    out = [False] * len(held)
+    for node in range(1, len(held)):
+        out[node] = out[page.parents[node]] and node not in page.ends_doubt
+        if node in page.doubtful and not out[node]:
+            most = 2 * held[node] > held[0]
+            out[node] = not (most and (not page.doubtful[node] or titled[node] or held[node] == held[0]))
+    page.blocks = [block for block in page.blocks if not out[block[0]]]
+
+
 def parse(html: str | None) -> PageParser:
     page = PageParser()
     page.feed(html or "")
     page.close()
     page.end_block()
+    drop_surroundings(page)
     return page
 
 
@@ -129,11 +182,7 @@ def best_container(page: PageParser, share: float = 0.7) -> int:
 
     ``article`` and ``main`` come before other containers, the longest first.
     """
-    held = [0] * len(page.paths)
-    for node, text, linked in page.blocks:
-        held[node] += 0 if linked else len(text)
-    for node in range(len(held) - 1, 0, -1):  # children come after their parents
-        held[page.parents[node]] += held[node]
+    held = text_lengths(page)
     if not held[0]:
         return 0
     semantic = [n for n, label in enumerate(page.labels) if held[n] and label.split(".")[0] in ("article", "main")]
@@ -157,7 +206,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     vote, and the host's winning path is read from all its pages.  A page
     without that container, or without a host, is read by its own choice.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments are left out.  White space in a block becomes one space, and
+    and comments are left out, but not a form or marked container around the
+    article.  White space in a block becomes one space, and
     blocks are joined by one space.  Null and empty pages give an empty text;
     repeated rows are read alike; columns named like an added one are replaced.
     """

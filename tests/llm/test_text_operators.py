@@ -30,6 +30,15 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert " ".join(inside(page, page.paths[best_container(page)])) == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='content with-sidebar'", "div class='post has-comments'"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrapped_page_keeps_its_article(wrapper, inner):
+    # Made-up page inside one form or marked container.
+    page = parse(f"""<body><div>Site</div><{wrapper}><{inner}><h1>Title</h1><p>One two three.</p></{inner}>
+        <div class="comments"><article class="comment">Nice</article></div></{wrapper.split()[0]}></body>""")
+    assert " ".join(inside(page, page.paths[best_container(page)])) == "Title One two three."
+
+
 def test_deeply_nested_page_stays_small():
     # Made-up page that never closes its containers.
     page = parse("<div class=x>word " * 30_000)
