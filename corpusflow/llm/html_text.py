@@ -35,12 +35,18 @@ SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 #: Elements beyond which such an end does not reach.
 SCOPES = frozenset("html body div article section main table ul ol dl blockquote td th".split())
 
+#: Elements of running text.
+PROSE = frozenset("p li dt dd td th h1 h2 h3 h4 h5 h6 pre blockquote figcaption caption".split())
+#: Elements that are part of an article and never hold all of it.
+PARTS = PROSE | frozenset("tr ul ol dl table thead tbody tfoot figure hgroup address details summary option".split())
+
 
 class Element(NamedTuple):
     tag: str
     node: int  # position of its container
     skipped: bool
     foreign: bool  # inside a container with a foreign mark
+    prose: bool  # running text, not bare text of a container
 
 
 class PageParser(HTMLParser):
@@ -49,7 +55,7 @@ class PageParser(HTMLParser):
     ``labels`` holds each container's tag with its classes, numbers as ``#``,
     and ``paths`` a digest of the labels from the page's root down to it, which
     stays short however deep a page nests.  ``blocks`` holds (container, text,
-    whether most of it is links) in page order.
+    whether most of it is links, whether it is running text) in page order.
 
     Forms and containers with a marked class, id or role are in ``doubtful``
     with whether the mark is foreign: some wrap the whole page, which only
@@ -59,7 +65,7 @@ class PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.labels, self.paths, self.parents = [""], [""], [-1]
-        self.blocks: list[tuple[int, str, bool]] = []
+        self.blocks: list[tuple[int, str, bool, bool]] = []
         self.doubtful: dict[int, bool] = {}
         self.ends_doubt: set[int] = set()  # articles, read whatever is around them
         self.open: list[Element] = []
@@ -73,7 +79,8 @@ class PageParser(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.open[-1].node if self.open else 0, text, self.linked > self.plain))
+            last = self.open[-1] if self.open else Element("", 0, False, False, False)
+            self.blocks.append((last.node, text, self.linked > self.plain, last.prose))
         self.parts, self.linked, self.plain = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,7 +92,7 @@ class PageParser(HTMLParser):
             self.end_block()
         if tag in SELF_ENDING:
             self.close_to(tag, SCOPES - {tag})
-        above = self.open[-1] if self.open else Element("", 0, False, False)
+        above = self.open[-1] if self.open else Element("", 0, False, False, False)
         values = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
         skipped = above.skipped or tag in SKIPPED or "hidden" in values or values.get("aria-hidden") == "true"
         marks: set[str] = set()
@@ -111,7 +118,7 @@ class PageParser(HTMLParser):
             elif tag == "main" or tag == "article" and not foreign:  # an article among comments is a comment
                 self.ends_doubt.add(node)
                 foreign = False
-        self.open.append(Element(tag, node, skipped, foreign))
+        self.open.append(Element(tag, node, skipped, foreign, tag in PROSE or above.prose and tag in INLINE))
 
     def close_to(self, tag: str, scopes: frozenset[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -137,11 +144,11 @@ class PageParser(HTMLParser):
             self.plain += len(data)
 
 
-def text_lengths(page: PageParser) -> list[int]:
-    """Characters outside links in each container, those below it included."""
+def text_lengths(page: PageParser, links: bool = False, prose: bool = False) -> list[int]:
+    """Characters in each container and below it, without links unless ``links``, of running text only if ``prose``."""
     held = [0] * len(page.paths)
-    for node, text, linked in page.blocks:
-        held[node] += 0 if linked else len(text)
+    for node, text, linked, running in page.blocks:
+        held[node] += len(text) if (links or not linked) and (running or not prose) else 0
     for node in range(len(held) - 1, 0, -1):  # children come after their parents
         held[page.parents[node]] += held[node]
     return held
@@ -180,7 +187,10 @@ def parse(html: str | None) -> PageParser:
 def best_container(page: PageParser, share: float = 0.7) -> int:
     """The innermost container that holds at least ``share`` of the page's text outside links.
 
-    ``article`` and ``main`` come before other containers, the longest first.
+    Lists, tables and other parts of an article do not count as containers.  A
+    container around the found one is taken instead while most of what it adds
+    is running text: the headline, an introduction.  ``article`` and ``main``
+    come before other containers, the longest first.
     """
     held = text_lengths(page)
     if not held[0]:
@@ -188,7 +198,17 @@ def best_container(page: PageParser, share: float = 0.7) -> int:
     semantic = [n for n, label in enumerate(page.labels) if held[n] and label.split(".")[0] in ("article", "main")]
     if semantic:
         return max(semantic, key=lambda n: (held[n], n))
-    return max(n for n in range(len(held)) if held[n] >= share * held[0])
+    node = best = max(n for n, label in enumerate(page.labels)
+                      if held[n] >= share * held[0] and label.split(".")[0] not in PARTS)
+    everything, running = text_lengths(page, links=True), text_lengths(page, prose=True)
+    while node:
+        node = page.parents[node]
+        added = everything[node] - everything[best]
+        if added and page.labels[node].split(".")[0] not in PARTS:
+            if 2 * (running[node] - running[best]) <= added:
+                break
+            best = node
+    return best
 
 
 def inside(page: PageParser, path: str) -> list[str]:
@@ -196,7 +216,7 @@ def inside(page: PageParser, path: str) -> list[str]:
     member = [False] * len(page.paths)
     for node, own in enumerate(page.paths):  # parents come before their children
         member[node] = own == path or (node > 0 and member[page.parents[node]])
-    return [text for node, text, _ in page.blocks if member[node]]
+    return [text for node, text, *_ in page.blocks if member[node]]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

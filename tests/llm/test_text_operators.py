@@ -39,6 +39,14 @@ def test_wrapped_page_keeps_its_article(wrapper, inner):
     assert " ".join(inside(page, page.paths[best_container(page)])) == "Title One two three."
 
 
+@pytest.mark.parametrize("body", ["<table><tr><td>{}</table>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>", "<div>{}</div>"])
+def test_article_keeps_its_headline_and_introduction(body):
+    # Made-up post whose table, list, quote or inner container holds most of its words.
+    words = "word " * 50
+    page = parse(f"<body><div class=post><h1>Title</h1><p>Some introduction.</p>{body.format(words)}</div><div>side</div>")
+    assert " ".join(inside(page, page.paths[best_container(page)])) == "Title Some introduction. " + words.strip()
+
+
 def test_deeply_nested_page_stays_small():
     # Made-up page that never closes its containers.
     page = parse("<div class=x>word " * 30_000)
