@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm import decontamination, html_text, mixing, quality, sharding, simhash, token_counts, toxicity, url_filter, vector_search
+from corpusflow.llm import (collocations, decontamination, html_text, minhash, mixing, quality, sharding, simhash, token_counts,
+                            toxicity, url_filter, vector_search)
 from corpusflow.llm.url_filter import Rule
 from corpusflow.sources.tables import read_table
 
@@ -88,3 +89,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contained_items(documents, benchmark).drop(decontamination.TEXT_KEY)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that share 85 % of their five-word shingles, and the one to keep of each."""
+    return minhash.near_copy_classes(read_table(spark, tables_dir, "documents"))
+
+
+def collocation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most closely bound phrases of every language."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
