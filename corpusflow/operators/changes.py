@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.revisions import revision_number
-from corpusflow.functions.text import strip_ws
 from corpusflow.operators.keys import resolve_remote, survey_state
+from corpusflow.sources.addresses import ADDRESS, read_at, with_addresses
 
 ACTIONS = ("create", "update", "delete")
 
@@ -79,14 +79,14 @@ def change_set(snapshot: DataFrame, ledger: DataFrame, collection: str, carry: t
     revisions only.  An id only in the ledger is always a delete.
 
     ``carry`` adds columns of the chosen remote row to created and updated ids
-    (NULL for deletes).  The diff itself moves ids, revisions and a fingerprint
-    of those columns; the columns are read again for the changed ids only.
+    (NULL for deletes).  The diff itself moves ids, revisions and row
+    addresses; the columns are read last, for the changed ids only.
     """
     derived = {"state": survey_state("doc")} if collection == "survey" else {}
     if carry:
-        derived["payload_key"] = F.xxhash64(*carry)
-    remote = resolve_remote(snapshot, collection, carry=[], derived=derived,
-                            tie_break="payload_key" if carry else None)
+        snapshot = with_addresses(snapshot)
+        derived[ADDRESS] = F.col(ADDRESS)
+    remote = resolve_remote(snapshot, collection, carry=[], derived=derived, tie_break=ADDRESS if carry else None)
     joined = remote.withColumn("remote", F.lit(True)).join(
         _ledger(ledger).withColumn("known", F.lit(True)), "id", "full_outer")
     newer = F.col("rev") > F.col("ledger_rev")
@@ -103,11 +103,8 @@ def change_set(snapshot: DataFrame, ledger: DataFrame, collection: str, carry: t
     changed = joined.withColumn("action", action).filter(F.col("action").isNotNull())
     if not carry:
         return changed.select("id", "action", "rev")
-    wanted = changed.filter(F.col("action") != "delete").select("id", "payload_key")
-    payloads = (snapshot.select(strip_ws("id").alias("id"), F.xxhash64(*carry).alias("payload_key"), *carry)
-                .join(wanted, ["id", "payload_key"], "left_semi")
-                .dropDuplicates(["id"]).drop("payload_key"))
-    return changed.select("id", "action", "rev").join(payloads, "id", "left")
+    address = F.when(F.col("action") != "delete", F.col(ADDRESS)).alias(ADDRESS)
+    return read_at(changed.select("id", "action", "rev", address), snapshot, list(carry))
 
 
 def stale_revisions(resolved: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -116,4 +113,3 @@ def stale_revisions(resolved: DataFrame, ledger: DataFrame) -> DataFrame:
             .join(_ledger(ledger), "id", "inner")
             .filter(F.col("remote_rev") < F.col("ledger_rev"))
             .select("id", "remote_rev", "ledger_rev"))
-

@@ -115,9 +115,9 @@ def filter_downloadable(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fetch(ids_ext: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scripted download of ``id, extension`` rows with their content."""
     outcomes = fetch.fetch_outcomes(ids_ext.select("id"), read_table(spark, tables_dir, "fetch_responses"))
-    # Only the requested ids' files take part in choosing the latest file.
-    wanted = _files(spark, tables_dir).join(ids_ext.select("id"), "id", "left_semi")
-    latest = fetch.latest_files(wanted).select("id", F.col("content").alias("file_content"))
+    # Bytes are read for files that were downloaded only.
+    latest = fetch.latest_files(_files(spark, tables_dir), ["content"], only=outcomes.filter("status = 'ok'"))
+    latest = latest.withColumnRenamed("content", "file_content")
     content = F.when(F.col("status") == "ok", F.coalesce("file_content", F.lit(b"").cast("binary")))
     return (ids_ext.join(outcomes, "id", "inner").join(latest, "id", "left")
             .select("id", "extension", "status", "attempts", "last_status", content.alias("content")))
@@ -159,10 +159,18 @@ def download_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _utc_time(text):
-    """ISO-8601 text as a timestamp, in UTC unless it names a zone; NULL if unreadable."""
-    iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.when(text.contains("T"), text).otherwise(F.concat(text, F.lit("T00:00:00"))))
-    zoned = F.when(iso.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$") & iso.rlike("T.*[Z+-]"), iso).otherwise(F.concat(iso, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    """ISO-8601 text as a timestamp, in UTC unless it names a zone; NULL if unreadable.
+
+    Takes the extended and the basic form, and times without seconds or minutes."""
+    shape = (r"^\s*(\d{4})-?(\d\d)-?(\d\d)(?:[Tt ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+             r"\s*(?:([Zz])|([+-]\d\d)(?::?(\d\d))?)?)?\s*$")
+
+    def part(i, otherwise):
+        found = F.regexp_extract(text, shape, i)
+        return F.when(found == "", otherwise).otherwise(found)
+
+    return F.concat(part(1, None), F.lit("-"), part(2, None), F.lit("-"), part(3, None), F.lit("T"), part(4, "00"), F.lit(":"), part(5, "00"),
+                    F.lit(":"), part(6, "00"), F.lit("."), F.substring(part(7, "0"), 1, 6), part(9, "+00"), F.lit(":"), part(10, "00")).try_cast("timestamp")
 
 
 def reconcile_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:

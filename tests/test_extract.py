@@ -1,9 +1,11 @@
 """File extraction layouts, limits and audit on files built by the test."""
 
 import datetime
+import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
+from corpusflow.functions import office
 from corpusflow.operators import extract
 from corpusflow.sources.files import with_file_keys
 from tests import office_files
@@ -125,9 +127,9 @@ def test_latest_file_of_an_id_wins(spark):
     audited = extract.extract_texts(files).select("id", "modificationTime", "status", "text")
     latest = fetch.latest_per_id(audited, ["status", "text"]).collect()
     assert len(latest) == 1 and latest[0].text.startswith("nouveau")
-    chosen = fetch.latest_files(files).collect()
+    chosen = fetch.latest_files(files, ["content"]).collect()
     assert len(chosen) == 1 and bytes(chosen[0].content) == new
-    dup = fetch.latest_files(with_file_keys(spark.createDataFrame([rows[0], rows[2]], SCHEMA))).collect()
+    dup = fetch.latest_files(with_file_keys(spark.createDataFrame([rows[0], rows[2]], SCHEMA)), ["content"]).collect()
     assert len(dup) == 1
 
 
@@ -146,3 +148,19 @@ def test_caller_supplied_decoder(spark):
     assert got["a"] == ("ok", "", long_text.strip())
     assert got["b"][0] == "error"
     assert got["c"][:2] == ("skip", "decoder_unavailable")
+
+
+def test_texts_read_as_they_are_shown():
+    """Tab stops, a text box, a line break and a reading aid, as Office programs store them."""
+    box = "<w:txbxContent><w:p><w:r><w:t>BOX</w:t></w:r></w:p></w:txbxContent>"
+    word = office_files._zip({"word/document.xml": f"""<w:document {office_files.W} xmlns:mc="m"><w:body>
+        <w:p><w:pPr><w:tabs><w:tab w:val="left" w:pos="1"/><w:tab w:val="left" w:pos="2"/></w:tabs></w:pPr>
+        <w:r><w:t>Hello</w:t><w:tab/><w:t>you</w:t></w:r><w:hyperlink><w:r><w:t> there</w:t></w:r></w:hyperlink></w:p>
+        <w:p><w:r><w:t>Para</w:t><mc:AlternateContent><mc:Choice>{box}</mc:Choice><mc:Fallback>{box}</mc:Fallback></mc:AlternateContent></w:r></w:p>
+        </w:body></w:document>"""})
+    assert office.decode_docx(word) == [(None, [["Hello\tyou there"], ["Para"]])]
+    slide = office_files._zip({"ppt/slides/slide1.xml": f"""<p:sld {office_files.A} {office_files.P}><p:cSld><p:spTree><p:sp><p:txBody>
+        <a:p><a:r><a:t>Title</a:t></a:r><a:br/><a:r><a:t>Sub</a:t></a:r><a:fld><a:t>title</a:t></a:fld></a:p></p:txBody></p:sp></p:spTree></p:cSld></p:sld>"""})
+    assert office.decode_pptx(slide) == [("[SLIDE 1]", [["Title\nSubtitle"]])]
+    cell = ET.fromstring(f"<si {office_files.S}><r><t>漢</t></r><r><t>字</t></r><rPh sb='0' eb='2'><t>カンジ</t></rPh></si>")
+    assert office._string_text(cell) == "漢字"

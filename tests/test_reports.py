@@ -5,6 +5,9 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
+from corpusflow.plans.documents import _utc_time
 from corpusflow.plans import reports
 
 
@@ -42,3 +45,10 @@ def test_latency_percentiles_are_latencies_near_their_rank(spark, data_root):
             v, n = got[status][name], len(values)
             assert v in values
             assert sum(x <= v for x in values) >= (q - 0.01) * n and sum(x < v for x in values) <= (q + 0.01) * n
+
+
+def test_times_in_every_iso_form(spark):
+    forms = ["2024-01-01T10:00Z", "20240101T100000Z", "2024-01-01T12:00:00.000+02:00", "2024-01-01 10:00:00", "2024-01-01T10", "20240101T1130+0130",
+             " 2024-01-01t10:00:00,0z", "2024-01-01", "20240101", "2024-13-01", "yesterday", "", None, "2024-01-01T10:00:00 CET"]
+    times = spark.createDataFrame([(i, t) for i, t in enumerate(forms)], "i int, t string").select("i", _utc_time(F.col("t")).cast("string").alias("t"))
+    assert [r.t for r in times.orderBy("i").collect()] == ["2024-01-01 10:00:00"] * 7 + ["2024-01-01 00:00:00"] * 2 + [None] * 5
