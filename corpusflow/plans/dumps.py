@@ -21,13 +21,16 @@ def scan_concatenated_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_and_flatten_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dumped object expanded into typed columns of a schema inferred
-    from all objects; conflicting fields are kept as text."""
+    from all objects; conflicting fields are kept as text.  Of field names that
+    differ in case only, or that the dump's own columns have, all but the first
+    get a number: ``pos_2``."""
     pieces = dumps.scan_concatenated_json(read_table(spark, tables_dir, "json_dump"))
     schema = dumps.infer_object_schema(pieces)
     if schema is None:
         raise ValueError("the dump holds no valid JSON object")
-    return (dumps.parse_objects(pieces, schema).filter(F.col("obj").isNotNull())
-            .select("file", "line_no", "pos", "obj.*"))
+    place = ["file", "line_no", "pos"]
+    named = F.col("obj").cast(dumps.distinct_names(schema, place)).alias("obj")
+    return dumps.parse_objects(pieces, schema).filter(F.col("obj").isNotNull()).select(*place, named).select(*place, "obj.*")
 
 
 def repair_json_dump(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from corpusflow.functions.jsonsplit import split_concatenated
 from corpusflow.operators import dumps
+from corpusflow.plans.dumps import infer_and_flatten_json
 from corpusflow.sinks import files as sinks
 
 LINES = "file string, line_no long, value string"
@@ -60,3 +61,20 @@ JSON_OBJECT = st.dictionaries(st.text(alphabet="kxy", min_size=1, max_size=3),
 def test_split_round_trip(objects, gaps):
     line = "".join(json.dumps(o, ensure_ascii=False) + gaps[i] for i, o in enumerate(objects))
     assert [json.loads(p) for p in split_concatenated(line)] == objects
+
+
+def test_names_that_clash_and_numbers_beyond_the_double_range(spark, scratch_dir):
+    """Made-up objects with fields named as the dump's columns and in two cases."""
+    lines = spark.createDataFrame([("f", 0, '{"pos":7,"File":"x","a":1.5,"A":2,"n":[{"v":1e400,"V":"y"}]}{"a":-1e999,"a_2":3,"b":0.5}')], LINES)
+    pieces = dumps.scan_concatenated_json(lines)
+    schema = dumps.infer_object_schema(pieces)
+    repaired = [r.json for r in dumps.repair(pieces, schema).orderBy("pos").collect()]
+    assert "Infinity" not in "".join(repaired)
+    assert json.loads(repaired[1]) == {"a": "-1e999", "a_2": 3, "b": 0.5}
+    lines.write.parquet(os.path.join(scratch_dir, "json_dump.parquet"))
+    flat = infer_and_flatten_json(spark, scratch_dir)
+    flat.write.parquet(os.path.join(scratch_dir, "flat"))
+    first = spark.read.parquet(os.path.join(scratch_dir, "flat")).filter("pos = 0").first().asDict(recursive=True)
+    assert {k: first[k] for k in ("file", "pos", "pos_2", "File_2", "n")} == {
+        "file": "f", "pos": 0, "pos_2": 7, "File_2": "x", "n": [{"V": "y", "v_2": "1e400"}]}
+    assert sorted(k for k in first if k.lower().startswith("a")) == ["A", "a_2", "a_3"]
