@@ -38,3 +38,12 @@ def test_publish_continues_after_errors(spark, scratch_dir):
     outbox = os.path.join(scratch_dir, "outbox")
     publish_records(records, FileDropTransport(outbox)).collect()
     assert sorted(os.listdir(outbox)) == ["a.json", "bad.json", "c.json"]
+
+
+def test_equal_ids_of_two_collections_leave_two_records(spark, scratch_dir):
+    rows = [("a", '{"collection": "survey"}'), ("a", '{"collection": "console"}'), ("b", '{"collection": "../x"}')]
+    outbox = os.path.join(scratch_dir, "outbox")
+    receipts = publish_records(spark.createDataFrame(rows, "id string, payload string").coalesce(1), FileDropTransport(outbox))
+    assert receipts.rdd.getNumPartitions() == 3
+    assert sorted(r.status for r in receipts.collect()) == ["failed", "ok", "ok"]
+    assert {d: os.listdir(os.path.join(outbox, d)) for d in os.listdir(outbox)} == {"survey": ["a.json"], "console": ["a.json"]}
