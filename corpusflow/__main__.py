@@ -17,7 +17,7 @@ import inspect
 
 from corpusflow.session import STORE_SETTING, build_session
 
-JOB_MODULES = ("changes", "texts", "documents", "corpus", "dumps", "sync", "streams", "search", "reports")
+JOB_MODULES = ("changes", "texts", "documents", "corpus", "dumps", "sync", "streams", "search", "reports", "recovery")
 
 
 def jobs() -> dict:
@@ -38,15 +38,19 @@ def main(argv=None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="corpusflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("--tables", required=True, help="folder of the input Parquet tables")
+    parser.add_argument("--tables", required=True, help="folder of the input Parquet tables, or catalog:SCHEMA")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--store", help="shared folder for stores and exports")
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--query", help="what to search for (semantic_top_k)")
     args = parser.parse_args(argv)
+    asks = "query" in inspect.signature(available[args.job]).parameters
+    if asks and not args.query:
+        parser.error(f"{args.job} needs --query")
     extra = {STORE_SETTING: args.store} if args.store else {}
     spark = build_session(args.master, app_name=f"corpusflow-{args.job}", extra=extra)
-    result = available[args.job](spark, args.tables)
+    result = available[args.job](spark, args.tables, **({"query": args.query} if asks else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
         result = spark.read.parquet(args.out)

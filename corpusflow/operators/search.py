@@ -11,7 +11,7 @@ Searching is split in two, as a search service needs at scale:
   and keeps the top ``k`` with a per-partition top-k merge
   (``orderBy(...).limit(k)``), never a full sort or a collect.
 
-A text's vector holds the counts of its normalized words; the query's words
+A text's vector holds the counts of its words; the query's words
 are weighted by inverse document frequency over the corpus.
 """
 
@@ -21,14 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from corpusflow.functions.text import normalize_text
-
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
 def tokens(text_col) -> Column:
-    """Lower-cased words of a text, non-empty."""
-    words = F.split(F.lower(normalize_text(text_col)), TOKEN_SPLIT)
+    """Lower-cased runs of letters and digits; anything else parts words, line breaks included."""
+    words = F.split(F.lower(F.coalesce(text_col, F.lit(""))), TOKEN_SPLIT)
     return F.filter(words, lambda w: w != "")
 
 

@@ -11,9 +11,6 @@ from corpusflow.operators.search import build_index, query_index
 from corpusflow.session import new_run_dir
 from corpusflow.sources.tables import read_table
 
-# Query used when none is given: a typical question to the assistant.
-DEFAULT_QUERY = "salnucréyé voriouça nuti antou"
-
 
 def build_search_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> str:
     """Index the published corpus: postings sorted by term and text norms,
@@ -32,7 +29,7 @@ def search_index(spark: SparkSession, index_dir: str, query: str, k: int = 10) -
     return query_index(spark, postings, norms, query, k)
 
 
-def semantic_top_k(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
+def semantic_top_k(spark: SparkSession, tables_dir: str, query: str, k: int = 10) -> DataFrame:
     """The ``k`` published texts nearest to ``query``: indexes the corpus, then
     answers from the index.  Nearness is the weighted overlap of words, so a
     text that shares no word with the query is never found."""

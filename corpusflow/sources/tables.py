@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 SNAPSHOTS = {"survey": "survey_snapshot", "console": "console_snapshot", "document": "document_snapshot"}
 LEDGERS = {"survey": "survey_ledger", "console": "console_ledger", "document": "document_ledger"}
 
+#: Marks the name of a catalog schema where jobs take a folder of tables.
+CATALOG = "catalog:"
+
 
 def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     """A snapshot, ledger or view: a catalog table by name, or Parquet at a path."""
@@ -18,8 +21,11 @@ def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """``<tables_dir>/<name>.parquet``, or table ``name`` of a catalog schema if
+    ``tables_dir`` is ``catalog:<schema>``."""
+    if tables_dir.startswith(CATALOG):
+        return scan_table(spark, f"{tables_dir[len(CATALOG):]}.{name}")
+    return scan_table(spark, os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def snapshot(spark: SparkSession, tables_dir: str, collection: str) -> DataFrame:

@@ -13,12 +13,13 @@ TEXTS = [
     ("c", "document", "rapport annuel"),
     ("d", "survey", "EAU, eau; eau!"),
     ("e", "document", ""),
+    ("f", "survey", "le puits\nest\u0007loin\tdu\r\nvillage"),
 ]
 
 
 def brute(query, k):
     docs = {i: Counter(w for w in re.split(r"[^\w]+", t.lower()) if w) for i, _, t in TEXTS}
-    n = len(TEXTS)
+    n = sum(1 for d in docs.values() if d)  # texts that hold words
     q = Counter(w for w in re.split(r"[^\w]+", query.lower()) if w)
     weights = {t: c * math.log((n + 1) / (sum(1 for d in docs.values() if t in d) + 1))
                for t, c in q.items() if any(t in d for d in docs.values())}
@@ -33,8 +34,8 @@ def brute(query, k):
 
 def test_top_k_matches_brute_force(spark):
     docs = spark.createDataFrame(TEXTS, "id string, collection string, content string")
-    got = [(r.id, round(r.score, 9)) for r in top_k(spark, docs, "eau puits", 3).orderBy("rank").collect()]
-    assert got == [(i, round(s, 9)) for i, s in brute("eau puits", 3)]
+    got = [(r.id, round(r.score, 9)) for r in top_k(spark, docs, "eau puits est", 4).orderBy("rank").collect()]
+    assert got == [(i, round(s, 9)) for i, s in brute("eau puits est", 4)]
 
 
 def test_index_round_trip_and_pushdown(spark, scratch_dir):
@@ -50,9 +51,9 @@ def test_index_round_trip_and_pushdown(spark, scratch_dir):
     index_dir = os.path.join(scratch_dir, "index")
     postings.write.parquet(os.path.join(index_dir, "postings"))
     norms.write.parquet(os.path.join(index_dir, "norms"))
-    result = search_index(spark, index_dir, "eau puits", 3)
+    result = search_index(spark, index_dir, "eau puits est", 4)
     assert [(r.id, round(r.score, 9)) for r in result.orderBy("rank").collect()] == \
-        [(i, round(s, 9)) for i, s in brute("eau puits", 3)]
+        [(i, round(s, 9)) for i, s in brute("eau puits est", 4)]
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         result.explain("formatted")

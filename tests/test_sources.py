@@ -3,7 +3,9 @@
 import json
 import os
 
+from corpusflow.plans import sync
 from corpusflow.sources.files import scan_id_list, scan_json_documents, scan_jsonl
+from corpusflow.sources.tables import read_table
 
 
 def write(path, text):
@@ -54,3 +56,11 @@ def test_binary_folder_with_size_cap(spark, scratch_dir):
         fh.write(b"y" * 11)
     files = with_file_keys(read_binary_folder(spark, folder, max_bytes=10))
     assert [(r.id, r.ext, r.length) for r in files.collect()] == [("abc", "pdf", 10)]
+
+
+def test_jobs_read_catalog_tables(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for name in ("survey_snapshot", "survey_ledger", "corpus_texts"):
+        read_table(spark, folder, name).createOrReplaceGlobalTempView(name)
+    catalog = sync.sync_surveys(spark, "catalog:global_temp").drop("content")
+    assert sorted(map(tuple, catalog.collect()), key=repr) == sorted(map(tuple, sync.sync_surveys(spark, folder).drop("content").collect()), key=repr)
