@@ -1,19 +1,21 @@
 """Phrases whose words occur together far more often than apart, by set-oriented mining.
 
-A relation of occurrences (position, phrase) is kept sorted by position.  Phrases
+A relation of occurrences (position, phrase) is stored sorted by position.  Phrases
 of the next length come from a merge join of the relation with itself at
 adjacent positions; they are counted, and only occurrences of frequent phrases
-go on to the next length.
+are stored for the next length.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.llm.bytetext import FACTOR, LOWER, batches, joined
@@ -26,34 +28,56 @@ BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 IS_WORD = ~(BREAKS | np.isin(np.arange(256), list(b" \t")))
 #: Bits of the filter of frequent phrases, as a power of two: 8 MB wherever it is sent.
 FILTER_BITS = 26
-#: Bytes of text that one row of the first relation covers, if no text is longer.
-ROW_BYTES = 1 << 21
-WORDS = "lang string, at array<int>, phrase array<long>, words array<struct<word:string,code:long,n:long>>"
+#: Bytes of text read at a time, and words in one row of the relation; whole texts, so a long one may exceed both.
+GROUP_BYTES, ROW_WORDS = 1 << 21, 1024
+#: Rows of the relation that Python gets at once: some 10 MB.
+BATCH_ROWS, BATCH_SETTING = 1000, "spark.sql.execution.arrow.maxRecordsPerBatch"
+WORDS = "lang string, at binary, phrase binary, word array<string>, code array<long>, n array<long>"
+PHRASES = "lang string, at binary, phrase binary, code array<long>, first array<long>, rest array<long>"
+#: Occurrences that a task counts before it passes the counts on.
+COUNTED = 1 << 21
 UNKNOWN = "und"
 
 
-def as_longs(codes: np.ndarray) -> np.ndarray:
-    return codes.view(np.int64)
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows reach Python BATCH_ROWS at a time in what is computed inside."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
+def steps(positions: np.ndarray) -> bytes:
+    return np.diff(positions, prepend=0).astype(np.int32).tobytes()
 
 
 def word_occurrences(documents: DataFrame) -> DataFrame:
-    """Rows of consecutive word occurrences, with the words' spellings and counts.
+    """Rows of consecutive word occurrences; some also have the spellings and counts of many rows' words.
 
-    ``at`` counts on by 1 from word to word within a piece and by more between
-    pieces and texts, so adjacent positions always lie in one piece.
+    ``at`` holds steps from position to position (int32), which take next to no
+    space, and ``phrase`` codes (uint64).  The step is 1 from word to word within
+    a piece and more between pieces and texts, so adjacent positions always lie
+    in one piece.
     """
     def read(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
             for lang, texts in batch.groupby("lang")["text"]:
-                for group in batches(texts, ROW_BYTES):
-                    data, _ = joined(group)
+                for group in batches(texts, GROUP_BYTES):
+                    data, begin = joined(group)
                     codes, starts, ends = hashed_words(data, IS_WORD)
                     at = np.arange(len(codes)) + np.searchsorted(np.flatnonzero(BREAKS[data]), starts)
                     distinct, first, times = np.unique(codes, return_index=True, return_counts=True)
                     lower = LOWER[data].tobytes()
-                    spelled = [lower[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                    words = list(zip(spelled, as_longs(distinct).tolist(), times.tolist()))
-                    yield pd.DataFrame({"lang": [lang], "at": [at.astype(np.int32)], "phrase": [as_longs(codes)], "words": [words]})
+                    words = [lower[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                    edges = np.searchsorted(starts, begin)
+                    edges = np.append(edges[np.flatnonzero(np.diff(edges // ROW_WORDS, prepend=-1))], len(codes))
+                    rest = [None] * (len(edges) - 2)
+                    yield pd.DataFrame({"lang": lang, "at": [steps(at[a:b]) for a, b in zip(edges, edges[1:])],
+                                        "phrase": [codes[a:b].tobytes() for a, b in zip(edges, edges[1:])],
+                                        "word": [words, *rest], "code": [distinct.view(np.int64), *rest], "n": [times, *rest]})
 
     named = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where(F.col("text").isNotNull())
     return named.mapInPandas(read, WORDS)
@@ -74,47 +98,80 @@ def marked(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (table[(place >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def joined_codes(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    """The code of a phrase from those of all but its last and all but its first word."""
-    return mixed(first * np.uint64(FACTOR) + rest)
-
+def adjacent(at: bytes, phrase: bytes, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(positions, codes, first, rest) of the phrases one word longer than those of a relation's row.
 
-def extended(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(lang, at, phrase, first, rest): occurrences one word longer, row by row of the relation.
-
-    Occurrences outside ``frequent`` are left out first.  Two occurrences at
+    Occurrences that ``table`` does not mark are left out first.  Two at
     adjacent positions overlap in all but their outer words and make one of the
-    next length.
+    next length; its code follows from theirs.
     """
-    table = relation.sparkSession.sparkContext.broadcast(phrase_filter(frequent))
+    at, codes = np.cumsum(np.frombuffer(at, np.int32)), np.frombuffer(phrase, np.uint64)
+    stay = marked(table, codes)
+    at, codes = at[stay], codes[stay]
+    pairs = np.flatnonzero(at[1:] == at[:-1] + 1)
+    first, rest = codes[pairs], codes[pairs + 1]
+    return at[pairs], mixed(first * np.uint64(FACTOR) + rest), first, rest
+
+
+def frequent_longer(relation: DataFrame, table: Broadcast, least: int) -> DataFrame:
+    """(lang, code, a): phrases one word longer that occur ``least`` times or more."""
+    def count(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[str, list[np.ndarray]] = {}
+        size = 0
+
+        def flush() -> Iterator[pd.DataFrame]:
+            for lang, codes in held.items():
+                distinct, times = np.unique(np.concatenate(codes), return_counts=True)
+                yield pd.DataFrame({"lang": lang, "code": distinct.view(np.int64), "n": times})
+            held.clear()
 
-    def join(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
             for lang, at, phrase in zip(batch["lang"], batch["at"], batch["phrase"]):
-                codes = np.asarray(phrase, np.int64).view(np.uint64)
-                stay = marked(table.value, codes)
-                at, codes = np.asarray(at)[stay], codes[stay]
-                next_to = np.flatnonzero(at[1:] == at[:-1] + 1)
-                first, rest = codes[next_to], codes[next_to + 1]
-                yield pd.DataFrame({"lang": [lang], "at": [at[next_to]], "phrase": [as_longs(joined_codes(first, rest))],
-                                    "first": [as_longs(first)], "rest": [as_longs(rest)]})
+                codes = adjacent(at, phrase, table.value)[1]
+                held.setdefault(lang, []).append(codes)
+                size += len(codes)
+                if size >= COUNTED:
+                    yield from flush()
+                    size = 0
+        yield from flush()
+
+    seen = relation.select("lang", "at", "phrase").mapInPandas(count, "lang string, code long, n long")
+    return seen.groupBy("lang", "code").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+
+
+def longer_occurrences(relation: DataFrame, table: Broadcast, longer: Broadcast) -> DataFrame:
+    """The relation of phrases one word longer that ``longer`` marks; rows without
+    occurrences tell of which two codes each phrase is made."""
+    def join(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            for start in range(0, len(batch), 256):
+                part = batch[start:start + 256]
+                found = [adjacent(at, phrase, table.value) for at, phrase in zip(part["at"], part["phrase"])]
+                found = [[x[stay] for x in row] for row in found for stay in [marked(longer.value, row[1])]]
+                made = pd.DataFrame({"lang": part["lang"].array, "at": [steps(row[0]) for row in found],
+                                     "phrase": [row[1].tobytes() for row in found], "code": None, "first": None, "rest": None})
+                yield made
+                for lang, rows_of in made.groupby("lang").groups.items():
+                    codes, first, rest = (np.concatenate([found[i][x] for i in rows_of]) for x in (1, 2, 3))
+                    distinct, index = np.unique(codes, return_index=True)
+                    yield pd.DataFrame({"lang": [lang], "at": [b""], "phrase": [b""], "code": [distinct.view(np.int64)],
+                                        "first": [first[index].view(np.int64)], "rest": [rest[index].view(np.int64)]})
 
-    return relation.select("lang", "at", "phrase").mapInPandas(
-        join, "lang string, at array<int>, phrase array<long>, first array<long>, rest array<long>")
+    return relation.select("lang", "at", "phrase").mapInPandas(join, PHRASES)
 
 
-def counted(relation: DataFrame, shorter: DataFrame, least: int) -> DataFrame:
-    """Frequent phrases of ``relation`` with their words and the counts of their beginnings and ends.
+def spelled(frequent: DataFrame, relation: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``frequent`` phrases with their words and the counts of their beginnings and ends.
 
     ``begins[i]`` counts the phrase's first i + 1 words and ``ends[i]`` its
     last i + 1 words; both end with the phrase itself.
     """
-    seen = relation.select("lang", F.explode(F.arrays_zip("phrase", "first", "rest")).alias("x")).select("lang", "x.*")
-    frequent = seen.groupBy("lang", "first", "rest", "phrase").agg(F.count("*").alias("a")).where(F.col("a") >= least)
+    parts = (relation.select("lang", F.explode(F.arrays_zip("code", "first", "rest")).alias("x")).select("lang", "x.*")
+             .groupBy("lang", "code").agg(F.max("first").alias("first"), F.max("rest").alias("rest")))
     head = shorter.select("lang", F.col("code").alias("first"), "words", "begins")
     tail = shorter.select("lang", F.col("code").alias("rest"), F.element_at("words", -1).alias("last"), "ends")
-    return (frequent.join(head, ["lang", "first"]).join(tail, ["lang", "rest"])
-            .select("lang", F.col("phrase").alias("code"), "first", "rest", "a", F.concat("words", F.array("last")).alias("words"),
+    return (frequent.join(parts, ["lang", "code"]).join(head, ["lang", "first"]).join(tail, ["lang", "rest"])
+            .select("lang", "code", "first", "rest", "a", F.concat("words", F.array("last")).alias("words"),
                     F.concat("begins", F.array("a")).alias("begins"), F.concat("ends", F.array("a")).alias("ends")))
 
 
@@ -141,20 +198,23 @@ def mine_collocations(documents: DataFrame, longest: int = 3, least: int = 10, a
 
     def stored(relation: DataFrame, length: int) -> DataFrame:
         path = os.path.join(folder, str(length))
-        relation.write.parquet(path)
+        relation.write.option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
     relation = stored(word_occurrences(documents), 1)
-    words = (relation.select("lang", F.explode("words").alias("x")).select("lang", "x.*")
+    words = (relation.select("lang", F.explode(F.arrays_zip("word", "code", "n")).alias("x")).select("lang", "x.*")
              .groupBy("lang", "word", "code").agg(F.sum("n").alias("a")))
     words = materialize(words)
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     shorter = materialize(words.where(F.col("a") >= least).select(
         "lang", "code", F.array("word").alias("words"), F.array("a").alias("begins"), F.array("a").alias("ends")))
-    levels = []
+    levels, table = [], spark.sparkContext.broadcast(phrase_filter(shorter))
     for length in range(2, longest + 1):
-        relation = stored(extended(relation, shorter), length)
-        shorter = materialize(counted(relation, shorter, least))
+        with small_batches(spark):
+            frequent = materialize(frequent_longer(relation, table, least))
+            longer = spark.sparkContext.broadcast(phrase_filter(frequent))
+            relation, table = stored(longer_occurrences(relation, table, longer), length), longer
+        shorter = materialize(spelled(frequent, relation, shorter))
         levels.append(shorter)
 
     kept = []
