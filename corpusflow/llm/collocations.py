@@ -35,7 +35,7 @@ BATCH_ROWS, BATCH_SETTING = 1000, "spark.sql.execution.arrow.maxRecordsPerBatch"
 WORDS = "lang string, at binary, phrase binary, word array<string>, code array<long>, n array<long>"
 PHRASES = "lang string, at binary, phrase binary, code array<long>, first array<long>, rest array<long>"
 #: Occurrences that a task counts before it passes the counts on.
-COUNTED = 1 << 21
+COUNTED = 1 << 18
 UNKNOWN = "und"
 
 
