@@ -41,6 +41,7 @@ class ImpactIndex:
         length = np.sqrt((queries.astype(float) ** 2).sum(axis=1))[:, None]
         score = np.zeros((len(queries), len(self.ids)))
         place = min(k + 1, len(self.ids))  # the query itself may be one of them
+        possible = np.ones(score.shape, bool)  # vectors without components have no segment to read
         for level, left in zip(self.levels, self.left):
             score += queries.astype(float) @ np.where(self.level == level, self.vectors, 0).astype(float).T
             last = level == self.levels[-1]

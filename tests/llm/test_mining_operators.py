@@ -13,6 +13,7 @@ from corpusflow.llm.bytetext import IS_SPACE
 from corpusflow.llm.collocations import mine_collocations
 from corpusflow.llm.hard_negatives import hard_negatives, hilbert_index
 from corpusflow.llm.minhash import least_overlap, near_copy_classes
+from corpusflow.llm.vector_search import nearest_vectors
 from corpusflow.llm.wordhash import LONG_WORD, PIECE, hashed_words, shingle_sets
 
 DOCS = "doc_id long, text string, lang string, node string, value string, at string"
@@ -131,6 +132,12 @@ def test_hard_negatives_of_nothing_and_of_empty_vectors(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2, 0, 0), (0, 1, 2, 3, 0, 0)]
 
 
+def test_nearest_of_empty_vectors(spark):
+    rows = [(i, [] if i else None) for i in range(4)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 1, k=5)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 0), (1, 2, 3, 0)]
+
+
 def plain_collocations(rows, longest, least, top):
     counts, total = defaultdict(Counter), Counter()
     for lang, text in rows:
