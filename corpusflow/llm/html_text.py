@@ -30,6 +30,12 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor spons
 FOREIGN = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies "
                     "consent gdpr notice notification alert popup modal overlay related recommended comment comments "
                     "disqus respond replies footer complementary contentinfo copyright hidden".split())
+#: Marks of what readers wrote.
+COMMENTS = frozenset("comment comments disqus respond replies".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Running text outside links, in characters, from which a container inside an article is read though its
+#: name has a word of page furniture, such as "search" or "share".
+READABLE = 200
 #: Elements that a new element of the same kind ends.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 #: Elements beyond which such an end does not reach.
@@ -41,6 +47,11 @@ PROSE = frozenset("p li dt dd td th h1 h2 h3 h4 h5 h6 pre blockquote figcaption
 PARTS = PROSE | frozenset("tr ul ol dl table thead tbody tfoot figure hgroup address details summary option".split())
 
 
+def name_words(names: str) -> list[str]:
+    """Lower-cased words of class names and ids such as ``siteMenu`` or ``ad-box``."""
+    return re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())
+
+
 class Element(NamedTuple):
     tag: str
     node: int  # position of its container
@@ -59,7 +70,9 @@ class PageParser(HTMLParser):
 
     Forms and containers with a marked class, id or role are in ``doubtful``
     with whether the mark is foreign: some wrap the whole page, which only
-    shows at its end (``drop_surroundings``).
+    shows at its end (``drop_surroundings``).  Names of links, emphasis and
+    headings say nothing about their text, and a paragraph or other running text
+    counts as marked only by a class that is a foreign mark as a whole.
     """
 
     def __init__(self) -> None:
@@ -68,6 +81,8 @@ class PageParser(HTMLParser):
         self.blocks: list[tuple[int, str, bool, bool]] = []
         self.doubtful: dict[int, bool] = {}
         self.ends_doubt: set[int] = set()  # articles, read whatever is around them
+        self.anchors: dict[int, list[str]] = {}  # words of ids that alone mark their container
+        self.in_article: set[int] = set()  # marked containers of an article that may be part of it
         self.open: list[Element] = []
         self.parts: list[str] = []
         self.linked = self.plain = 0
@@ -96,15 +111,19 @@ class PageParser(HTMLParser):
         values = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
         skipped = above.skipped or tag in SKIPPED or "hidden" in values or values.get("aria-hidden") == "true"
         marks: set[str] = set()
-        if values and not skipped:
-            names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
-            words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())
-            marks = MARKS.intersection(words)
-            if tag not in ("html", "body", "article", "main"):
-                skipped = "display:none" in values.get("style", "").replace(" ", "") or bool(marks and tag in INLINE)
+        anchor: list[str] = []
+        if values and not skipped and tag not in ("html", "body", "article", "main"):
+            skipped = "display:none" in values.get("style", "").replace(" ", "")
+            if tag in PROSE - HEADINGS:
+                marks = FOREIGN.intersection(values.get("class", "").lower().split())
+            elif tag not in INLINE and tag not in HEADINGS:
+                marks = MARKS.intersection(name_words(f"{values.get('class', '')} {values.get('role', '')}"))
+                if not marks:
+                    anchor = name_words(values.get("id", ""))
+                    marks = MARKS.intersection(anchor)
         if tag == "header" and not skipped:  # a header inside the article holds its title
             skipped = not any(x.tag in ("article", "main") for x in self.open)
-        doubtful = not skipped and (tag == "form" or bool(marks) and tag not in ("html", "body", "article", "main"))
+        doubtful = not skipped and (tag == "form" or bool(marks))
         foreign = above.foreign or doubtful and not FOREIGN.isdisjoint(marks)
         node = above.node
         if not skipped and (doubtful or tag not in INLINE and tag not in SELF_ENDING):
@@ -115,6 +134,11 @@ class PageParser(HTMLParser):
             node = len(self.paths) - 1
             if doubtful:
                 self.doubtful[node] = not FOREIGN.isdisjoint(marks)
+                if tag != "form":
+                    if len(anchor) > 1 and COMMENTS.isdisjoint(marks):
+                        self.anchors[node] = anchor
+                    if not self.doubtful[node] and "sidebar" not in marks and any(x.tag in ("article", "main") for x in self.open):
+                        self.in_article.add(node)
             elif tag == "main" or tag == "article" and not foreign:  # an article among comments is a comment
                 self.ends_doubt.add(node)
                 foreign = False
@@ -159,6 +183,10 @@ def drop_surroundings(page: PageParser) -> None:
 
     One that holds most of the text outside links is read.  With a foreign mark
     it must also hold a first heading or a main element, or all of the text.
+    Read as well are sections whose id only repeats their heading, as page
+    generators write them, unless most of their text is links, and containers
+    inside an article that hold ``READABLE`` characters of running text under a
+    mark that is not foreign.
     """
     if not page.doubtful:
         return
@@ -166,12 +194,26 @@ def drop_surroundings(page: PageParser) -> None:
     titled = [label.split(".")[0] in ("h1", "main") for label in page.labels]
     for node in range(len(held) - 1, 0, -1):
         titled[page.parents[node]] |= titled[node]
+    running = text_lengths(page, prose=True) if page.in_article else held
+    everything = text_lengths(page, links=True) if page.anchors else held
+    first = [len(page.blocks)] * len(held)  # first block in each container and below it
+    for i in reversed(range(len(page.blocks))):
+        first[page.blocks[i][0]] = i
+    for node in range(len(held) - 1, 0, -1):
+        first[page.parents[node]] = min(first[page.parents[node]], first[node])
+
+    def is_part(node: int) -> bool:
+        if node in page.in_article and running[node] >= READABLE:
+            return True
+        return (node in page.anchors and 2 * held[node] > everything[node]
+                and name_words(page.blocks[first[node]][1]) == page.anchors[node])
+
     out = [False] * len(held)
     for node in range(1, len(held)):
         out[node] = out[page.parents[node]] and node not in page.ends_doubt
         if node in page.doubtful and not out[node]:
             most = 2 * held[node] > held[0]
-            out[node] = not (most and (not page.doubtful[node] or titled[node] or held[node] == held[0]))
+            out[node] = not (is_part(node) or most and (not page.doubtful[node] or titled[node] or held[node] == held[0]))
     page.blocks = [block for block in page.blocks if not out[block[0]]]
 
 

@@ -1,6 +1,7 @@
 """Operators that judge or read one text at a time."""
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -47,6 +48,57 @@ def test_article_keeps_its_headline_and_introduction(body):
     assert " ".join(inside(page, page.paths[best_container(page)])) == "Title Some introduction. " + words.strip()
 
 
+@pytest.mark.parametrize("part", [
+    '<h2 id="how-search-works">How search works</h2>', '<pre>x = 1 <span class="hljs-comment"># keep me</span></pre>',
+    '<p>See <a class="social">this link</a> first.</p>', '<p class="notice-text">A notice is a text.</p>',
+    '<section id="related-work"><h2>Related work</h2><p>Others tried.</p></section>',
+    '<div class="search-history"><p>' + "word " * 60 + "</p></div>"])
+def test_names_of_parts_do_not_drop_them(part):
+    # Made-up article with a part whose class or id holds a word of page furniture.
+    page = parse(f"""<body><div class="menu">Home</div><article><h1>Title</h1><p>Some text of the article.</p>{part}
+        <p>More.</p><div class="ad">Buy <b>now</b></div><p class="ad">Buy</p><div class="share">Tell others</div>
+        <section id="related-posts"><h2>Related posts</h2><ul><li><a>One more post</a><li><a>Two more posts</a></ul></section>
+        <section id="reader-comments"><h2>Reader comments</h2><p>Nice</p></section></article></body>""")
+    expected = " ".join(re.sub("<[^>]*>", "", part.replace("</h2>", " ")).split())
+    assert " ".join(inside(page, page.paths[best_container(page)])) == f"Title Some text of the article. {expected} More."
+
+
+def made_up_page(draw):
+    """Html of an invented page, and the words of its article in order."""
+    words = iter(f"w{i}" for i in range(10**6))
+
+    def text(n):
+        return [next(words) for _ in range(n)]
+
+    def inline(own):
+        cut = int(draw.integers(0, len(own)))
+        tag = draw.choice(["a href=x", "b class=share", "span class=ad-word", "code id=menu"])
+        return f"{' '.join(own[:cut])} <{tag}>{own[cut]}</{tag.split()[0]}> {' '.join(own[cut + 1:])}"
+
+    article, html = [], []
+    for _ in range(draw.integers(3, 12)):
+        own = text(int(draw.integers(8, 60)))
+        article += own
+        shape = draw.choice(["<p>{}</p>", "<p class='search-term'>{}", "<h2 id='menu-{n}'>{}</h2>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>",
+                             "<table><tr><td>{}</table>", "<div><p>{}</p></div>", "<pre class=code>{}</pre>"])
+        html.append(shape.replace("{n}", own[0]).replace("{}", inline(own)))
+        if draw.random() < 0.4:
+            html.append(draw.choice(["<div class=ad>{}</div>", "<form>{}<input></form>", "<aside>{}</aside>", "<script>{}</script>",
+                                     "<div class='newsletter'>{}</div>"]).replace("{}", " ".join(text(6))))
+    around = [" ".join(text(12)) for _ in range(4)]
+    tag = draw.choice(["article", "div class=post", "main"])
+    return (f"<body><nav>{around[0]}</nav><div class=sidebar><p>{around[1]}</p></div><{tag}>{''.join(html)}</{tag.split()[0]}>"
+            f"<div id=comments><p>{around[2]}</p></div><footer>{around[3]}</footer>"), article
+
+
+def test_articles_known_word_by_word():
+    draw = np.random.default_rng(11)
+    for _ in range(300):
+        html, article = made_up_page(draw)
+        page = parse(html)
+        assert " ".join(inside(page, page.paths[best_container(page)])).split() == article, html
+
+
 def test_deeply_nested_page_stays_small():
     # Made-up page that never closes its containers.
     page = parse("<div class=x>word " * 30_000)
