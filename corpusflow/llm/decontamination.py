@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.tables import broadcast_if_small, keep_columns, materialize
+from corpusflow.llm.tables import broadcast_if_small, carried, materialize, restored, set_aside
 
 #: Identifies a text in the search; equal texts are searched alike.
 TEXT_KEY = "_text_key"
@@ -30,7 +30,7 @@ def shingles(words: str, length: int) -> Column:
 
 def find_contained_items(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                          length: int = 5) -> DataFrame:
-    """(text key, doc_id, item_id, item_shingles, shared_shingles, containment) of leaked items.
+    """(text key, doc_id, item_id, item_shingles, shared_shingles, item_words, text_words, containment) of leaked items.
 
     A document contains an item if it holds at least ``similarity`` of the
     item's distinct shingles of ``length`` words.  Such a document misses at
@@ -41,12 +41,13 @@ def find_contained_items(documents: DataFrame, benchmark: DataFrame, similarity:
     shingles themselves.
 
     Case, punctuation and white space do not count.  An item of fewer than
-    ``length`` words matches only a text of the same words; null and wordless
-    items and texts match nothing.  Items that share an item_id are searched
+    ``length`` words is one shingle of its own length and is found wherever a
+    text holds these words in a row; ``item_words`` tells such finds apart, as
+    a few words can be there by chance.  Null and wordless items and texts match nothing.  Items that share an item_id are searched
     each and reported once.  Repeated document rows each get their row.
     """
     items = (benchmark.select("item_id", text_words("text").alias("words"))
-             .select("item_id", F.array_distinct(shingles("words", length)).alias("item"))
+             .select("item_id", F.array_distinct(shingles("words", length)).alias("item"), F.size("words").alias("item_words"))
              .where(F.size("item") > 0).distinct().withColumn("item_key", F.xxhash64("item_id", "item")))
     items = materialize(items)
     class_top = F.pow(F.lit(2), F.length(F.bin(F.size("item")))) - 1  # 1, 3, 7, 15 ... shingles
@@ -54,30 +55,39 @@ def find_contained_items(documents: DataFrame, benchmark: DataFrame, similarity:
     sketch = items.select("item_key", F.explode(F.slice(F.array_sort(F.transform(
         "item", lambda s: F.xxhash64(s))), F.lit(1), needed)).alias("hash"))
     sketch = broadcast_if_small(materialize(sketch))
+    short = F.col("item_words") < length
+    # At most length - 1 numbers; usually none.
+    lengths = sorted(r[0] for r in items.where(short).select("item_words").distinct().collect())
 
     keyed = documents.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias(TEXT_KEY))
     hashes = (keyed.select(TEXT_KEY, text_words("text").alias("words"))
-              .select(TEXT_KEY, F.explode(shingles("words", length)).alias("shingle"))
+              .select(TEXT_KEY, F.explode(F.concat(*[shingles("words", n) for n in (*lengths, length)])).alias("shingle"))
               .select(TEXT_KEY, F.xxhash64("shingle").alias("hash")))
     candidates = materialize(hashes.join(sketch, "hash").select(TEXT_KEY, "item_key").distinct())
     compared = (keyed.join(broadcast_if_small(candidates), TEXT_KEY)
                 .join(broadcast_if_small(items), "item_key")
                 .withColumn("words", text_words("text"))
                 .withColumn("own", shingles("words", length)))
-    shared = F.size(F.array_intersect("own", "item"))
+    in_a_row = F.concat(F.lit(" "), F.concat_ws(" ", "words"), F.lit(" ")).contains(F.concat(F.lit(" "), F.get("item", F.lit(0)), F.lit(" ")))
+    shared = F.when(short, in_a_row.cast("int")).otherwise(F.size(F.array_intersect("own", "item")))
     # Kept before the filter, which would otherwise be pushed down and split the text again for every shingle.
     counted = materialize(compared.select(TEXT_KEY, "doc_id", "item_id", F.size("item").alias("item_shingles"),
-                                          shared.alias("shared_shingles")))
+                                          shared.alias("shared_shingles"), "item_words", F.size("words").alias("text_words")))
     return (counted.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
             .where(F.col("containment") >= similarity))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                         length: int = 5) -> DataFrame:
-    """``documents`` without those that contain a benchmark item."""
-    found = materialize(find_contained_items(documents, benchmark, similarity, length).select(TEXT_KEY).distinct())
-    rows = keep_columns(documents, [TEXT_KEY])
+    """``documents`` without those that contain a benchmark item.
+
+    An item of fewer than ``length`` words removes only texts that consist of it.
+    """
+    found = find_contained_items(documents, benchmark, similarity, length).where(
+        (F.col("item_words") >= length) | (F.col("item_words") == F.col("text_words")))
+    found = materialize(found.select(TEXT_KEY).distinct())
+    names = set_aside(documents)
     # A null text has no key, matches nothing and so stays.
     key = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
-    return (rows.withColumn(TEXT_KEY, key).join(broadcast_if_small(found), TEXT_KEY, "left_anti")
-            .select(*[F.col(f"`{c}`") for c in rows.columns]))
+    return (documents.select(*carried(names), key.alias(TEXT_KEY)).join(broadcast_if_small(found), TEXT_KEY, "left_anti")
+            .select(*restored(names)))

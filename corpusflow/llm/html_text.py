@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.tables import ascii_lower, broadcast_if_small, keep_columns, materialize
+from corpusflow.llm.tables import ascii_lower, broadcast_if_small, carried, materialize, restored, set_aside
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -294,7 +294,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
              .groupBy("_host", "_path").agg(F.count("*").alias("n")))
     # Equal votes go to the path that sorts last, so the choice does not depend on partitioning.
     winners = materialize(votes.groupBy("_host").agg(F.max_by("_path", F.struct("n", "_path")).alias("_path")))
-    kept = keep_columns(pages, ["text", "n_chars"]).columns
-    return (pages.withColumn("_host", host).join(broadcast_if_small(winners), "_host", "left")
-            .select(*[F.col(f"`{c}`") for c in kept], read("html", "_path").alias("text"))
+    names = set_aside(pages, ["text", "n_chars"])
+    return (pages.select(*carried(names), host.alias("_host")).join(broadcast_if_small(winners), "_host", "left")
+            .select(*restored(names), read(names["html"], "_path").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.tables import keep_columns, materialize
+from corpusflow.llm.tables import carried, materialize, restored, set_aside
 
 #: Terms are hashed into this many buckets; the classifier has one weight for each and domain.
 BUCKETS = 4096
@@ -189,12 +189,11 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[st
 
     A rate of 1.3 gives one row, and a second one for three in ten documents,
     chosen by a hash of the row.  With ``keep_all`` every rate is at least 1, so
-    that no document is dropped.  Columns named ``tokens``, ``membership`` or
-    ``terms`` are not kept.
+    that no document is dropped.  All columns are kept, whatever their names.
     """
-    rows = keep_columns(documents, ["tokens", "membership", "terms"])
-    scored = classified(rows, labelled, targets, domain)
+    names = set_aside(documents)
+    scored = classified(documents.select(*carried(names), "doc_id", "text"), labelled, targets, domain)
     rate = fit_rates(materialize(scored.select("tokens", "membership")), shares(targets), keep_all, rounds, tolerance)
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    names = [F.col(f"`{c}`") for c in rows.columns]
-    return scored.select(*names, F.explode(F.array_repeat(F.lit(0), F.floor(rate + chance).cast("int"))).alias("_copy")).select(*names)
+    copies = F.explode(F.array_repeat(F.lit(0), F.floor(rate + chance).cast("int"))).alias("copy")
+    return scored.select(*[F.col(held) for held in names.values()], copies).select(*restored(names))

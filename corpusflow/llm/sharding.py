@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.llm.tables import broadcast_if_small, keep_columns, materialize
+from corpusflow.llm.tables import broadcast_if_small, carried, materialize, restored, set_aside
 
 #: Rows are ranked in slices of about SLICE rows, at most SLICES of them, so that no source is ranked by one task.
 SLICE, SLICES = 1000, 10_000
@@ -24,16 +24,17 @@ def assign_shards(documents: DataFrame, shards: int, source: str = "source", see
 
     Null sources form a source of their own.  ``size`` is the UTF-8 length of
     the text plus 8, and ``text_crc32`` its unsigned CRC-32; a null text counts
-    as empty for both.  Repeated rows get places of their own.
+    as empty for both.  Repeated rows get places of their own.  Columns that
+    share a name with the added ones are replaced, all others stay as they are.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
     text = F.coalesce("text", F.lit(""))
-    rows = keep_columns(documents, ADDED)
+    names = set_aside(documents, ADDED)
     slices = max(1, min(SLICES, -(-documents.count() // SLICE)))
-    placed = rows.withColumns({
-        "size": (F.octet_length(text) + 8).cast("long"), "text_crc32": F.crc32(text.cast("binary")),
-        "_source": F.xxhash64(source), "_order": F.xxhash64(F.lit(seed), "doc_id")})
+    placed = documents.select(
+        *carried(names), (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(f"`{source}`").alias("_source"), F.xxhash64(F.lit(seed), "doc_id").alias("_order"))
     placed = placed.withColumn("_slice", F.pmod("_order", F.lit(slices)))
 
     counts = materialize(placed.groupBy("_source", "_slice").agg(F.count("*").alias("n")))
@@ -57,5 +58,5 @@ def assign_shards(documents: DataFrame, shards: int, source: str = "source", see
            .withColumn("_place", F.col("_ahead") + F.row_number().over(mixed) - 1)
            .withColumn("shard", F.expr(f"(_place * {shards}) div {max(total, 1)}").cast("int")))
     first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return cut.select(*[F.col(f"`{c}`") for c in rows.columns], "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+    return cut.select(*restored(names), "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                       (F.col("_place") - first).cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

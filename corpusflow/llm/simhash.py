@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.llm.components import connected_components
-from corpusflow.llm.tables import keep_columns, materialize, row_key
+from corpusflow.llm.tables import carried, materialize, restored, row_key, set_aside
 
 #: Fingerprints in one tile: a tile pair takes TILE * TILE comparisons in one task.
 TILE = 4096
@@ -151,6 +151,7 @@ def keep_one_per_group(documents: DataFrame, words: int = 3, radius: int = 3) ->
     # A group without any id is known by the smallest row hash of its fingerprint.
     best = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp")).alias("own")).agg(
         F.min(order).getField("row").alias("_row"))
-    rows = keep_columns(documents, ["_row"])
-    kept = rows.withColumn("_row", row_key(documents)).join(best.select("_row").distinct(), "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in rows.columns])
+    names = set_aside(documents)
+    rows = documents.select(*carried(names), row_key(documents).alias("_row"))
+    kept = rows.join(best.select("_row").distinct(), "_row", "left_semi")
+    return kept.dropDuplicates(["_row"]).select(*restored(names))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,26 @@ def keep_columns(df: DataFrame, own: list[str]) -> DataFrame:
     return df.select(*[F.col(f"`{name}`") for name in df.columns if name.lower() not in taken])
 
 
+def set_aside(df: DataFrame, replaced: Iterable[str] = ()) -> dict[str, str]:
+    """For each column of ``df`` but the replaced ones a name to carry it under.
+
+    While an operator works, the table's own columns bear these names, so that
+    they cannot clash with the operator's columns; see ``carried`` and ``restored``.
+    """
+    taken = {name.lower() for name in replaced}
+    return {name: f"column_{i}" for i, name in enumerate(df.columns) if name.lower() not in taken}
+
+
+def carried(names: dict[str, str]) -> list[Column]:
+    """The columns of a table under the names from ``set_aside``."""
+    return [F.col(f"`{name}`").alias(held) for name, held in names.items()]
+
+
+def restored(names: dict[str, str]) -> list[Column]:
+    """The carried columns under their own names again."""
+    return [F.col(held).alias(name) for name, held in names.items()]
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, train: Column,
                     per_class: int, max_chars: int):
     """Up to ``per_class`` labelled texts of each class, collected for fitting.

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.tables import ascii_lower, keep_columns
+from corpusflow.llm.tables import ascii_lower, carried, restored, set_aside
 
 
 class Rule(NamedTuple):
@@ -123,10 +123,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow
     texts = F.array(*[F.lit(r.text) for r in ordered])
     verdicts = F.array(*[F.lit(r.verdict) for r in ordered])
     position = F.col("_rule") + 1
-    judged = (pages.withColumns({"_host": host, "_path": path})
+    names = set_aside(pages, ["host", "path", "rule", "verdict"])
+    judged = (pages.select(*carried(names), host.alias("_host"), path.alias("_path"))
               .withColumn("_rule", match(F.concat(F.lit("."), "_host", "_path"))))
     return judged.select(
-        *keep_columns(pages, ["host", "path", "rule", "verdict"]).columns,
+        *restored(names),
         F.col("_host").alias("host"), F.col("_path").alias("path"),
         F.when(position > 0, F.get(texts, F.col("_rule"))).alias("rule"),
         F.when(position > 0, F.get(verdicts, F.col("_rule"))).otherwise(otherwise).alias("verdict"))

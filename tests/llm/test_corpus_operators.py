@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.components import connected_components
 from corpusflow.llm.decontamination import find_contained_items, remove_contaminated
+from corpusflow.llm.html_text import extract_main_text
 from corpusflow.llm.mixing import mix_documents, mixing_rates
 from corpusflow.llm.sharding import assign_shards
 from corpusflow.llm.simhash import fingerprint, keep_one_per_group, near_links, simhash_groups
+from corpusflow.llm.url_filter import Rule, filter_urls
 from corpusflow.llm.vector_search import nearest_vectors
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -104,7 +106,8 @@ def test_nearest_vectors_equal_brute_force(spark):
 
 def test_items_inside_long_documents_are_found(spark):
     draw = random.Random(2)
-    items = [(i, " ".join(draw.choices(WORDS, k=n))) for i, n in enumerate([5, 12, 30, 45, 60, 100])] + [(90, "one two"), (91, None), (92, "!?")]
+    items = [(i, " ".join(draw.choices(WORDS, k=n))) for i, n in enumerate([5, 12, 30, 45, 60, 100])] + [
+        (90, "one two"), (91, None), (92, "!?"), (93, "the answer: forty two"), (94, "forty")]
     filler = [" ".join(draw.choices(WORDS, k=n)) for n in (0, 40, 3000)]
     docs = []
     for i, text in items[:6]:
@@ -112,18 +115,26 @@ def test_items_inside_long_documents_are_found(spark):
         cut = " ".join(words[:-max(1, len(words) // 8)])  # most of the item
         half = " ".join(words[:len(words) // 2 + 2])  # too little of it
         docs += [f"{filler[2]} {text.upper().replace(' ', ',  ')} {filler[1]}", f"{filler[1]}. {cut}", half]
-    docs += ["One, TWO!", "one two three", None, "", filler[2]]
+    docs += ["One, TWO!", "one two three", f"{filler[2]} The answer, forty-two {filler[1]}", "someone two", None, "", filler[2]]
     rows = [(i, t, "en", None) for i, t in enumerate(docs)] + [(0, docs[0], "en", None)]
 
-    def shingles(text):
-        words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    def words_of(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
-    expected = Counter((i, k) for i, t, *_ in rows for k, item in items
-                       if shingles(item) and len(shingles(item) & shingles(t)) >= 0.8 * len(shingles(item)))
+    def shingles(text, length):
+        words = words_of(text)
+        return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
+
+    def holds(text, item):
+        own = shingles(item, min(5, len(words_of(item)) or 1))
+        return own and len(own & shingles(text, len(next(iter(own))))) >= 0.8 * len(own)
+
+    expected = Counter((i, k) for i, t, *_ in rows for k, item in items if holds(t, item))
+    assert {k for _, k in expected} >= {90, 93}
     table, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
     assert Counter((r["doc_id"], r["item_id"]) for r in find_contained_items(table, benchmark).collect()) == expected
-    leaked = {i for i, _ in expected}
+    texts = dict(enumerate(docs))  # a few words are a leak only where they are all of the text
+    leaked = {i for i, k in expected if len(words_of(dict(items)[k])) >= 5 or words_of(texts[i]) == words_of(dict(items)[k])}
     assert {r["doc_id"] for r in remove_contaminated(table, benchmark).collect()} == set(range(len(docs))) - leaked
     assert remove_contaminated(table, benchmark.limit(0)).count() == len(rows)
 
@@ -196,3 +207,19 @@ def test_every_shard_has_the_mixture(spark):
     assert {r["size"] for r in placed if r["text"] is None} == {8}
     assert assign_shards(table.limit(0), 7).count() == 0
     assert assign_shards(table.limit(2), 7).count() == 2
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    names = ["_source", "_t", "_words", "_host", "_path", "_row", "_text_key", "_order", "_E", "tokens", "terms", "membership", "column_0", "a.b"]
+    rows = [(i, f"Some text number {i} of {WORDS[i]} {WORDS[-i]}", "en", "s", f"http://h.org/{i}", f"<p>text {i}</p>",
+             *[f"{name} {i}" for name in names]) for i in range(12)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "url", "html", *names])
+    benchmark = spark.createDataFrame([(1, "five words that nobody uses")], "item_id long, text string")
+    results = {
+        "shards": assign_shards(table, 3), "one of each group": keep_one_per_group(table, radius=0),
+        "without leaks": remove_contaminated(table, benchmark), "mixed": mix_documents(table, table, {"en": 1.0}, "lang"),
+        "urls": filter_urls(table, [Rule("allow", "org")]), "pages": extract_main_text(table)}
+    kept = ["doc_id", "source", *names]
+    for job, result in results.items():
+        found = result.select(*[f"`{c}`" for c in kept]).orderBy("doc_id").collect()
+        assert [tuple(r) for r in found] == [(r[0], r[3], *r[6:]) for r in rows], job
