@@ -105,13 +105,15 @@ def _ordered_items(obj: dict):
             yield pos, key, obj[key]
 
 
-def walk_survey(doc: dict, base: str | None = None, nodes: bool = False):
+def walk_survey(doc: dict, base: str | None = None, nodes: bool = False, languages: tuple[str, ...] = ()):
     """Depth-first walk of a survey document.
 
     Objects whose ``disabled`` is truthy are skipped with their subtree, root
     included, as are the excluded paths.  With ``nodes`` every visited node is
     returned as ``(ord, path, key, type, value)``; otherwise only the strings
-    stored under the base-language key, in walk order.
+    stored under the base-language key, in walk order, each as ``(text,
+    translations)`` if ``languages`` are given: what stands under their keys in
+    the same object, None where that is no string.
     """
     if base is None:
         base = survey_base_language(doc)
@@ -131,6 +133,9 @@ def walk_survey(doc: dict, base: str | None = None, nodes: bool = False):
                 if child_path in SURVEY_EXCLUDED_PATHS:
                     continue
                 if child_key == base and isinstance(child, str):
+                    if languages:
+                        others = [value.get(x) for x in languages]
+                        child = (child, [x if isinstance(x, str) else None for x in others])
                     children.append(("leaf", child, child_path, ord_ + (pos,), child_key))
                 else:
                     children.append(("node", child, child_path, ord_ + (pos,), child_key))

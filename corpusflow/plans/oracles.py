@@ -8,7 +8,7 @@ too; ``revision_conflicts`` reports whether such ties differ in the tables.
 
 from __future__ import annotations
 
-from corpusflow.plans import changes, corpus, documents, dumps, reports, sync, texts
+from corpusflow.plans import changes, corpus, documents, dumps, reports, streams, sync, texts
 
 # name -> (job of (spark, tables_dir), DuckDB SQL over the tables as views)
 ORACLES = {
@@ -75,6 +75,7 @@ ORACLES = {
     "sync_dashboards": (sync.sync_dashboards, sync.SYNC_DASHBOARDS_SQL),
     "reconcile_downloads": (documents.reconcile_downloads, documents.RECONCILE_DOWNLOADS_SQL),
     "source_access_list": (reports.source_access_list, reports.SOURCE_ACCESS_LIST_SQL),
+    "usage_sessions_stream": (streams.usage_sessions_stream, streams.USAGE_SESSIONS_SQL),
     "usage_report": (reports.usage_report, reports.USAGE_REPORT_SQL),
     "text_change_report": (reports.text_change_report, reports.TEXT_CHANGE_REPORT_SQL),
 }

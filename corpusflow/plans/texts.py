@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions import text as textfn
-from corpusflow.operators import changes, dashboards, fragments, keys, surveys
+from corpusflow.operators import changes, dashboards, fragments, keys, surveys, translations
 from corpusflow.plans import duck as _d
 from corpusflow.session import new_run_dir
 from corpusflow.sinks import files as sinks
@@ -30,6 +30,22 @@ def survey_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surveys.survey_texts(resolved_surveys(spark, tables_dir))
 
 
+def translate_survey_texts(spark: SparkSession, tables_dir: str, languages: tuple[str, ...] = ("fr", "en", "mg")) -> DataFrame:
+    """Indexed text of every survey in each language, translations of other
+    surveys reused.  What translators still have to do is written beside it, as
+    the table ``to_translate``: each text once, with the surveys that need it."""
+    run = new_run_dir(spark, "translations")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(run, name))
+        return spark.read.parquet(os.path.join(run, name))
+
+    fragments = written(translations.translated_fragments(resolved_surveys(spark, tables_dir), languages), "fragments")
+    filled = written(translations.fill_from_shared(fragments), "filled")
+    translations.left_to_translate(filled).write.parquet(os.path.join(run, "to_translate"))
+    return translations.assemble_translations(fragments, filled)
+
+
 def survey_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered base-language strings of every survey."""
     return surveys.survey_fragments(resolved_surveys(spark, tables_dir))
