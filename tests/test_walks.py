@@ -3,7 +3,10 @@ plain recursive restatement over whole tables."""
 
 import json
 import os
+import tracemalloc
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from corpusflow.functions import walk
@@ -58,6 +61,22 @@ def test_survey_disabled_values(spark):
         assert walk.walk_survey(doc) == ["T"]
 
 
+def test_nodes_leave_before_all_documents_are_walked():
+    # Made-up surveys: 3,000 of 62 nodes each, and one of 20,001.
+    small = json.dumps({"questions": [{"text": {"fr": "Oui"}}] * 20, "n": 1})
+    large = json.dumps({"questions": [1] * 20_000})
+    table = pa.RecordBatch.from_pydict({"id": [*map(str, range(3000)), "large"], "doc": [small] * 3000 + [large]})
+    counts = Counter()
+    tracemalloc.start()
+    for batch in surveys.found_batches([table], lambda doc: walk.survey_steps(doc, nodes=True), surveys.NODE_COLUMNS):
+        assert batch.num_rows <= surveys.FOUND_ROWS
+        counts.update(batch["id"].to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts == dict.fromkeys(map(str, range(3000)), 62) | {"large": 20_001}
+    assert peak < 12e6  # all nodes at once take about 60 MB
+
+
 def test_survey_unwalkable_docs(spark):
     # Truncated and malformed documents below are made up for the test.
     rows = [("a", '{"design": {"name": "bare"}}'), ("b", "[1]"), ("c", '{"x": '), ("d", None),
