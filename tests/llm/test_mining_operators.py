@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.llm.bytetext import IS_SPACE
-from corpusflow.llm.collocations import mine_collocations
+from corpusflow.llm.collocations import (frequent_longer, longer_occurrences, mine_collocations, phrase_filter,
+                                         word_occurrences)
 from corpusflow.llm.hard_negatives import hard_negatives, hilbert_index
 from corpusflow.llm.minhash import least_overlap, near_copy_classes
+from corpusflow.llm.tables import materialize
 from corpusflow.llm.vector_search import nearest_vectors
 from corpusflow.llm.wordhash import LONG_WORD, PIECE, hashed_words, shingle_sets
 
@@ -181,3 +183,15 @@ def test_collocations_match_brute_force(spark, longest, top):
 
 def test_collocations_of_nothing(spark):
     assert mine_collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_one_task_tells_of_which_parts_a_phrase_is_made(spark):
+    documents = spark.createDataFrame([(i, "red green blue " * 9, "en", "n", "v", "p") for i in range(40)], DOCS)
+    relation = materialize(word_occurrences(documents.repartition(8)))
+    assert relation.select("part").distinct().count() == 8
+    words = spark.sparkContext.broadcast(phrase_filter(relation.select(F.explode("code").alias("code")).distinct()))
+    frequent = materialize(frequent_longer(relation, words, 10))
+    assert sorted(row.a for row in frequent.collect()) == [320, 360, 360]
+    pairs = spark.sparkContext.broadcast(phrase_filter(frequent))
+    told = longer_occurrences(relation, words, pairs).select(F.explode("code").alias("code"))
+    assert sorted(told.collect()) == sorted(frequent.select("code").collect())
