@@ -290,10 +290,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pd.Series(texts, dtype=object)
 
     host = ascii_lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
-    votes = (pages.select(host.alias("_host"), vote("html").alias("_path")).where("_host != '' AND _path != ''")
+    votes = (pages.where(host != "").select(host.alias("_host"), vote("html").alias("_path"))
              .groupBy("_host", "_path").agg(F.count("*").alias("n")))
-    # Equal votes go to the path that sorts last, so the choice does not depend on partitioning.
-    winners = materialize(votes.groupBy("_host").agg(F.max_by("_path", F.struct("n", "_path")).alias("_path")))
+    # Equal votes go to the path that sorts last, so the choice does not depend on partitioning.  Pages without a
+    # path do not count; a filter on the path would move below the vote and parse every page once more.
+    order = F.when(F.col("_path") != "", F.struct("n", "_path"))
+    winners = materialize(votes.groupBy("_host").agg(F.max_by("_path", order).alias("_path")).where("_path IS NOT NULL"))
     names = set_aside(pages, ["text", "n_chars"])
     return (pages.select(*carried(names), host.alias("_host")).join(broadcast_if_small(winners), "_host", "left")
             .select(*restored(names), read(names["html"], "_path").alias("text"))

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpusflow.llm import html_text
 from corpusflow.llm.html_text import best_container, extract_main_text, inside, parse
 from corpusflow.llm.quality import score_quality
+from corpusflow.llm.tables import materialize
 from corpusflow.llm.token_counts import SPACE, count_tokens, transducer, with_token_counts
 from corpusflow.llm.toxicity import score_toxicity
 from corpusflow.llm.url_filter import Rule, filter_urls
@@ -118,6 +120,22 @@ def test_pages_of_a_host_agree_on_the_container(spark):
     assert found[0]["n_chars"] == len(TEXT)
 
 
+def test_vote_parses_every_page_once(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(html_text, "materialize", kept)
+    # Pages without text have no container to vote for, so they do not outvote the one that has.
+    rows = [("http://a.example/0", PAGE.format(n=0, side="short"))] + [("http://a.example/1", html) for html in ("", None, "<p></p>") * 2]
+    rows += [("http://b.example/", ""), (None, "words")]
+    found = extract_main_text(spark.createDataFrame(rows, "url string, html string"))
+    assert sorted(r["text"] for r in found.collect()) == [""] * 7 + sorted([TEXT, "words"])
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
+
+
 def test_url_rules_longest_wins_and_subdomains_count(spark):
     rules = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
              Rule("block", "ads*.net", "/*track")]
