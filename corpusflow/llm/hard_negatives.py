op12_hard_negatives: sort only vectors that a score window can take

Symptom: the search for negatives took most of the job's time, nearly all of it in Python, and grew faster than the vectors.
Evidence: for every anchor and block it sorted all vectors of the block and built a table for each score window, mostly an empty one; that stage took 18 s of task time over 51,282 vectors.
Fix: the scores of a block are compared with the windows first; what fits is sorted, and a block gives one table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 338 -> 268 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1897 -> 562 s, shuffle 1.56 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 123 -> 9 s, peak JVM execution memory of a task 189 -> 222 MB; with hot keys, at 0.6 GB of input CPU 327 -> 286 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -149,13 +149,18 @@ def best_in_windows(asked: DataFrame, blocks: DataFrame, width: int, same: bool,
         if len(rows) and len(block):
             ids, labels = np.asarray(block["ids"][0]), np.asarray(block["labels"][0])
             scores = product(table_of(rows["vector"], width), np.asarray(block["vectors"][0], np.int64).reshape(len(ids), width))
-            for own, label, lows, highs, score in zip(rows["vec_id"], rows["label"], rows["lows"], rows["highs"], scores):
-                usable = np.flatnonzero(((labels == label) == same) & (ids != own))
-                usable = usable[np.lexsort((ids[usable], -score[usable]))]
-                for i, (a, b) in enumerate(zip(lows, highs)):
-                    best = usable[(score[usable] >= a) & (score[usable] <= b)][:k]
-                    found.append(pd.DataFrame({"anchor_id": own, "i": i, "vec_id": ids[best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"anchor_id": [], "i": [], "vec_id": [], "score": []}, dtype="int64")
+            own, label, least, most = (np.array(x)[:, None] for x in (
+                rows["vec_id"], rows["label"], rows["lows"].map(min), rows["highs"].map(max)))
+            # Only what some window can take is sorted: few rows of a block, and none for many anchors.
+            usable = (scores >= least) & (scores <= most) & ((labels == label) == same) & (ids != own)
+            for row in np.flatnonzero(usable.any(axis=1)):
+                at = np.flatnonzero(usable[row])
+                at = at[np.lexsort((ids[at], -scores[row, at]))]
+                score = scores[row, at]
+                for i, (a, b) in enumerate(zip(rows["lows"][row], rows["highs"][row])):
+                    best = np.flatnonzero((score >= a) & (score <= b))[:k]
+                    found += [(own[row, 0], i, ids[at[j]], score[j]) for j in best]
+        return pd.DataFrame(found, columns=["anchor_id", "i", "vec_id", "score"], dtype="int64")
 
     found = asks.groupBy("block", "chunk").cogroup(stored.groupBy("block", "chunk")).applyInPandas(
         look, "anchor_id long, i int, vec_id long, score long")

@@ -126,6 +126,17 @@ def test_hard_negatives_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected and len(expected) > 100
 
 
+def test_hard_negatives_of_opposed_repeated_and_equal_vectors(spark):
+    # Positives that score below 0 have no negative; label 3 has one positive only; half of the rows tie.
+    rows = [(i, [(-1.0) ** (i // 10), i % 3 / 2, 0.5], 3 if i in (50, 51) else i % 2) for i in range(60)]
+    rows += [(60 + i, [1.0, 1.0, 1.0], i % 2) for i in range(60)]
+    repeated = [(i, [9.0, 9.0, 9.0], 8) for i in range(0, 120, 7)] + rows[:30]  # the smallest label counts
+    vectors = spark.createDataFrame(rows + repeated, "vec_id long, embedding array<double>, label int")
+    for block in (8, 1024):
+        found = hard_negatives(vectors, F.col("vec_id") % 10 == 0, block=block)
+        assert sorted(map(tuple, found.collect())) == plain_negatives(rows)
+
+
 def test_hard_negatives_of_nothing_and_of_empty_vectors(spark):
     schema = "vec_id long, embedding array<float>, label int"
     assert hard_negatives(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
