op12_hard_negatives: pick the best of a block for all anchors together

Symptom: the search for negatives was still the longest stage, and its Python time grows with anchors times vectors.
Evidence: each block was sorted and cut into windows anchor by anchor, about 90 ms for the 460 anchors that read a block.
Fix: the scores of up to 256 anchors are sorted and ranked in one go, which also bounds the scores a task holds.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 338 -> 268 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1897 -> 562 s, shuffle 1.56 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 123 -> 9 s, peak JVM execution memory of a task 189 -> 222 MB; with hot keys, at 0.6 GB of input CPU 327 -> 286 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -22,6 +22,8 @@ from corpusflow.session import new_run_dir
 
 #: Vectors in a block, anchors that meet a block in one task, and blocks whose bounds one task works out.
 BLOCK, ANCHORS, ZONES = 1024, 2048, 8192
+#: Anchors whose scores a task holds at once.
+SCORED = 256
 #: The curve runs through this many dimensions, those that vary most, with as many bits each.
 CURVE_DIMENSIONS, CURVE_BITS = 15, 4
 NO_BOUND = 1 << 62
@@ -132,6 +134,25 @@ def chosen_blocks(asked: DataFrame, blocks: DataFrame, width: int, same: bool, n
     return found.groupBy("vec_id").agg(F.max_by("block", "most").alias("block")) if nearest else found.drop("most")
 
 
+def best_in_block(rows: pd.DataFrame, ids: np.ndarray, labels: np.ndarray, scores: np.ndarray, same: bool,
+                  k: int) -> Iterator[pd.DataFrame]:
+    """For each i (anchor_id, i, vec_id, score): the ``k`` best of a block in window i of every row, by its ``scores``."""
+    own, label, least, most, windows = (np.array(x) for x in (
+        rows["vec_id"], rows["label"], rows["lows"].map(min), rows["highs"].map(max), rows["lows"].map(len)))
+    # Only what some window can take is sorted.
+    row, at = np.nonzero((scores >= least[:, None]) & (scores <= most[:, None]) & (ids != own[:, None])
+                         & ((labels == label[:, None]) == same))
+    order = np.lexsort((ids[at], -scores[row, at], row))
+    row, at = row[order], at[order]
+    score = scores[row, at]
+    lows, highs = (table_of(rows[x], windows.max()) for x in ("lows", "highs"))
+    for i in range(windows.max()):
+        fits = np.flatnonzero((score >= lows[row, i]) & (score <= highs[row, i]) & (i < windows[row]))
+        rank = np.arange(len(fits)) - np.searchsorted(row[fits], row[fits])
+        best = fits[rank < k]
+        yield pd.DataFrame({"anchor_id": own[row[best]], "i": i, "vec_id": ids[at[best]], "score": score[best]})
+
+
 def best_in_windows(asked: DataFrame, blocks: DataFrame, width: int, same: bool, k: int, nearest: bool = False) -> DataFrame:
     """(anchor_id, i, rank, vec_id, score): the ``k`` best rows in each window i of every row of ``asked``.
 
@@ -145,22 +166,14 @@ def best_in_windows(asked: DataFrame, blocks: DataFrame, width: int, same: bool,
             .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks"))).drop("chunks"))
 
     def look(rows: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(block):
+        found = [pd.DataFrame({"anchor_id": [], "i": [], "vec_id": [], "score": []}, dtype="int64")]
+        if len(block):
             ids, labels = np.asarray(block["ids"][0]), np.asarray(block["labels"][0])
-            scores = product(table_of(rows["vector"], width), np.asarray(block["vectors"][0], np.int64).reshape(len(ids), width))
-            own, label, least, most = (np.array(x)[:, None] for x in (
-                rows["vec_id"], rows["label"], rows["lows"].map(min), rows["highs"].map(max)))
-            # Only what some window can take is sorted: few rows of a block, and none for many anchors.
-            usable = (scores >= least) & (scores <= most) & ((labels == label) == same) & (ids != own)
-            for row in np.flatnonzero(usable.any(axis=1)):
-                at = np.flatnonzero(usable[row])
-                at = at[np.lexsort((ids[at], -scores[row, at]))]
-                score = scores[row, at]
-                for i, (a, b) in enumerate(zip(rows["lows"][row], rows["highs"][row])):
-                    best = np.flatnonzero((score >= a) & (score <= b))[:k]
-                    found += [(own[row, 0], i, ids[at[j]], score[j]) for j in best]
-        return pd.DataFrame(found, columns=["anchor_id", "i", "vec_id", "score"], dtype="int64")
+            table = np.asarray(block["vectors"][0], np.int64).reshape(len(ids), width)
+            for start in range(0, len(rows), SCORED):
+                part = rows[start:start + SCORED]
+                found += best_in_block(part, ids, labels, product(table_of(part["vector"], width), table), same, k)
+        return pd.concat(found)
 
     found = asks.groupBy("block", "chunk").cogroup(stored.groupBy("block", "chunk")).applyInPandas(
         look, "anchor_id long, i int, vec_id long, score long")
