op12_hard_negatives: move stored vectors once a search

Symptom: the job shuffled over four times its input, and more than that as vectors are added.
Evidence: to learn how many tasks share a block, each of its three searches joined the blocks with their vectors to a small table; the plan moved all vectors for that join and again for the search.
Fix: the small table, one narrow row a block, is kept and broadcast while it is small, so only the search moves vectors.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 338 -> 268 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1897 -> 562 s, shuffle 1.56 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 123 -> 9 s, peak JVM execution memory of a task 189 -> 222 MB; with hot keys, at 0.6 GB of input CPU 327 -> 286 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.llm.tables import materialize
+from corpusflow.llm.tables import broadcast_if_small, materialize
 from corpusflow.session import new_run_dir
 
 #: Vectors in a block, anchors that meet a block in one task, and blocks whose bounds one task works out.
@@ -159,7 +159,8 @@ def best_in_windows(asked: DataFrame, blocks: DataFrame, width: int, same: bool,
     Looks among rows of the same or of other labels and never returns the row itself.
     """
     reads = materialize(chosen_blocks(asked, blocks, width, same, nearest))
-    busy = reads.groupBy("block").agg(F.ceil(F.count("*") / ANCHORS).alias("chunks"))
+    # One narrow row a block: joining it must not move the stored vectors.
+    busy = broadcast_if_small(materialize(reads.groupBy("block").agg(F.ceil(F.count("*") / ANCHORS).alias("chunks"))))
     stored = (blocks.select("block", "ids", "labels", "vectors").join(busy, "block")
               .select("block", "ids", "labels", "vectors", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk")))
     asks = (reads.join(busy, "block").join(asked, "vec_id")

@@ -137,6 +137,31 @@ def test_hard_negatives_of_opposed_repeated_and_equal_vectors(spark):
         assert sorted(map(tuple, found.collect())) == plain_negatives(rows)
 
 
+def test_stored_vectors_move_once_a_search(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return materialize(df)
+
+    monkeypatch.setattr("corpusflow.llm.hard_negatives.materialize", kept)
+    vectors = spark.createDataFrame([(i, [i % 7 / 7, 1.0], i % 3) for i in range(60)], "vec_id long, embedding array<double>, label int")
+    assert hard_negatives(vectors, F.col("vec_id") % 10 == 0, block=16).count()
+    moves = []
+    for plan in plans:
+        depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+        for scan in (i for i, line in enumerate(plan) if "FileScan" in line and "vectors#" in line.split("]")[0]):
+            level, moved = depth[scan], 0
+            for i in reversed(range(scan)):  # from the scan up to the search
+                if depth[i] < level:
+                    level = depth[i]
+                    moved += "Exchange" in plan[i]
+                    if "FlatMapCoGroupsInPandas" in plan[i]:
+                        break
+            moves.append(moved)
+    assert moves == [1, 1]
+
+
 def test_hard_negatives_of_nothing_and_of_empty_vectors(spark):
     schema = "vec_id long, embedding array<float>, label int"
     assert hard_negatives(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
